@@ -153,7 +153,8 @@ def wei_to_coins(quantity: Column | str) -> Column:
 
     The decimal point is placed into the digit string, so no precision is lost.
     """
-    digits = F.lpad(hex_quantity_text(quantity), 19, "0")
+    text = hex_quantity_text(quantity)
+    digits = F.lpad(text, F.greatest(F.length(text), F.lit(19)), "0")
     whole = F.substr(digits, F.lit(1), F.length(digits) - 18)
     frac = F.substr(digits, F.length(digits) - 17, F.lit(18))
     return F.concat(whole, F.lit("."), frac).try_cast("decimal(38,18)")

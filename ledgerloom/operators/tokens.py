@@ -55,7 +55,9 @@ def scale_amount(raw_text, decimals):
     return raw_text.cast("double") * F.pow(F.lit(10.0), -decimals)
 
 
-def token_transfers(transfers: DataFrame, transactions: DataFrame, registry: DataFrame) -> DataFrame:
+def token_transfers(
+    transfers: DataFrame, transactions: DataFrame, registry: DataFrame, keep_raw: bool = False
+) -> DataFrame:
     """Decoded transfers with token metadata and their transaction's context.
 
     ``transfers`` is a decoded ``erc20_evt_transfer`` table, ``transactions`` one row per
@@ -96,6 +98,7 @@ def token_transfers(transfers: DataFrame, transactions: DataFrame, registry: Dat
         "tx_from",
         "tx_to",
         "tx_method_id",
+        *([F.col("value").alias("raw_value")] if keep_raw else []),
     )
 
 

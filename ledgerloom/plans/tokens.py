@@ -12,11 +12,16 @@ from ledgerloom.sources.tables import ChainTables
 
 def token_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded ERC-20 transfers with symbol, scaled value and transaction context."""
+    return token_transfers_with_raw(spark, folder).drop("raw_value")
+
+
+def token_transfers_with_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Token transfers plus the decoded raw amount text as ``raw_value``."""
     t = ChainTables(spark, folder)
     transfers = decode_erc20_transfers(spark, folder)
     txs = tok.committed_transactions(t.chain_txs, t.load_commits)
     registry = tok.registry_current(t.token_registry)
-    return tok.token_transfers(transfers, txs, registry)
+    return tok.token_transfers(transfers, txs, registry, keep_raw=True)
 
 
 def token_holder_balances(spark: SparkSession, folder: str) -> DataFrame:
