@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 LIMBS = 5
 LIMB_DIGITS = 18
-_BASE = F.lit(10**LIMB_DIGITS).cast("decimal(38,0)")
 
 
 def limbs(value_text: Column, negate: Column | bool = False) -> list[Column]:
@@ -26,13 +25,18 @@ def limbs(value_text: Column, negate: Column | bool = False) -> list[Column]:
     return out
 
 
+def _base() -> Column:
+    return F.lit(10**LIMB_DIGITS).cast("decimal(38,0)")
+
+
 def _normalise(sums: list[Column]) -> tuple[list[Column], Column]:
+    base = _base()
     digits = []
     carry = F.lit(0).cast("decimal(38,0)")
     for k in range(LIMBS - 1):
         t = sums[k] + carry
-        d = F.pmod(t, _BASE)
-        carry = ((t - d) / _BASE).cast("decimal(38,0)")
+        d = F.pmod(t, base)
+        carry = ((t - d) / base).cast("decimal(38,0)")
         digits.append(d)
     top = sums[LIMBS - 1] + carry
     return digits, top

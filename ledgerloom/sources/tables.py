@@ -48,3 +48,22 @@ class ChainTables:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A stored table read as a file stream with a fixed schema.
+
+    A table stored as a folder of files streams from that folder; a table stored as a
+    single file streams from its parent folder, filtered to that file's name, since file
+    streams list folders.
+    """
+    import os
+
+    from ledgerloom.session import local_path
+
+    path = table_path(folder, name)
+    local = local_path(path)
+    reader = spark.readStream.schema(schema)
+    if local is not None and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(folder)
+    return reader.parquet(path)
