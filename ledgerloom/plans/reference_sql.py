@@ -414,6 +414,7 @@ vals AS (
     SELECT contract_address, holder, block_number, coalesce(sum(p2.p)::VARCHAR, '0') AS balance
     FROM words LEFT JOIN pow2 p2
       ON ((('0x' || substr(w, 64 - (p2.i // 4), 1))::INTEGER >> (p2.i % 4)) & 1) = 1
+    WHERE regexp_full_match(w, '[0-9a-f]{64}')
     GROUP BY contract_address, holder, block_number
 )""", """
 SELECT b.contract_address, b.holder, b.block_number, v.balance
