@@ -113,6 +113,8 @@ def remove_uncommitted(wh: Warehouse, table: str, date_column: str = "block_date
     if not wh.exists(table):
         return 0, 0
     df = wh.read(table)
+    if "block_number" not in df.columns or date_column not in df.columns:
+        return 0, df.count()
     commits = wh.commits()
     ranges = cov.range_list(commits, table)
     inside = F.lit(False)
@@ -132,8 +134,14 @@ def remove_uncommitted(wh: Warehouse, table: str, date_column: str = "block_date
 
 
 def load_batch(wh: Warehouse, spec: LoadSpec, lo: int, hi: int) -> None:
-    """Write the rows of ``[lo, hi]`` then record the commit."""
-    rows = scan_range(spec.build(lo, hi), lo, hi)
+    """Write the rows of ``[lo, hi]`` then record the commit.
+
+    Block-grain rows outside the range are dropped; other outputs (a registry, say)
+    are written as built.
+    """
+    rows = spec.build(lo, hi)
+    if "block_number" in rows.columns:
+        rows = scan_range(rows, lo, hi)
     wh.append(spec.output, rows, spec.partition_by)
     wh.commit(spec.output, lo, hi, spec.frequent_type)
 

@@ -67,3 +67,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> Da
     if local is not None and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(folder)
     return reader.parquet(path)
+
+
+LABEL_SCHEMA = (
+    "issuer string, address string, etf_ticker string, "
+    "track_inflow boolean, track_outflow boolean, inverse_values boolean"
+)
+
+
+def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An uploaded wallet-label CSV (with header) read with a fixed schema."""
+    return spark.read.csv(path, header=True, schema=LABEL_SCHEMA)
