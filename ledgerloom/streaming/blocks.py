@@ -7,9 +7,9 @@ the touched blocks and rewrites only their date partitions. Upserts keep the lat
 ``updated_time``, so replaying a micro-batch or restarting from the checkpoint yields
 the same table.
 
-``stream_hourly`` rolls blocks up per UTC hour with a watermark: an hour is emitted
-once a block at or after its end has been seen, and the earliest hour (which starts
-before the first block) is withheld, as in the batch rollup.
+``stream_hourly`` rolls blocks up per UTC hour: an hour is published once a block
+before it and a block at or after its end have been seen, exactly as the batch rollup
+withholds partial first and last hours, whatever order the blocks arrive in.
 """
 
 from __future__ import annotations
@@ -116,50 +116,76 @@ def stream_blocks(
 
 
 HOURLY = "hourly_blocks"
-FIRST_HOUR = "_hourly_first"
+HOURLY_STATE = "_hourly_state"
+HOURLY_BOUNDS = "_hourly_bounds"
 
 
-def hourly_stream(blocks: DataFrame, watermark: str = "0 seconds") -> DataFrame:
-    """Hourly windows of a block stream, deduplicated per block within the watermark."""
-    unique = blocks.withWatermark("block_time", watermark).dropDuplicatesWithinWatermark(["block_number"])
-    return unique.groupBy(F.window("block_time", "1 hour")).agg(
-        F.count("*").alias("blocks"),
-        F.sum("number_tx").cast("long").alias("transactions"),
-        F.sum("number_logs").cast("long").alias("logs"),
-    )
+def _day_of(ts_col: str = "block_time"):
+    from ledgerloom.functions.timebuckets import utc_day
+
+    return utc_day(ts_col)
 
 
 def stream_hourly(
     wh: Warehouse,
     blocks: DataFrame,
     checkpoint: str,
-    watermark: str = "0 seconds",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the hourly rollup; closed hours are appended to ``hourly_blocks``.
-
-    Each micro-batch lands in its own ``batch_id`` partition by dynamic overwrite, so a
-    replayed batch replaces its own rows. The first hour ever emitted is withheld: it
-    holds the earliest block, so no block precedes its start.
+    """Start the hourly rollup into ``hourly_blocks``: one row per closed UTC hour.
+
+    An hour ``[h, h+1h)`` is closed once some block lies before ``h`` and some at or
+    after ``h+1h``. Each micro-batch upserts its distinct blocks into a day-partitioned
+    state table, widens the running time bounds, and rewrites the hour rows of the days
+    it touched or newly closed. Blocks may arrive in any order: a late block updates its
+    hour in place, so the table always equals the batch rollup of what has arrived, and
+    replaying a batch or restarting never produces an hour twice.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.col("window.start").alias("hour"), "blocks", "transactions", "logs"
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        marker = wh.read(FIRST_HOUR).first() if wh.exists(FIRST_HOUR) else None
-        if marker is None or marker["batch_id"] == batch_id:
-            first = rows.agg(F.min("hour")).first()[0]
-            if first is None:
-                return
-            if marker is None:
-                wh.append(FIRST_HOUR, rows.where(F.col("hour") == first).select("hour", "batch_id"), partition_by=())
-            rows = rows.where(F.col("hour") > first)
+        if batch.isEmpty():
+            return
+        from datetime import timedelta
+
+        from ledgerloom.functions.timebuckets import utc_hour
+
+        new = batch.select("block_number", "block_time", "number_tx", "number_logs").dropDuplicates(
+            ["block_number"]).withColumn("day", _day_of()).checkpoint(eager=True)
+        seen = new.agg(F.min("block_time").alias("lo"), F.max("block_time").alias("hi")).first()
+        old = wh.read(HOURLY_BOUNDS).first() if wh.exists(HOURLY_BOUNDS) else None
+        lo = min(seen["lo"], old["lo"]) if old else seen["lo"]
+        hi = max(seen["hi"], old["hi"]) if old else seen["hi"]
+
+        touched = {r[0] for r in new.select("day").distinct().collect()}
+        if old:
+            for edge_from, edge_to in ((old["hi"] - timedelta(hours=1), hi), (lo, old["lo"] + timedelta(hours=1))):
+                d = edge_from.date()
+                while d <= edge_to.date():
+                    touched.add(d)
+                    d += timedelta(days=1)
+
+        if wh.exists(HOURLY_STATE):
+            days = sorted({r[0] for r in new.select("day").distinct().collect()})
+            current = wh.read(HOURLY_STATE).where(F.col("day").isin(days))
+            merged = current.unionByName(new).dropDuplicates(["block_number"])
+            wh.overwrite_partitions(HOURLY_STATE, merged)
+        else:
+            wh.append(HOURLY_STATE, new, partition_by=("day",))
+        wh.overwrite(HOURLY_BOUNDS, wh.spark.createDataFrame([(lo, hi)], "lo timestamp, hi timestamp"))
+
+        state = wh.read(HOURLY_STATE).where(F.col("day").isin(sorted(touched)))
+        hours = state.groupBy(utc_hour("block_time").alias("hour"), "day").agg(
+            F.count("*").alias("blocks"),
+            F.sum("number_tx").cast("long").alias("transactions"),
+            F.sum("number_logs").cast("long").alias("logs"),
+        )
+        closed = hours.where(
+            (F.col("hour") > F.lit(lo)) & (F.col("hour") <= F.lit(hi - timedelta(hours=1)))
+        ).select("hour", "blocks", "transactions", "logs", "day")
         if wh.exists(HOURLY):
-            wh.overwrite_partitions(HOURLY, rows)
-        elif not rows.isEmpty():
-            wh.append(HOURLY, rows, partition_by=("batch_id",))
+            wh.overwrite_partitions(HOURLY, closed)
+        elif not closed.isEmpty():
+            wh.append(HOURLY, closed, partition_by=("day",))
 
-    writer = hourly_stream(blocks, watermark).writeStream.outputMode("append").foreachBatch(process).option(
-        "checkpointLocation", checkpoint)
+    writer = blocks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
