@@ -26,7 +26,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_hex(c: Column | str) -> Column:
     """Lower-case hex digits without the ``0x`` prefix."""
-    return F.regexp_replace(F.lower(_col(c)), r"^0x", "")
+    low = F.lower(_col(c))
+    return F.when(low.startswith("0x"), F.substr(low, F.lit(3), F.length(low))).otherwise(low)
 
 
 def word(data: Column | str, index: int | Column) -> Column:

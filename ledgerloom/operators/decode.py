@@ -98,11 +98,13 @@ def event_spec(abi_name: str, event: str, abi: list[dict] | None = None) -> Even
 def prepare_logs(logs: DataFrame, commits: DataFrame, table: str = "chain_logs") -> DataFrame:
     """Committed logs, one per ``(tx_hash, index)`` with the latest ``updated_time``.
 
-    The committed-range filter is applied first so it reaches the Parquet scan.
+    The committed-range filter is applied first so it reaches the Parquet scan. Hashes
+    are lower-cased in place and rows are hash-partitioned by transaction, which the
+    latest-version window reuses and which later joins to transactions reuse too.
     """
     committed = filter_committed(logs, commits, table)
-    keyed = committed.withColumn("_tx", F.lower("tx_hash"))
-    return latest_per_key(keyed, ["_tx", "index"], [F.col("updated_time").desc()]).drop("_tx")
+    keyed = committed.withColumn("tx_hash", F.lower("tx_hash")).repartition("tx_hash")
+    return latest_per_key(keyed, ["tx_hash", "index"], [F.col("updated_time").desc()])
 
 
 def match_condition(spec: EventSpec) -> Column:
@@ -143,7 +145,7 @@ def _param_columns(spec: EventSpec) -> list[Column]:
             if p.type in _DYNAMIC or p.type.endswith("]"):
                 value = F.concat(F.lit("0x"), topic)
             elif p.type == "address":
-                value = hx.topic_address(topic)
+                value = hx.topic_address(F.col(f"topic{topic_no - 1}"))
             else:
                 value = _static_value(p.type, F.lpad(topic, 64, "0"))
         else:
@@ -167,7 +169,7 @@ def envelope_columns() -> list[Column]:
         F.col("block_time"),
         F.current_timestamp().alias("updated_time"),
         F.lower(F.col("contract_address")).alias("contract_address"),
-        F.lower(F.col("tx_hash")).alias("tx_hash"),
+        F.col("tx_hash"),
         F.col("index").cast("int").alias("evt_index"),
     ]
 

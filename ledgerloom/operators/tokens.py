@@ -61,7 +61,9 @@ def token_transfers(
     """Decoded transfers with token metadata and their transaction's context.
 
     ``transfers`` is a decoded ``erc20_evt_transfer`` table, ``transactions`` one row per
-    hash, ``registry`` one row per contract (see :func:`registry_current`). Events without
+    (lower-case) hash, ``registry`` one row per contract (see :func:`registry_current`).
+    Both event and transaction sides arrive hash-partitioned by transaction hash from
+    their latest-version windows, so their join needs no further shuffle. Events without
     their transaction are dropped (inner join on block and hash); unknown tokens keep
     NULL metadata (left join). The registry side is small per contract and is broadcast
     by adaptive execution when its measured size allows, else sort-merge joined with
@@ -69,7 +71,7 @@ def token_transfers(
     """
     tx = transactions.select(
         F.col("block_number").alias("_tx_block"),
-        F.lower("hash").alias("_tx_hash"),
+        F.col("hash").alias("_tx_hash"),
         F.col("from").alias("tx_from"),
         F.col("to").alias("tx_to"),
         F.col("method_id").alias("tx_method_id"),

@@ -39,17 +39,22 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 @contextlib.contextmanager
-def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Run a block with ``partitionOverwriteMode=dynamic`` and restore the setting after."""
+def partition_overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Run a block with ``partitionOverwriteMode`` set to ``mode``, then restore it."""
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Overwrites in the block replace only the partitions they write."""
+    return partition_overwrite_mode(spark, "dynamic")
+
+
 class Warehouse:
     """Catalog tables of one database, with a commit log of block coverage."""
 
@@ -121,8 +126,7 @@ class Warehouse:
         mine = log.where((F.col("table_name") == table) & (F.col("to_block") >= lo)).withColumn(
             "from_block", F.greatest(F.col("from_block"), F.lit(lo).cast("long"))
         )
-        staged = other.unionByName(mine).checkpoint(eager=True)
-        staged.write.insertInto(self.qualified(COMMIT_TABLE), overwrite=True)
+        self.overwrite(COMMIT_TABLE, other.unionByName(mine))
 
     # -- writes ------------------------------------------------------------------------
 
@@ -140,7 +144,8 @@ class Warehouse:
         """Replace the whole contents of a table in one write (staged by Spark's commit)."""
         if self.exists(table):
             staged = df.checkpoint(eager=True)
-            staged.select(*self.columns(table)).write.insertInto(self.qualified(table), overwrite=True)
+            with partition_overwrite_mode(self.spark, "static"):
+                staged.select(*self.columns(table)).write.insertInto(self.qualified(table), overwrite=True)
         else:
             self.append(table, df, partition_by)
 

@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC rendering, adaptive execution with runtime
 # broadcast conversion (size-checked by Spark from real shuffle sizes), skew
-# splitting for hot contracts, and partition coalescing for small stages.
+# splitting for hot contracts, partition coalescing for small stages, and joins that
+# reuse a partitioning on a subset of their keys (payload rows are partitioned by
+# block, logs and transactions by hash; joins on block and hash then need no shuffle).
 RECOMMENDED_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
