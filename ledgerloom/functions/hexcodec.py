@@ -145,8 +145,20 @@ def hex_quantity_long(quantity: Column | str) -> Column:
 
 
 def hex_quantity_decimal(quantity: Column | str) -> Column:
-    """A hex quantity as ``decimal(38,0)``; NULL when it does not fit."""
-    return hex_quantity_text(quantity).try_cast("decimal(38,0)")
+    """A hex quantity as ``decimal(38,0)``; NULL when absent, invalid or too large.
+
+    Up to 16 digits convert directly; up to 32 digits combine two exact halves with
+    overflow-checked decimal arithmetic. No higher-order function is involved, so the
+    whole projection stays in generated code.
+    """
+    h = strip_hex(quantity)
+    n = F.length(h)
+    low = _conv_dec(F.substr(h, n - 15, F.lit(16)))
+    high = _conv_dec(F.substr(h, F.lit(1), n - 16))
+    two_64 = F.lit(TWO_POW_64).cast("decimal(20,0)")
+    wide = F.try_add(F.try_multiply(high, two_64), low).cast("decimal(38,0)")
+    valid = (n >= 1) & h.rlike(r"^[0-9a-f]+$")
+    return F.when(valid & (n <= 16), _conv_dec(h)).when(valid & (n <= 32), wide)
 
 
 def wei_to_coins(quantity: Column | str) -> Column:
@@ -154,7 +166,7 @@ def wei_to_coins(quantity: Column | str) -> Column:
 
     The decimal point is placed into the digit string, so no precision is lost.
     """
-    text = hex_quantity_text(quantity)
+    text = hex_quantity_decimal(quantity).cast("string")
     digits = F.lpad(text, F.greatest(F.length(text), F.lit(19)), "0")
     whole = F.substr(digits, F.lit(1), F.length(digits) - 18)
     frac = F.substr(digits, F.length(digits) - 17, F.lit(18))

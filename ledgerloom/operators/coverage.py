@@ -100,6 +100,11 @@ def coverage(commits: DataFrame, table: str) -> Coverage:
     return Coverage(row["lo"], row["hi"])
 
 
+def coverage_map(commits: DataFrame) -> dict[str, Coverage]:
+    """Declared span of every table, fetched in one small job (commit metadata)."""
+    return {r["table_name"]: Coverage(r["from_block"], r["to_block"]) for r in coverage_table(commits).collect()}
+
+
 def coverage_table(commits: DataFrame) -> DataFrame:
     """Declared span of every table in the commit log."""
     return commits.groupBy("table_name").agg(

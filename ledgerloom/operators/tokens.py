@@ -107,34 +107,30 @@ def token_transfers(
 def holder_balances(transfers: DataFrame) -> DataFrame:
     """Net raw balance change per ``(contract_address, holder)``, exact.
 
-    Each transfer becomes two legs (credit to ``to``, debit from ``from``; a self-transfer
-    is one leg pair on the same holder). Legs are summed per limb with partial
-    aggregation, so a hot token is pre-aggregated on the map side before the shuffle.
+    Each transfer becomes two legs in one pass (credit to ``to``, debit from ``from``),
+    and the legs are summed per limb with partial aggregation, so a hot token is
+    pre-aggregated on the map side before the shuffle. A self-transfer nets to zero and
+    counts once: its debit leg is not counted.
     """
-    legs_in = transfers.select(
-        "contract_address", F.col("to").alias("holder"), "tx_hash", "evt_index",
-        *[c.alias(f"l{i}") for i, c in enumerate(bigsum.limbs(F.col("value")))],
-    )
-    legs_out = transfers.select(
-        "contract_address", F.col("from").alias("holder"), "tx_hash", "evt_index",
-        *[c.alias(f"l{i}") for i, c in enumerate(bigsum.limbs(F.col("value"), negate=True))],
-    )
-    legs = legs_in.unionByName(legs_out)
-    # A self-transfer yields two legs on the same pair; count it once.
-    self_transfer = (F.col("from") == F.col("to"))
-    counts_adjust = transfers.where(self_transfer).groupBy("contract_address", F.col("to").alias("holder")).agg(
-        F.count("*").alias("_self")
+    legs = transfers.select(
+        "contract_address",
+        "value",
+        (F.col("from") == F.col("to")).alias("_self"),
+        F.explode(F.array(
+            F.struct(F.col("to").alias("holder"), F.lit(False).alias("debit")),
+            F.struct(F.col("from").alias("holder"), F.lit(True).alias("debit")),
+        )).alias("leg"),
     )
-    sums = legs.groupBy("contract_address", "holder").agg(
-        *[F.sum(f"l{i}").alias(f"s{i}") for i in range(bigsum.LIMBS)],
-        F.count("*").alias("_legs"),
+    limb_cols = bigsum.limbs(F.col("value"), negate=F.col("leg.debit"))
+    sums = legs.groupBy("contract_address", F.col("leg.holder").alias("holder")).agg(
+        *[F.sum(c).alias(f"s{i}") for i, c in enumerate(limb_cols)],
+        F.count_if(~(F.col("_self") & F.col("leg.debit"))).alias("transfers"),
     )
-    out = sums.join(counts_adjust, ["contract_address", "holder"], "left")
-    return out.select(
+    return sums.select(
         "contract_address",
         "holder",
         bigsum.render_signed([F.col(f"s{i}") for i in range(bigsum.LIMBS)]).alias("balance"),
-        (F.col("_legs") - F.coalesce(F.col("_self"), F.lit(0))).cast("long").alias("transfers"),
+        F.col("transfers").cast("long"),
     )
 
 

@@ -53,9 +53,15 @@ class LoadSpec:
         return self.blocks_per_partition * self.partitions_per_iteration
 
 
-def gated_span(commits: DataFrame, upstreams: Sequence[str], start: int = 0, end: int = -1) -> cov.Coverage:
-    """``A``: what every upstream covers, clipped to ``[start, end]`` (-1: no limit)."""
-    a = cov.intersect([cov.coverage(commits, u) for u in upstreams])
+def gated_span(
+    commits: DataFrame | dict[str, cov.Coverage], upstreams: Sequence[str], start: int = 0, end: int = -1
+) -> cov.Coverage:
+    """``A``: what every upstream covers, clipped to ``[start, end]`` (-1: no limit).
+
+    ``commits`` is the commit log or a span map from :func:`coverage_map`.
+    """
+    spans = commits if isinstance(commits, dict) else cov.coverage_map(commits)
+    a = cov.intersect([spans.get(u, cov.Coverage(None, None)) for u in upstreams])
     if a.empty:
         return a
     lo = max(a.lo, start) if start >= 0 else a.lo
@@ -155,9 +161,9 @@ def load_forward(wh: Warehouse, spec: LoadSpec) -> tuple[int, int] | None:
     """One forward batch; returns the loaded range or None."""
     _check_grain(spec)
     remove_uncommitted(wh, spec.output)
-    commits = wh.commits()
-    a = gated_span(commits, spec.upstreams, spec.start, spec.end)
-    rng = forward_range(a, cov.coverage(commits, spec.output), spec.step)
+    spans = cov.coverage_map(wh.commits())
+    a = gated_span(spans, spec.upstreams, spec.start, spec.end)
+    rng = forward_range(a, spans.get(spec.output, cov.Coverage(None, None)), spec.step)
     if rng:
         load_batch(wh, spec, *rng)
     return rng
@@ -167,9 +173,9 @@ def load_backward(wh: Warehouse, spec: LoadSpec) -> list[tuple[int, int]]:
     """One backward run (head first, then history); returns the loaded ranges."""
     _check_grain(spec)
     remove_uncommitted(wh, spec.output)
-    commits = wh.commits()
-    a = gated_span(commits, spec.upstreams, spec.start, spec.end)
-    ranges = backward_ranges(a, cov.coverage(commits, spec.output), spec.step)
+    spans = cov.coverage_map(wh.commits())
+    a = gated_span(spans, spec.upstreams, spec.start, spec.end)
+    ranges = backward_ranges(a, spans.get(spec.output, cov.Coverage(None, None)), spec.step)
     for lo, hi in ranges:
         load_batch(wh, spec, lo, hi)
     return ranges
@@ -185,9 +191,9 @@ def load_chunked(wh: Warehouse, spec: LoadSpec, max_batches: int | None = None)
     remove_uncommitted(wh, spec.output)
     loaded = []
     while max_batches is None or len(loaded) < max_batches:
-        commits = wh.commits()
-        a = gated_span(commits, spec.upstreams, spec.start, spec.end)
-        rng = forward_range(a, cov.coverage(commits, spec.output), spec.step)
+        spans = cov.coverage_map(wh.commits())
+        a = gated_span(spans, spec.upstreams, spec.start, spec.end)
+        rng = forward_range(a, spans.get(spec.output, cov.Coverage(None, None)), spec.step)
         if rng is None:
             break
         load_batch(wh, spec, *rng)
