@@ -527,6 +527,68 @@ WHERE (b.from_time < to_timestamp(floor(epoch(t.block_time) / 3600) * 3600) OR b
 GROUP BY 1""")
 
 
+LABELLED_FLOWS_SQL = _with(f"""{TOKEN_TRANSFER_CTES},
+labels AS (
+    SELECT DISTINCT etf_ticker, lower(trim(address)) AS address, track_inflow, track_outflow, inverse_values
+    FROM address_labels WHERE etf_ticker IS NOT NULL
+),
+inv AS (SELECT etf_ticker, bool_or(inverse_values) AS inv FROM labels GROUP BY 1),
+ins AS (SELECT DISTINCT etf_ticker, address FROM labels WHERE track_inflow),
+outs AS (SELECT DISTINCT etf_ticker, address FROM labels WHERE track_outflow),
+tt AS (SELECT * FROM token_transfers WHERE value IS NOT NULL),
+legs AS (
+    SELECT i.etf_ticker, t.contract_address, t.block_date, t.value AS inflow, 0.0::DOUBLE AS outflow
+    FROM tt t JOIN ins i ON i.address = t."to"
+    UNION ALL
+    SELECT o.etf_ticker, t.contract_address, t.block_date, 0.0::DOUBLE, t.value
+    FROM tt t JOIN outs o ON o.address = t."from"
+)""", """
+SELECT l.etf_ticker, l.contract_address, l.block_date,
+       sum(l.inflow) * CASE WHEN v.inv THEN -1 ELSE 1 END AS inflow,
+       sum(l.outflow) * CASE WHEN v.inv THEN -1 ELSE 1 END AS outflow,
+       (sum(l.inflow) - sum(l.outflow)) * CASE WHEN v.inv THEN -1 ELSE 1 END AS net
+FROM legs l JOIN inv v USING (etf_ticker)
+GROUP BY l.etf_ticker, l.contract_address, l.block_date, v.inv""")
+
+SPAN_TIMES_CTE = f"""{KNOWN_BLOCKS_CTE},
+span_times AS (
+    SELECT s.table_name, s.from_block,
+           (SELECT min(block_time) FROM known k WHERE k.block_number BETWEEN s.from_block AND s.to_block) AS from_time,
+           (SELECT max(block_time) FROM known k WHERE k.block_number BETWEEN s.from_block AND s.to_block) AS to_time
+    FROM span s
+)"""
+
+
+def _complete_day(day: str, tables: list[str]) -> str:
+    names = ", ".join(f"'{t}'" for t in tables)
+    return f"""(SELECT count(*) = {len(tables)} FROM span_times b WHERE b.table_name IN ({names})
+        AND b.from_time < ({day})::TIMESTAMP AT TIME ZONE 'UTC'
+        AND b.to_time >= ({day} + 1)::TIMESTAMP AT TIME ZONE 'UTC')"""
+
+
+DAILY_TOKEN_VOLUME_SQL = _with(f"{TOKEN_TRANSFER_CTES},\n{SPAN_TIMES_CTE}", f"""
+SELECT contract_address, day, max(symbol) AS symbol, count(*) AS transfers, sum(value) AS volume
+FROM (SELECT *, (block_time AT TIME ZONE 'UTC')::DATE AS day FROM token_transfers WHERE value IS NOT NULL) t
+WHERE {_complete_day("t.day", ["chain_logs", "chain_txs"])}
+GROUP BY contract_address, day""")
+
+DAILY_SUMMARY_SQL = f"""WITH {SPAN_TIMES_CTE},
+b AS (
+    SELECT DISTINCT ON (block_number) block_number, block_time, number_logs FROM chain_blocks x
+    WHERE EXISTS (SELECT 1 FROM load_commits c WHERE c.table_name = 'chain_blocks'
+                  AND x.block_number BETWEEN c.from_block AND c.to_block)
+),
+{COMMITTED_TXS_CTE},
+pb AS (SELECT (block_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS blocks, sum(number_logs) AS logs FROM b GROUP BY 1),
+pt AS (SELECT (block_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS transactions, sum(gas_used) AS gas_used
+       FROM committed_txs GROUP BY 1),
+d AS (SELECT coalesce(pb.day, pt.day) AS day, coalesce(blocks, 0) AS blocks, coalesce(transactions, 0) AS transactions,
+             coalesce(logs, 0) AS logs, coalesce(gas_used, 0)::DECIMAL(38,0) AS gas_used
+      FROM pb FULL JOIN pt ON pb.day = pt.day)
+SELECT day, blocks, transactions, logs, gas_used FROM d
+WHERE {_complete_day("d.day", ["chain_blocks", "chain_txs"])}"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL text per query name."""
     return {
@@ -573,4 +635,7 @@ def reference_sql() -> dict[str, str]:
         "check_row_rules": CHECK_ROW_RULES_SQL,
         "daily_active_contracts": DAILY_ACTIVE_CONTRACTS_SQL,
         "hourly_transfer_counts": HOURLY_TRANSFER_COUNTS_SQL,
+        "labelled_flows": LABELLED_FLOWS_SQL,
+        "daily_token_volume": DAILY_TOKEN_VOLUME_SQL,
+        "daily_summary": DAILY_SUMMARY_SQL,
     }

@@ -169,29 +169,35 @@ def load_address_labels(spark: SparkSession, folder: str) -> DataFrame:
 def labelled_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Daily inflow, outflow and net token flow of each labelled fund.
 
-    Each transfer meets the (fixed-size, broadcast) label table twice: once on its
-    recipient for inflows and once on its sender for outflows. The two legs are stacked
-    and summed per ticker, token and day, so no transfer pair is ever materialised.
+    Each transfer is read once and split into two legs (its recipient as an inflow, its
+    sender as an outflow); the legs meet the fixed-size, broadcast label table in one
+    join on address and direction, and are summed per ticker, token and day. A transfer
+    between two wallets of one ticker lands on both sides.
     """
     labels = clean_labels(ChainTables(spark, folder).address_labels).select(
         "etf_ticker", "address", "track_inflow", "track_outflow", "inverse_values"
     ).distinct()
     inverse = labels.groupBy("etf_ticker").agg(F.bool_or("inverse_values").alias("_inv"))
-    ins = F.broadcast(labels.where("track_inflow").select("etf_ticker", F.col("address").alias("_a")).distinct())
-    outs = F.broadcast(labels.where("track_outflow").select("etf_ticker", F.col("address").alias("_a")).distinct())
-    tt = token_transfers(spark, folder).where(F.col("value").isNotNull()).select(
-        "contract_address", "block_date", "from", "to", "value"
-    )
-    inflow = tt.join(ins, F.col("to") == F.col("_a")).select(
-        "etf_ticker", "contract_address", "block_date",
-        F.col("value").alias("inflow"), F.lit(0.0).alias("outflow"),
+    sides = labels.select(
+        "etf_ticker", F.col("address").alias("_a"),
+        F.explode(F.array(
+            F.when(F.col("track_inflow"), F.lit("in")), F.when(F.col("track_outflow"), F.lit("out"))
+        )).alias("_side"),
+    ).where(F.col("_side").isNotNull()).distinct()
+    tt = token_transfers(spark, folder).where(F.col("value").isNotNull())
+    legs = tt.select(
+        "contract_address", "block_date", "value",
+        F.explode(F.array(
+            F.struct(F.col("to").alias("address"), F.lit("in").alias("side")),
+            F.struct(F.col("from").alias("address"), F.lit("out").alias("side")),
+        )).alias("leg"),
     )
-    outflow = tt.join(outs, F.col("from") == F.col("_a")).select(
-        "etf_ticker", "contract_address", "block_date",
-        F.lit(0.0).alias("inflow"), F.col("value").alias("outflow"),
+    matched = legs.join(
+        F.broadcast(sides), (F.col("leg.address") == F.col("_a")) & (F.col("leg.side") == F.col("_side"))
     )
-    sums = inflow.unionByName(outflow).groupBy("etf_ticker", "contract_address", "block_date").agg(
-        F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow")
+    sums = matched.groupBy("etf_ticker", "contract_address", "block_date").agg(
+        F.sum(F.when(F.col("_side") == "in", F.col("value")).otherwise(F.lit(0.0))).alias("inflow"),
+        F.sum(F.when(F.col("_side") == "out", F.col("value")).otherwise(F.lit(0.0))).alias("outflow"),
     )
     sign = F.when(F.col("_inv"), F.lit(-1.0)).otherwise(F.lit(1.0))
     return sums.join(F.broadcast(inverse), "etf_ticker").select(

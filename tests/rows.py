@@ -64,3 +64,41 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in first ({sum((a - b).values())}): {only_a}\nonly in second ({sum((b - a).values())}): {only_b}"
+
+
+def _is_float(v) -> bool:
+    return isinstance(v, float) and not isinstance(v, bool)
+
+
+def _sort_key(row):
+    exact = tuple((x is None, "" if _is_float(x) else str(x)) for x in row)
+    approx = tuple(float(f"{x:.4g}") if _is_float(x) else 0.0 for x in row)
+    return exact, approx
+
+
+def _raw(rows) -> list[tuple]:
+    out = []
+    for r in rows:
+        vals = []
+        for x in r:
+            if isinstance(x, float) and not (math.isnan(x) or math.isinf(x)):
+                vals.append(x)
+            else:
+                vals.append(norm(x))
+        out.append(tuple(vals))
+    return sorted(out, key=_sort_key)
+
+
+def rows_match(left, right, rel: float = 1e-9) -> str | None:
+    """None when both row lists are equal as multisets (floats within ``rel``), else a diff."""
+    a, b = _raw(left), _raw(right)
+    if len(a) != len(b):
+        return f"{len(a)} rows against {len(b)}\n" + diff(as_multiset(left), as_multiset(right))
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if _is_float(u) and _is_float(v):
+                if not math.isclose(u, v, rel_tol=rel, abs_tol=1e-12):
+                    return f"{x} != {y}"
+            elif u != v:
+                return f"{x} != {y}"
+    return None
