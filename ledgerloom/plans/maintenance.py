@@ -221,7 +221,7 @@ def lineage_report(spark: SparkSession, folder: str) -> DataFrame:
     t = ChainTables(spark, folder)
     edges = spark.createDataFrame(LINEAGE_EDGES, "upstream string, downstream string")
     committed = t.load_commits.select("table_name").distinct()
-    registry = t.token_registry.limit(1).select(F.lit("token_registry").alias("table_name"))
+    registry = t.token_registry.select(F.lit("token_registry").alias("table_name")).distinct()
     stored = committed.unionByName(registry).where(F.col("table_name").isin(STORED_TABLES))
     return lineage(edges, stored)
 

@@ -589,6 +589,31 @@ SELECT day, blocks, transactions, logs, gas_used FROM d
 WHERE {_complete_day("d.day", ["chain_blocks", "chain_txs"])}"""
 
 
+TOKEN_MINT_BURN_DAILY_SQL = _with(TRANSFER_CTES, """
+SELECT contract_address, (block_time AT TIME ZONE 'UTC')::DATE AS day,
+       count(*) FILTER (WHERE "from" = '0x0000000000000000000000000000000000000000') AS mints,
+       count(*) FILTER (WHERE "to" = '0x0000000000000000000000000000000000000000') AS burns,
+       coalesce(sum(value::BIGNUM) FILTER (WHERE "from" = '0x0000000000000000000000000000000000000000'),
+                0::BIGNUM)::VARCHAR AS minted,
+       coalesce(sum(value::BIGNUM) FILTER (WHERE "to" = '0x0000000000000000000000000000000000000000'),
+                0::BIGNUM)::VARCHAR AS burned,
+       (coalesce(sum(value::BIGNUM) FILTER (WHERE "from" = '0x0000000000000000000000000000000000000000'), 0::BIGNUM)
+        - coalesce(sum(value::BIGNUM) FILTER (WHERE "to" = '0x0000000000000000000000000000000000000000'),
+                   0::BIGNUM))::VARCHAR AS net_supply_change
+FROM transfers
+WHERE "from" = '0x0000000000000000000000000000000000000000' OR "to" = '0x0000000000000000000000000000000000000000'
+GROUP BY 1, 2""")
+
+FUND_WALLET_BALANCES_SQL = _with(f"""{TRANSFER_CTES},
+{HOLDER_BALANCES_CTE},
+labels AS (
+    SELECT DISTINCT trim(etf_ticker) AS etf_ticker, lower(trim(address)) AS address FROM address_labels
+    WHERE etf_ticker IS NOT NULL AND regexp_full_match(lower(trim(address)), '0x[0-9a-f]{{40}}')
+)""", """
+SELECT l.etf_ticker, b.holder, b.contract_address, b.balance::VARCHAR AS balance, b.transfers
+FROM balances b JOIN labels l ON l.address = b.holder""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL text per query name."""
     return {
@@ -638,4 +663,6 @@ def reference_sql() -> dict[str, str]:
         "labelled_flows": LABELLED_FLOWS_SQL,
         "daily_token_volume": DAILY_TOKEN_VOLUME_SQL,
         "daily_summary": DAILY_SUMMARY_SQL,
+        "token_mint_burn_daily": TOKEN_MINT_BURN_DAILY_SQL,
+        "fund_wallet_balances": FUND_WALLET_BALANCES_SQL,
     }

@@ -105,3 +105,50 @@ def tokens_missing_metadata(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("transfers"), F.max("block_number").alias("last_block")
     )
     return counts.join(named, "contract_address", "left_anti")
+
+
+ZERO_ADDRESS = "0x" + "0" * 40
+
+
+def token_mint_burn_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens minted (sent from the zero address) and burned (sent to it) per token and
+    UTC day, exact, with the net supply change; days without either are left out.
+
+    Amounts are summed as base-10^18 limbs with partial aggregation, so a hot token is
+    pre-aggregated before the shuffle and no amount is rounded.
+    """
+    from ledgerloom.functions import bigsum
+    from ledgerloom.functions.timebuckets import utc_day
+
+    transfers = decode_erc20_transfers(spark, folder)
+    mint = F.col("from") == ZERO_ADDRESS
+    burn = F.col("to") == ZERO_ADDRESS
+    minted = bigsum.limbs(F.when(mint, F.col("value")).otherwise(F.lit("0")))
+    burned = bigsum.limbs(F.when(burn, F.col("value")).otherwise(F.lit("0")))
+    sums = transfers.where(mint | burn).groupBy("contract_address", utc_day("block_time").alias("day")).agg(
+        F.count_if(mint).alias("mints"),
+        F.count_if(burn).alias("burns"),
+        *[F.sum(c).alias(f"m{i}") for i, c in enumerate(minted)],
+        *[F.sum(c).alias(f"b{i}") for i, c in enumerate(burned)],
+    )
+    m = [F.col(f"m{i}") for i in range(bigsum.LIMBS)]
+    b = [F.col(f"b{i}") for i in range(bigsum.LIMBS)]
+    return sums.select(
+        "contract_address", "day", "mints", "burns",
+        bigsum.render_signed(m).alias("minted"),
+        bigsum.render_signed(b).alias("burned"),
+        bigsum.render_signed([x - y for x, y in zip(m, b)]).alias("net_supply_change"),
+    )
+
+
+def fund_wallet_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact net balance change of every labelled fund wallet in every token it touched.
+
+    Holder balances meet the clean label dimension (fixed size, broadcast) on address.
+    """
+    from ledgerloom.plans.rollups import label_dimension
+
+    labels = label_dimension(ChainTables(spark, folder).address_labels).select("etf_ticker", "address")
+    balances = token_holder_balances(spark, folder)
+    joined = balances.join(F.broadcast(labels), balances["holder"] == labels["address"])
+    return joined.select("etf_ticker", "holder", "contract_address", "balance", "transfers")

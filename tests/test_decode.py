@@ -170,3 +170,25 @@ def test_decoded_columns_follow_the_abi(spark):
     cols = dec.decode_event(logs, dec.POOL_SWAP).columns
     assert cols == dec.ENVELOPE + ["sender", "recipient", "amount0", "amount1", "price"]
     assert logs.where(F.lit(False)).count() == 0
+
+
+def test_mint_burn_daily_is_exact(spark, tmp_path):
+    from ledgerloom.plans import tokens as token_plans
+
+    zero = "0x" + "0" * 40
+    sig = dec.ERC20_TRANSFER.topic0
+    big = (1 << 200) + 7
+    rows = [
+        log(10, 0, TOKEN, [sig, topic_of(zero), topic_of(ALICE)], "0x" + word(big)),
+        log(10, 1, TOKEN, [sig, topic_of(zero), topic_of(BOB)], "0x" + word(big)),
+        log(10, 2, TOKEN, [sig, topic_of(ALICE), topic_of(zero)], "0x" + word(5), tx=2),
+        log(10, 3, TOKEN, [sig, topic_of(ALICE), topic_of(BOB)], "0x" + word(9), tx=3),
+    ]
+    folder = tmp_path / "chain"
+    folder.mkdir()
+    logs_frame(spark, rows).write.parquet(str(folder / "chain_logs.parquet"))
+    commits_frame(spark, 0, 20).write.parquet(str(folder / "load_commits.parquet"))
+    got = token_plans.token_mint_burn_daily(spark, str(folder)).collect()
+    assert [(r.contract_address, r.mints, r.burns, r.minted, r.burned, r.net_supply_change) for r in got] == [
+        (TOKEN, 2, 1, str(2 * big), "5", str(2 * big - 5))
+    ]
