@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import coverage as cov
@@ -145,9 +145,15 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         f"stack({len(df.columns)}, {stack}) as (column_name, data_type, null_count)",
     )
     # Distinct counts: one narrow projection per column, unioned, then one grouping.
+    # Values longer than a hash are keyed by their SHA-256 and length, so raw payload
+    # text never crosses the shuffle; distinct values stay distinct keys.
+    def key(c: str) -> Column:
+        v = F.col(c).cast("string")
+        return F.when(F.length(v) > 72, F.concat(F.lit("#"), F.sha2(v, 256), F.length(v).cast("string"))).otherwise(v)
+
     tagged = reduce(
         lambda a, b: a.unionByName(b),
-        [df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_v")).where(F.col("_v").isNotNull())
+        [df.select(F.lit(c).alias("column_name"), key(c).alias("_v")).where(F.col("_v").isNotNull())
          for c in df.columns],
     )
     distinct = tagged.distinct().groupBy("column_name").agg(F.count("*").alias("distinct_count"))

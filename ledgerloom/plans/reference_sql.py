@@ -614,6 +614,39 @@ SELECT l.etf_ticker, b.holder, b.contract_address, b.balance::VARCHAR AS balance
 FROM balances b JOIN labels l ON l.address = b.holder""")
 
 
+# Spark type names of the chain tables' columns, in stored order.
+PROFILE_COLUMNS = {
+    "block_payloads": [("block_date", "date"), ("block_number", "bigint"), ("block_time", "timestamp"),
+                       ("updated_time", "timestamp"), ("transactions", "string"), ("number_tx", "int")],
+    "receipt_payloads": [("block_date", "date"), ("block_number", "bigint"), ("block_time", "timestamp"),
+                         ("updated_time", "timestamp"), ("block_receipt", "string"), ("number_tx", "int"),
+                         ("number_logs", "int")],
+    "chain_blocks": [("block_date", "date"), ("block_number", "bigint"), ("block_time", "timestamp"),
+                     ("number_tx", "int"), ("number_logs", "int")],
+    "chain_txs": [("block_date", "date"), ("block_number", "bigint"), ("block_time", "timestamp"), ("hash", "string"),
+                  ("updated_time", "timestamp"), ("access_list", "string"), ("block_hash", "string"),
+                  ("method_id", "string"), ("data", "string"), ("from", "string"), ("gas_limit", "decimal(38,0)"),
+                  ("gas_price", "decimal(38,0)"), ("gas_used", "decimal(38,0)"), ("index", "decimal(38,0)"),
+                  ("max_fee_per_gas", "decimal(38,0)"), ("max_priority_fee_per_gas", "decimal(38,0)"),
+                  ("nonce", "decimal(38,0)"), ("priority_fee_per_gas", "decimal(38,0)"), ("success", "boolean"),
+                  ("to", "string"), ("type", "string"), ("value", "decimal(38,18)")],
+    "chain_logs": [("block_date", "date"), ("block_time", "timestamp"), ("block_number", "bigint"),
+                   ("updated_time", "timestamp"), ("block_hash", "string"), ("contract_address", "string"),
+                   ("topic1", "string"), ("topic2", "string"), ("topic3", "string"), ("topic4", "string"),
+                   ("data", "string"), ("tx_hash", "string"), ("index", "int"), ("tx_index", "int")],
+}
+
+TABLE_PROFILE_SQL = "WITH span AS (SELECT table_name, min(from_block) AS f, max(to_block) AS t FROM load_commits GROUP BY 1)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{k}' AS data_type, count(*) AS row_count, "
+        f"count(*) - count(\"{c}\") AS null_count, count(DISTINCT \"{c}\") AS distinct_count, "
+        f"min(block_number) AS min_block, max(block_number) AS max_block, "
+        f"(SELECT f FROM span WHERE table_name = '{t}') AS declared_from, "
+        f"(SELECT t FROM span WHERE table_name = '{t}') AS declared_to FROM {t}"
+        for t, cols in PROFILE_COLUMNS.items() for c, k in cols
+    )
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL text per query name."""
     return {
@@ -665,4 +698,5 @@ def reference_sql() -> dict[str, str]:
         "daily_summary": DAILY_SUMMARY_SQL,
         "token_mint_burn_daily": TOKEN_MINT_BURN_DAILY_SQL,
         "fund_wallet_balances": FUND_WALLET_BALANCES_SQL,
+        "table_profile": TABLE_PROFILE_SQL,
     }
