@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.common import broadcast_if_small
+
 # Above this many disjoint committed ranges the filter becomes a bucketed join
 # instead of literal range predicates pushed into the Parquet scan.
 MAX_LITERAL_RANGES = 256
@@ -31,19 +33,15 @@ def merged_ranges(commits: DataFrame, table: str) -> DataFrame:
     ).drop("_island")
 
 
-def range_list(commits: DataFrame, table: str) -> list[tuple[int, int]]:
-    """The merged ranges of ``table`` on the driver (commit metadata, not data)."""
-    rows = merged_ranges(commits, table).orderBy("from_block").collect()
-    return [(r["from_block"], r["to_block"]) for r in rows]
-
-
-def filter_committed(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:
-    """Rows of ``df`` whose block lies in a committed range of ``table``.
+def committed_flag(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:
+    """``df`` with a boolean ``_in``: whether the row's block lies in a committed range.
 
     With few ranges (the normal case: coverage is one contiguous interval) the ranges
-    become literal predicates that reach the Parquet scan for row-group skipping.
-    Otherwise each range is cut into fixed block buckets and joined on the bucket id,
-    an equi-join that never degenerates into a nested loop.
+    become literal predicates, which also reach the Parquet scan when used as a filter.
+    Otherwise each range is cut into fixed block buckets and met with a left join on the
+    bucket id plus the range condition, an equi-join that never degenerates into a
+    nested loop. Merged ranges are disjoint, so a row matches at most one range and no
+    row is repeated. A NULL block is never inside.
     """
     ranges = merged_ranges(commits, table)
     small = ranges.limit(MAX_LITERAL_RANGES + 1).collect()
@@ -51,33 +49,42 @@ def filter_committed(df: DataFrame, commits: DataFrame, table: str, column: str
         cond = F.lit(False)
         for r in small:
             cond = cond | F.col(column).between(r["from_block"], r["to_block"])
-        return df.where(cond)
+        return df.withColumn("_in", F.coalesce(cond, F.lit(False)))
     buckets = ranges.select(
         F.explode(
             F.sequence(
                 F.floor(F.col("from_block") / RANGE_BUCKET_BLOCKS).cast("long"),
                 F.floor(F.col("to_block") / RANGE_BUCKET_BLOCKS).cast("long"),
             )
-        ).alias("_bucket"),
+        ).alias("_rb"),
         F.col("from_block").alias("_lo"),
         F.col("to_block").alias("_hi"),
     )
     keyed = df.withColumn("_bucket", F.floor(F.col(column) / RANGE_BUCKET_BLOCKS).cast("long"))
-    joined = keyed.join(buckets, "_bucket").where(F.col(column).between(F.col("_lo"), F.col("_hi")))
-    return joined.drop("_bucket", "_lo", "_hi")
+    side = broadcast_if_small(buckets)
+    joined = keyed.join(
+        side,
+        (keyed["_bucket"] == side["_rb"]) & keyed[column].between(side["_lo"], side["_hi"]),
+        "left",
+    )
+    return joined.withColumn("_in", F.col("_lo").isNotNull()).drop("_bucket", "_rb", "_lo", "_hi")
+
+
+def filter_committed(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:
+    """Rows of ``df`` whose block lies in a committed range of ``table``."""
+    return committed_flag(df, commits, table, column).where(F.col("_in")).drop("_in")
 
 
 def filter_uncommitted(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:
     """Rows of ``df`` outside every committed range of ``table`` (failed-run leftovers)."""
-    ranges = range_list(commits, table)
-    if len(ranges) > MAX_LITERAL_RANGES:
-        inside = filter_committed(df.withColumn("_rid", F.monotonically_increasing_id()), commits, table, column)
-        return df.withColumn("_rid", F.monotonically_increasing_id()).join(
-            inside.select("_rid"), "_rid", "left_anti").drop("_rid")
-    cond = F.lit(False)
-    for lo, hi in ranges:
-        cond = cond | F.col(column).between(lo, hi)
-    return df.where(F.col(column).isNull() | ~cond)
+    return committed_flag(df, commits, table, column).where(~F.col("_in")).drop("_in")
+
+
+def covered_block_count(commits: DataFrame, table: str) -> DataFrame:
+    """One row, ``blocks``: how many block numbers the committed ranges of ``table`` cover."""
+    return merged_ranges(commits, table).agg(
+        F.coalesce(F.sum(F.col("to_block") - F.col("from_block") + 1), F.lit(0)).cast("long").alias("blocks")
+    )
 
 
 @dataclass(frozen=True)

@@ -121,12 +121,7 @@ def remove_uncommitted(wh: Warehouse, table: str, date_column: str = "block_date
     df = wh.read(table)
     if "block_number" not in df.columns or date_column not in df.columns:
         return 0, df.count()
-    commits = wh.commits()
-    ranges = cov.range_list(commits, table)
-    inside = F.lit(False)
-    for lo, hi in ranges:
-        inside = inside | F.col("block_number").between(lo, hi)
-    flagged = df.withColumn("_in", F.coalesce(inside, F.lit(False)))
+    flagged = cov.committed_flag(df, wh.commits(), table)
     stats = flagged.groupBy(date_column).agg(
         F.count_if(~F.col("_in")).alias("_out"), F.count_if(F.col("_in")).alias("_kept")
     ).collect()

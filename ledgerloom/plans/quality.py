@@ -206,11 +206,13 @@ def coverage_checks(df: DataFrame, commits: DataFrame, table: str) -> DataFrame:
         *_check_row(table, "rows_outside", F.col("v"))
     )
 
-    expected = sum(hi - lo + 1 for lo, hi in cov.range_list(commits, table))
     present = cov.filter_committed(df.select("block_number"), commits, table).distinct().agg(
-        F.count("*").alias("_p")
+        (-F.count("*")).alias("v")
+    )
+    covered = cov.covered_block_count(commits, table).select(F.col("blocks").alias("v"))
+    missing = covered.unionByName(present).agg(F.sum("v").alias("v")).select(
+        *_check_row(table, "missing_blocks", F.col("v"))
     )
-    missing = present.select(*_check_row(table, "missing_blocks", F.lit(expected) - F.col("_p")))
 
     days = df.select(utc_day("block_time").alias("d")).distinct().agg(
         F.min("d").alias("lo"), F.max("d").alias("hi"), F.count("*").alias("n")
