@@ -647,6 +647,89 @@ TABLE_PROFILE_SQL = "WITH span AS (SELECT table_name, min(from_block) AS f, max(
     )
 
 
+TABLE_COPY_SQL = "SELECT * FROM chain_txs"
+
+TABLE_INSERT_SQL = """
+SELECT block_date, block_number, block_time, number_tx, number_logs FROM chain_blocks
+UNION ALL
+SELECT block_date, block_number, block_time, number_tx, number_logs FROM chain_blocks WHERE number_tx = 0"""
+
+OVERWRITE_TABLE_SQL = """
+SELECT contract_address, updated_time, name, symbol, decimals FROM token_registry
+QUALIFY row_number() OVER (PARTITION BY contract_address ORDER BY updated_time DESC) = 1"""
+
+
+def _committed(alias: str, table: str) -> str:
+    return (f"EXISTS (SELECT 1 FROM load_commits c WHERE c.table_name = '{table}' "
+            f"AND {alias}.block_number BETWEEN c.from_block AND c.to_block)")
+
+
+_RECONCILE_SCOPE = ("chain_blocks", "chain_txs", "chain_logs")
+
+
+def _committed_all(alias: str) -> str:
+    return " AND ".join(_committed(alias, t) for t in _RECONCILE_SCOPE)
+
+
+CHECK_RECONCILE_SQL = f"""
+WITH b AS (
+    SELECT block_number, any_value(number_tx) AS number_tx, any_value(number_logs) AS number_logs
+    FROM chain_blocks x WHERE {_committed_all("x")} GROUP BY block_number
+), t AS (
+    SELECT DISTINCT block_number, lower(hash) AS hash FROM chain_txs x WHERE {_committed_all("x")}
+), l AS (
+    SELECT lower(tx_hash) AS tx_hash, "index", any_value(block_number) AS block_number
+    FROM chain_logs x WHERE {_committed_all("x")} GROUP BY lower(tx_hash), "index"
+), tc AS (
+    SELECT block_number, count(*) AS n FROM t GROUP BY block_number
+), lc AS (
+    SELECT block_number, count(*) AS n FROM l GROUP BY block_number
+), v AS (
+    SELECT 'orphan_logs' AS "check",
+           (SELECT count(*) FROM l WHERE NOT EXISTS (
+               SELECT 1 FROM t WHERE t.block_number = l.block_number AND t.hash = l.tx_hash)) AS violations
+    UNION ALL
+    SELECT 'tx_count_mismatch',
+           (SELECT count(*) FROM b LEFT JOIN tc USING (block_number) WHERE b.number_tx <> coalesce(tc.n, 0))
+    UNION ALL
+    SELECT 'log_count_mismatch',
+           (SELECT count(*) FROM b LEFT JOIN lc USING (block_number) WHERE b.number_logs <> coalesce(lc.n, 0))
+)
+SELECT "check", violations::BIGINT AS violations, violations = 0 AS passed FROM v"""
+
+# Tables whose coverage is checked when the commit log names them.
+COVERAGE_TABLES = ("block_payloads", "receipt_payloads", "chain_blocks", "chain_txs", "chain_logs")
+
+
+def _coverage_checks(table: str) -> str:
+    listed = f"EXISTS (SELECT 1 FROM load_commits WHERE table_name = '{table}')"
+    return f"""
+SELECT '{table}' AS table_name, 'range_gaps' AS "check", (
+    SELECT count(*) FROM (
+        SELECT from_block, max(to_block) OVER (ORDER BY from_block, to_block
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+        FROM load_commits WHERE table_name = '{table}') r
+    WHERE from_block > prior + 1) AS violations WHERE {listed}
+UNION ALL
+SELECT '{table}', 'rows_outside', (
+    SELECT count(*) FROM {table} x WHERE x.block_number IS NULL OR NOT {_committed("x", table)}) WHERE {listed}
+UNION ALL
+SELECT '{table}', 'missing_blocks', (
+    SELECT count(*) FROM (
+        SELECT DISTINCT g.n FROM load_commits c, generate_series(c.from_block, c.to_block) g(n)
+        WHERE c.table_name = '{table}') want
+    WHERE NOT EXISTS (SELECT 1 FROM {table} x WHERE x.block_number = want.n)) WHERE {listed}
+UNION ALL
+SELECT '{table}', 'missing_days', (
+    SELECT coalesce(max(d) - min(d) + 1 - count(*), 0) FROM (
+        SELECT DISTINCT (block_time AT TIME ZONE 'UTC')::DATE AS d FROM {table} WHERE block_time IS NOT NULL) days
+    ) WHERE {listed}"""
+
+
+CHECK_COVERAGE_SQL = "SELECT table_name, \"check\", violations::BIGINT AS violations, violations = 0 AS passed FROM (" + (
+    "\nUNION ALL\n".join(_coverage_checks(t) for t in COVERAGE_TABLES)) + "\n) v"
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL text per query name."""
     return {
@@ -699,4 +782,9 @@ def reference_sql() -> dict[str, str]:
         "token_mint_burn_daily": TOKEN_MINT_BURN_DAILY_SQL,
         "fund_wallet_balances": FUND_WALLET_BALANCES_SQL,
         "table_profile": TABLE_PROFILE_SQL,
+        "table_copy": TABLE_COPY_SQL,
+        "table_insert": TABLE_INSERT_SQL,
+        "overwrite_table": OVERWRITE_TABLE_SQL,
+        "check_reconcile": CHECK_RECONCILE_SQL,
+        "check_coverage": CHECK_COVERAGE_SQL,
     }
