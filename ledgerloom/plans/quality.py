@@ -264,16 +264,28 @@ def check_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
+def block_time_mismatches(txs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Transaction rows whose ``block_time`` differs (NULL-safe) from a stored time of their block.
+
+    A semi join: each transaction row counts once however many block versions disagree,
+    and blocks absent from ``blocks`` are skipped.
+    """
+    times = blocks.select(F.col("block_number").alias("_b"), F.col("block_time").alias("_bt")).distinct()
+    return txs.join(
+        times,
+        (txs["block_number"] == times["_b"]) & ~txs["block_time"].eqNullSafe(times["_bt"]),
+        "left_semi",
+    )
+
+
 def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Copied columns equal their source; scaled amounts match their definition."""
     from ledgerloom.plans.tokens import token_transfers_with_raw
 
     t = ChainTables(spark, folder)
-    block_times = t.chain_blocks.select("block_number", F.col("block_time").alias("_bt")).distinct()
     txs = t.chain_txs
-    time_mismatch = txs.join(block_times, "block_number").agg(
-        F.count_if(~F.col("block_time").eqNullSafe(F.col("_bt"))).alias("v")
-    ).select(F.lit("block_time_mismatch").alias("check"), F.col("v").cast("long").alias("violations"))
+    time_mismatch = block_time_mismatches(txs, t.chain_blocks).agg(F.count("*").alias("v")).select(
+        F.lit("block_time_mismatch").alias("check"), F.col("v").cast("long").alias("violations"))
 
     tx_hashes = txs.select(F.col("block_number").alias("_b"), F.col("block_hash").alias("_h")).distinct()
     logs = t.chain_logs

@@ -647,6 +647,42 @@ TABLE_PROFILE_SQL = "WITH span AS (SELECT table_name, min(from_block) AS f, max(
     )
 
 
+EXTRACT_LOGS_SQL = """
+WITH r AS (
+    SELECT * FROM receipt_payloads
+    QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY updated_time DESC) = 1
+), lg AS (
+    SELECT block_date, block_time, block_number, updated_time,
+           unnest(json_extract(block_receipt, '$[*].logs[*]')) AS g
+    FROM r
+)
+SELECT block_date, block_time, block_number, updated_time, g->>'blockHash' AS block_hash,
+       g->>'address' AS contract_address, g->'topics'->>0 AS topic1, g->'topics'->>1 AS topic2,
+       g->'topics'->>2 AS topic3, g->'topics'->>3 AS topic4, g->>'data' AS data,
+       g->>'transactionHash' AS tx_hash, (g->>'logIndex')::INTEGER AS "index",
+       (g->>'transactionIndex')::INTEGER AS tx_index
+FROM lg"""
+
+CHECK_CONSISTENCY_SQL = _with(TOKEN_TRANSFER_CTES, """,
+v AS (
+    SELECT 'block_time_mismatch' AS "check", (
+        SELECT count(*) FROM chain_txs x
+        WHERE EXISTS (SELECT 1 FROM chain_blocks b WHERE b.block_number = x.block_number
+                      AND b.block_time IS DISTINCT FROM x.block_time)) AS violations
+    UNION ALL
+    SELECT 'block_hash_mismatch', (
+        SELECT count(*) FROM chain_logs l
+        WHERE EXISTS (SELECT 1 FROM chain_txs x WHERE x.block_number = l.block_number
+                      AND x.block_hash IS DISTINCT FROM l.block_hash))
+    UNION ALL
+    SELECT 'scaled_value_mismatch', (
+        SELECT count(*) FROM (
+            SELECT value, CAST(raw_value AS DOUBLE) / pow(10.0, decimals) AS exact
+            FROM token_transfers WHERE decimals IS NOT NULL) s
+        WHERE value IS NULL OR exact IS NULL OR abs(value - exact) > 1e-6 * abs(exact))
+)
+SELECT "check", violations::BIGINT AS violations, violations = 0 AS passed FROM v""")
+
 TABLE_COPY_SQL = "SELECT * FROM chain_txs"
 
 TABLE_INSERT_SQL = """
@@ -782,6 +818,8 @@ def reference_sql() -> dict[str, str]:
         "token_mint_burn_daily": TOKEN_MINT_BURN_DAILY_SQL,
         "fund_wallet_balances": FUND_WALLET_BALANCES_SQL,
         "table_profile": TABLE_PROFILE_SQL,
+        "extract_logs": EXTRACT_LOGS_SQL,
+        "check_consistency": CHECK_CONSISTENCY_SQL,
         "table_copy": TABLE_COPY_SQL,
         "table_insert": TABLE_INSERT_SQL,
         "overwrite_table": OVERWRITE_TABLE_SQL,

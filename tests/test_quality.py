@@ -111,3 +111,17 @@ def test_time_buckets_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert day == dt.date(2025, 9, 1)
     assert hour == int(dt.datetime(2025, 9, 1, 23, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_block_time_mismatch_counts_each_transaction_once(spark):
+    t0 = dt.datetime(2025, 9, 1, 0, 0)
+    t1 = dt.datetime(2025, 9, 1, 0, 1)
+    # Block 1 is stored twice with different times; block 3 is absent from the blocks.
+    blocks = spark.createDataFrame(
+        [(1, t0), (1, t1), (2, t0), (2, t0), (4, None)], "block_number bigint, block_time timestamp")
+    txs = spark.createDataFrame(
+        [(1, t0, "a"), (1, t0, "a"), (2, t1, "b"), (2, t0, "c"), (3, t1, "d"), (4, None, "e"), (4, t0, "f")],
+        "block_number bigint, block_time timestamp, hash string")
+    got = sorted(r.hash for r in quality.block_time_mismatches(txs, blocks).collect())
+    # Both copies of "a" disagree with the second version of block 1; "b" and "f" disagree.
+    assert got == ["a", "a", "b", "f"]
