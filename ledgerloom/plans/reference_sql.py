@@ -647,6 +647,49 @@ TABLE_PROFILE_SQL = "WITH span AS (SELECT table_name, min(from_block) AS f, max(
     )
 
 
+# Typed transactions with their receipts; blocks whose payload is not JSON or has a
+# transaction lacking a required key are skipped.
+EXTRACT_TRANSACTIONS_SQL = """
+WITH b AS (
+    SELECT * FROM block_payloads
+    QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY updated_time DESC) = 1
+), r AS (
+    SELECT * FROM receipt_payloads
+    QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY updated_time DESC) = 1
+), vb AS (
+    SELECT * FROM b WHERE json_valid(transactions)
+), lacking AS (
+    SELECT DISTINCT block_number FROM (
+        SELECT block_number, unnest(json_extract(transactions, '$.transactions[*]')) AS t FROM vb) x
+    WHERE NOT list_has_all(json_keys(t), ['hash','nonce','transactionIndex','from','to','value','gasPrice','gas','input','type'])
+), tx AS (
+    SELECT block_date, block_number, block_time, updated_time, transactions->>'$.baseFeePerGas' AS base_fee,
+           unnest(json_extract(transactions, '$.transactions[*]')) AS t
+    FROM vb WHERE block_number NOT IN (SELECT block_number FROM lacking)
+), rc AS (
+    SELECT block_number, unnest(json_extract(block_receipt, '$[*]')) AS c FROM r
+), typed AS (
+    SELECT tx.*, c,
+           (t->>'maxFeePerGas')::HUGEINT AS max_fee, (t->>'maxPriorityFeePerGas')::HUGEINT AS max_tip,
+           base_fee::HUGEINT AS base, (t->>'value')::HUGEINT AS wei
+    FROM tx JOIN rc ON rc.block_number = tx.block_number AND (c->>'transactionHash') = (t->>'hash')
+)
+SELECT block_date, block_number, block_time, t->>'hash' AS hash, updated_time,
+       CASE WHEN (t->'accessList') IS NOT NULL AND json_type(t->'accessList') <> 'NULL' THEN (t->'accessList')::VARCHAR END AS access_list,
+       c->>'blockHash' AS block_hash,
+       CASE WHEN length(t->>'input') >= 10 THEN substr(t->>'input', 1, 10) END AS method_id,
+       t->>'input' AS data, t->>'from' AS "from",
+       (t->>'gas')::HUGEINT::DECIMAL(38,0) AS gas_limit, (t->>'gasPrice')::HUGEINT::DECIMAL(38,0) AS gas_price,
+       (c->>'gasUsed')::HUGEINT::DECIMAL(38,0) AS gas_used, (t->>'transactionIndex')::HUGEINT::DECIMAL(38,0) AS "index",
+       max_fee::DECIMAL(38,0) AS max_fee_per_gas, max_tip::DECIMAL(38,0) AS max_priority_fee_per_gas,
+       (t->>'nonce')::HUGEINT::DECIMAL(38,0) AS nonce,
+       least(max_tip, max_fee - base)::DECIMAL(38,0) AS priority_fee_per_gas,
+       (c->>'status') = '0x1' AS success, t->>'to' AS "to", t->>'type' AS type,
+       ((wei // 1000000000000000000)::VARCHAR || '.'
+        || lpad((wei % 1000000000000000000)::VARCHAR, 18, '0'))::DECIMAL(38,18) AS value
+FROM typed
+"""
+
 EXTRACT_LOGS_SQL = """
 WITH r AS (
     SELECT * FROM receipt_payloads
@@ -818,6 +861,7 @@ def reference_sql() -> dict[str, str]:
         "token_mint_burn_daily": TOKEN_MINT_BURN_DAILY_SQL,
         "fund_wallet_balances": FUND_WALLET_BALANCES_SQL,
         "table_profile": TABLE_PROFILE_SQL,
+        "extract_transactions": EXTRACT_TRANSACTIONS_SQL,
         "extract_logs": EXTRACT_LOGS_SQL,
         "check_consistency": CHECK_CONSISTENCY_SQL,
         "table_copy": TABLE_COPY_SQL,
