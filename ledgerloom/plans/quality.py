@@ -323,11 +323,6 @@ def exact_scaled_double(raw_text: Column, decimals: Column) -> Column:
     return placed.cast("double")
 
 
-REQUIRED_BLOCK_KEYS = ["number", "hash", "timestamp", "transactions"]
-REQUIRED_TX_KEYS = ["hash", "nonce", "transactionIndex", "from", "to", "value", "gasPrice", "gas", "input", "type"]
-REQUIRED_RECEIPT_KEYS = ["blockHash", "from", "gasUsed", "to", "status", "transactionHash", "transactionIndex", "logs"]
-
-
 def check_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Raw blocks, transactions and receipts are valid JSON with their required keys."""
     from ledgerloom.operators import extract as ex

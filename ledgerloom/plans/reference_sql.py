@@ -726,6 +726,59 @@ v AS (
 )
 SELECT "check", violations::BIGINT AS violations, violations = 0 AS passed FROM v""")
 
+# Keys a block object, each of its transactions and each receipt must carry.
+PAYLOAD_BLOCK_KEYS = "['number', 'hash', 'timestamp', 'transactions']"
+PAYLOAD_TX_KEYS = "['hash', 'nonce', 'transactionIndex', 'from', 'to', 'value', 'gasPrice', 'gas', 'input', 'type']"
+PAYLOAD_RECEIPT_KEYS = "['blockHash', 'from', 'gasUsed', 'to', 'status', 'transactionHash', 'transactionIndex', 'logs']"
+
+PAYLOAD_FACTS_CTE = f"""p AS (
+    SELECT row_number() OVER () AS rid, block_number, updated_time, number_tx, transactions AS j,
+           coalesce(CASE WHEN json_valid(transactions) THEN json_type(transactions) = 'OBJECT' END, false) AS valid
+    FROM block_payloads
+), v AS (
+    SELECT rid, j, number_tx FROM p WHERE valid
+), tx_missing AS (
+    SELECT rid, count(*) AS n FROM (
+        SELECT rid, unnest(json_extract(j, '$.transactions[*]')) AS t FROM v) x
+    WHERE NOT list_has_all(json_keys(t), {PAYLOAD_TX_KEYS})
+    GROUP BY rid
+), facts AS (
+    SELECT p.*, NOT list_has_all(json_keys(v.j), {PAYLOAD_BLOCK_KEYS}) AS missing_block_key,
+           coalesce(m.n, 0) AS tx_missing,
+           coalesce(json_array_length(v.j, '$.transactions'), 0) AS tx_count
+    FROM p LEFT JOIN v USING (rid) LEFT JOIN tx_missing m USING (rid)
+)"""
+
+QUARANTINE_BAD_PAYLOADS_SQL = f"""
+WITH {PAYLOAD_FACTS_CTE}
+SELECT block_number, updated_time, reason FROM (
+    SELECT block_number, updated_time,
+           CASE WHEN NOT valid THEN 'invalid_json'
+                WHEN missing_block_key OR tx_missing > 0 THEN 'missing_key'
+                WHEN tx_count <> number_tx THEN 'count_mismatch' END AS reason
+    FROM facts) x
+WHERE reason IS NOT NULL"""
+
+CHECK_PAYLOAD_SQL = f"""
+WITH {PAYLOAD_FACTS_CTE},
+r AS (
+    SELECT block_receipt AS j,
+           coalesce(CASE WHEN json_valid(block_receipt) THEN json_type(block_receipt) = 'ARRAY' END, false) AS valid
+    FROM receipt_payloads
+), rm AS (
+    SELECT count(*) AS n FROM (SELECT unnest(json_extract(j, '$[*]')) AS c FROM r WHERE valid) x
+    WHERE NOT list_has_all(json_keys(c), {PAYLOAD_RECEIPT_KEYS})
+), v2 AS (
+    SELECT 'blocks_invalid_json' AS "check", (SELECT count(*) FROM facts WHERE NOT valid) AS violations
+    UNION ALL SELECT 'block_missing_keys', (SELECT count(*) FROM facts WHERE valid AND missing_block_key)
+    UNION ALL SELECT 'tx_missing_keys', (SELECT coalesce(sum(tx_missing), 0) FROM facts)
+    UNION ALL SELECT 'block_count_mismatch', (SELECT count(*) FROM facts WHERE valid AND tx_count <> number_tx)
+    UNION ALL SELECT 'receipts_invalid_json', (SELECT count(*) FROM r WHERE NOT valid)
+    UNION ALL SELECT 'receipt_missing_keys', (SELECT n FROM rm)
+)
+SELECT "check", violations::BIGINT AS violations, violations = 0 AS passed FROM v2"""
+
+
 TABLE_COPY_SQL = "SELECT * FROM chain_txs"
 
 TABLE_INSERT_SQL = """
@@ -864,6 +917,8 @@ def reference_sql() -> dict[str, str]:
         "extract_transactions": EXTRACT_TRANSACTIONS_SQL,
         "extract_logs": EXTRACT_LOGS_SQL,
         "check_consistency": CHECK_CONSISTENCY_SQL,
+        "quarantine_bad_payloads": QUARANTINE_BAD_PAYLOADS_SQL,
+        "check_payload": CHECK_PAYLOAD_SQL,
         "table_copy": TABLE_COPY_SQL,
         "table_insert": TABLE_INSERT_SQL,
         "overwrite_table": OVERWRITE_TABLE_SQL,

@@ -125,3 +125,76 @@ def test_block_time_mismatch_counts_each_transaction_once(spark):
     got = sorted(r.hash for r in quality.block_time_mismatches(txs, blocks).collect())
     # Both copies of "a" disagree with the second version of block 1; "b" and "f" disagree.
     assert got == ["a", "a", "b", "f"]
+
+
+def _tx(**drop_or_set) -> dict:
+    tx = {"hash": "0x01", "nonce": "0x0", "transactionIndex": "0x0", "from": "0x0a", "to": "0x0b",
+          "value": "0x0", "gasPrice": "0x1", "gas": "0x5208", "input": "0x", "type": "0x2"}
+    for k, v in drop_or_set.items():
+        if v is None:
+            tx.pop(k)
+        else:
+            tx[k] = v
+    return tx
+
+
+def test_payload_checks_match_reference_sql_on_planted_payloads(spark, tmp_path):
+    """Made-up raw payloads, one per kind of defect, judged by Spark and by the reference SQL."""
+    import json
+
+    from ledgerloom.plans.reference_sql import CHECK_PAYLOAD_SQL, QUARANTINE_BAD_PAYLOADS_SQL
+    from tests.rows import duckdb_rows, rows_match, spark_rows
+
+    def block(n_tx, txs, **extra):
+        obj = {"number": "0x1", "hash": "0xb1", "timestamp": "0x68bf9920", "transactions": txs}
+        for k, v in extra.items():
+            if v is None:
+                obj.pop(k)
+        return json.dumps(obj), n_tx
+
+    day, at = dt.date(2025, 9, 9), dt.datetime(2025, 9, 9, 3, 4)
+    payloads = [
+        block(1, [_tx()]),                                  # good
+        ('{"number": "0x1", "hash"', 1),                    # not JSON
+        ("[1, 2]", 2),                                      # JSON, not an object
+        ("null", 0),                                        # JSON null
+        block(1, [_tx()], timestamp=None),                  # block key missing
+        block(2, [_tx(gas=None), _tx(input=None)]),         # two transactions lacking keys
+        (json.dumps({"number": "0x1", "hash": "0xb1", "timestamp": "0x1",
+                     "transactions": [dict(_tx(), to=None)]}), 1),  # "to": null is present
+        block(3, [_tx()]),                                  # count mismatch
+        block(None, [_tx()]),                               # no stored count
+        block(0, []),                                       # empty block, good
+    ]
+    block_rows = [(day, 100 + i, at, at + dt.timedelta(seconds=i), text, n) for i, (text, n) in enumerate(payloads)]
+    spark.createDataFrame(
+        block_rows, "block_date date, block_number bigint, block_time timestamp, updated_time timestamp, "
+        "transactions string, number_tx int").write.parquet(str(tmp_path / "block_payloads.parquet"))
+
+    receipt = {"blockHash": "0xb1", "from": "0x0a", "gasUsed": "0x5208", "to": "0x0b", "status": "0x1",
+               "transactionHash": "0x01", "transactionIndex": "0x0", "logs": []}
+    receipts = [
+        json.dumps([receipt]),
+        json.dumps([receipt, {k: v for k, v in receipt.items() if k != "logs"}]),  # one lacks logs
+        json.dumps(receipt),                                # an object, not an array
+        "[{",                                               # not JSON
+        "[]",
+    ]
+    receipt_rows = [(day, 100 + i, at, at, text, 1, 0) for i, text in enumerate(receipts)]
+    spark.createDataFrame(
+        receipt_rows, "block_date date, block_number bigint, block_time timestamp, updated_time timestamp, "
+        "block_receipt string, number_tx int, number_logs int").write.parquet(str(tmp_path / "receipt_payloads.parquet"))
+
+    folder = str(tmp_path)
+    for query, sql in ((quality.check_payload, CHECK_PAYLOAD_SQL),
+                       (extract.quarantine_bad_payloads, QUARANTINE_BAD_PAYLOADS_SQL)):
+        columns, expected = duckdb_rows(folder, sql)
+        problem = rows_match(spark_rows(query(spark, folder), columns), expected)
+        assert problem is None, problem
+
+    reasons = {r.block_number: r.reason for r in extract.quarantine_bad_payloads(spark, folder).collect()}
+    assert reasons == {101: "invalid_json", 102: "invalid_json", 103: "invalid_json", 104: "missing_key",
+                       105: "missing_key", 107: "count_mismatch"}
+    checks = {r.check: r.violations for r in quality.check_payload(spark, folder).collect()}
+    assert checks == {"blocks_invalid_json": 3, "block_missing_keys": 1, "tx_missing_keys": 2,
+                      "block_count_mismatch": 1, "receipts_invalid_json": 2, "receipt_missing_keys": 1}
