@@ -38,13 +38,19 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerloom", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a local
-    run or a test) a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir``. Only a local-mode session that names none (a
+    local run or a test) gets a fresh local folder, created and registered; elsewhere a
+    machine-local folder would not be shared by the executors, so the setting is
+    required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="ledgerloom-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
