@@ -779,6 +779,83 @@ r AS (
 SELECT "check", violations::BIGINT AS violations, violations = 0 AS passed FROM v2"""
 
 
+# Metadata of every called contract: the latest successful reply per view function,
+# strings as ABI strings (or one word up to its first zero byte), integers exact.
+METADATA_CTES = """best_replies AS (
+    SELECT lower(contract_address) AS contract_address, lower(call_data) AS sel,
+           regexp_replace(lower(result), '^0x', '') AS h
+    FROM call_replies
+    WHERE error IS NULL AND lower(call_data) IN ('0x06fdde03', '0x95d89b41', '0x313ce567', '0x18160ddd')
+    QUALIFY row_number() OVER (PARTITION BY lower(contract_address), lower(call_data)
+                               ORDER BY attempt DESC, replied_at DESC) = 1
+), string_parts AS (
+    SELECT contract_address, sel, h, try(('0x' || substr(h, 1, 64))::HUGEINT) AS off
+    FROM best_replies WHERE sel IN ('0x06fdde03', '0x95d89b41')
+), string_lengths AS (
+    SELECT *, CASE WHEN off IS NOT NULL AND length(h) >= off * 2 + 64
+                   THEN try(('0x' || substr(h, (off * 2 + 1)::BIGINT, 64))::HUGEINT) END AS len
+    FROM string_parts
+), string_values AS (
+    SELECT contract_address, sel,
+           CASE WHEN length(h) = 64
+                THEN try(decode(unhex(regexp_extract(h, '^((?:[0-9a-f]{2})*?)(?:00|$)', 1))))
+                WHEN len IS NOT NULL AND length(h) >= off * 2 + 64 + len * 2
+                THEN try(decode(unhex(substr(h, (off * 2 + 65)::BIGINT, (len * 2)::BIGINT))))
+           END AS v
+    FROM string_lengths
+), uint_words AS (
+    SELECT contract_address, sel, substr(h, 1, 64) AS w FROM best_replies
+    WHERE sel IN ('0x313ce567', '0x18160ddd') AND length(h) >= 64 AND regexp_full_match(substr(h, 1, 64), '[0-9a-f]{64}')
+), uint_values AS (
+    SELECT u.contract_address, u.sel, coalesce(sum(p2.p)::VARCHAR, '0') AS v
+    FROM uint_words u LEFT JOIN pow2 p2
+      ON ((('0x' || substr(u.w, 64 - (p2.i // 4), 1))::INTEGER >> (p2.i % 4)) & 1) = 1
+    GROUP BY u.contract_address, u.sel
+), metadata_values AS (
+    SELECT * FROM string_values UNION ALL SELECT * FROM uint_values
+), contract_metadata AS (
+    SELECT c.contract_address,
+           max(v) FILTER (WHERE sel = '0x06fdde03') AS name,
+           max(v) FILTER (WHERE sel = '0x95d89b41') AS symbol,
+           max(v) FILTER (WHERE sel = '0x313ce567') AS decimals,
+           max(v) FILTER (WHERE sel = '0x18160ddd') AS total_supply
+    FROM (SELECT DISTINCT lower(contract_address) AS contract_address FROM call_replies) c
+    LEFT JOIN metadata_values m USING (contract_address)
+    GROUP BY c.contract_address
+)"""
+
+CONTRACT_METADATA_CALLS_SQL = _with(METADATA_CTES, """
+SELECT contract_address, name, symbol, decimals, total_supply FROM contract_metadata""")
+
+TOKEN_REGISTRY_BUILD_SQL = _with(f"{TRANSFER_CTES},\n{METADATA_CTES}", """
+SELECT t.contract_address, m.name, m.symbol, try_cast(m.decimals AS INTEGER) AS decimals
+FROM (SELECT DISTINCT contract_address FROM transfers) t
+LEFT JOIN contract_metadata m USING (contract_address)""")
+
+TOKEN_REGISTRY_REFRESH_SQL = _with(f"""{TRANSFER_CTES},
+{METADATA_CTES},
+stored AS (
+    SELECT lower(contract_address) AS contract_address, updated_time, name, symbol, decimals FROM token_registry
+), known AS (
+    SELECT * FROM stored WHERE name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY contract_address ORDER BY updated_time DESC) = 1
+), called AS (
+    SELECT DISTINCT contract_address FROM transfers
+    WHERE contract_address NOT IN (SELECT contract_address FROM known)
+), others AS (
+    SELECT * FROM stored
+    WHERE contract_address NOT IN (SELECT contract_address FROM known)
+      AND contract_address NOT IN (SELECT contract_address FROM called)
+    QUALIFY row_number() OVER (PARTITION BY contract_address ORDER BY updated_time DESC) = 1
+)""", """
+SELECT contract_address, name, symbol, decimals FROM known
+UNION ALL
+SELECT c.contract_address, m.name, m.symbol, try_cast(m.decimals AS INTEGER)
+FROM called c LEFT JOIN contract_metadata m USING (contract_address)
+UNION ALL
+SELECT contract_address, name, symbol, decimals FROM others""")
+
+
 TABLE_COPY_SQL = "SELECT * FROM chain_txs"
 
 TABLE_INSERT_SQL = """
@@ -919,6 +996,9 @@ def reference_sql() -> dict[str, str]:
         "check_consistency": CHECK_CONSISTENCY_SQL,
         "quarantine_bad_payloads": QUARANTINE_BAD_PAYLOADS_SQL,
         "check_payload": CHECK_PAYLOAD_SQL,
+        "contract_metadata_calls": CONTRACT_METADATA_CALLS_SQL,
+        "token_registry_build": TOKEN_REGISTRY_BUILD_SQL,
+        "token_registry_refresh": TOKEN_REGISTRY_REFRESH_SQL,
         "table_copy": TABLE_COPY_SQL,
         "table_insert": TABLE_INSERT_SQL,
         "overwrite_table": OVERWRITE_TABLE_SQL,

@@ -192,3 +192,50 @@ def test_mint_burn_daily_is_exact(spark, tmp_path):
     assert [(r.contract_address, r.mints, r.burns, r.minted, r.burned, r.net_supply_change) for r in got] == [
         (TOKEN, 2, 1, str(2 * big), "5", str(2 * big - 5))
     ]
+
+
+def _abi_string(raw: bytes, offset: int = 32) -> str:
+    pad = (32 - len(raw) % 32) % 32
+    return "0x" + f"{offset:064x}" + f"{len(raw):064x}" + (raw + b"\0" * pad).hex()
+
+
+def test_metadata_replies_match_reference_sql(spark, tmp_path):
+    """Made-up call replies covering retries, reverts and odd encodings, judged by Spark and SQL."""
+    from ledgerloom.plans import calls as call_plans
+    from ledgerloom.plans.reference_sql import CONTRACT_METADATA_CALLS_SQL
+    from tests.rows import duckdb_rows, rows_match, spark_rows
+
+    at = dt.datetime(2025, 9, 15, 2, 0)
+    name, symbol, decimals, supply = "0x06fdde03", "0x95d89b41", "0x313ce567", "0x18160ddd"
+    a, b, c, d = ("0x" + ch * 40 for ch in "abcd")
+    rows = [
+        (a, name, 1, at, _abi_string(b"  Spaced Token "), None),
+        (a, symbol, 1, at, "0x" + b"SPC".hex().ljust(64, "0"), None),           # one word, zero padded
+        (a, decimals, 1, at, "0x" + f"{18:064x}", None),
+        (a, supply, 1, at, "0x" + "f" * 64, None),                             # 2^256 - 1
+        (b.upper().replace("0X", "0x"), name, 1, at, _abi_string(b"Old"), None),
+        (b, name, 2, at, _abi_string("Nouveau é".encode()), None),         # higher attempt wins
+        (b, symbol, 3, at, None, "execution reverted"),                         # failed retry is ignored
+        (b, symbol, 1, at, _abi_string(b"NEW"), None),
+        (b, decimals, 1, at, "0x" + "0" * 64, None),
+        (c, name, 1, at, _abi_string(b"\xff\xfe"), None),                       # not UTF-8
+        (c, symbol, 1, at, _abi_string(b"X", offset=4096), None),               # offset out of bounds
+        (c, decimals, 1, at, None, "execution reverted"),
+        (d, supply, 1, at, "0x" + "0" * 64, None),
+        (d, supply, 1, at + dt.timedelta(seconds=5), "0x" + f"{7:064x}", None),  # latest reply wins
+    ]
+    spark.createDataFrame(
+        [(addr, data, 30_000_000, attempt, t, result, error) for addr, data, attempt, t, result, error in rows],
+        "contract_address string, call_data string, block_number bigint, attempt int, replied_at timestamp, "
+        "result string, error string").write.parquet(str(tmp_path / "call_replies.parquet"))
+
+    folder = str(tmp_path)
+    columns, expected = duckdb_rows(folder, CONTRACT_METADATA_CALLS_SQL)
+    got = call_plans.contract_metadata_calls(spark, folder)
+    assert rows_match(spark_rows(got, columns), expected) is None
+    by = {r.contract_address: r for r in got.collect()}
+    assert (by[a].name, by[a].symbol, by[a].decimals) == ("  Spaced Token ", "SPC", "18")
+    assert by[a].total_supply == str(2**256 - 1)
+    assert (by[b].name, by[b].symbol, by[b].decimals, by[b].total_supply) == ("Nouveau é", "NEW", "0", None)
+    assert (by[c].name, by[c].symbol, by[c].decimals) == (None, None, None)
+    assert by[d].total_supply == "7"
