@@ -856,6 +856,25 @@ UNION ALL
 SELECT contract_address, name, symbol, decimals FROM others""")
 
 
+LOG_TABLE_READ_BACK_SQL = "SELECT * FROM chain_logs"
+
+APPEND_PARTITIONED_SQL = "SELECT block_date, block_number, block_time, number_tx, number_logs FROM chain_blocks"
+
+STREAM_HOURLY_ROLLUP_SQL = """
+WITH b AS (
+    SELECT block_number, any_value(block_time) AS block_time, any_value(number_tx) AS number_tx,
+           any_value(number_logs) AS number_logs
+    FROM chain_blocks WHERE block_time IS NOT NULL GROUP BY block_number
+), span AS (
+    SELECT min(block_time) AS lo, max(block_time) AS hi FROM chain_blocks
+), hours AS (
+    SELECT to_timestamp(floor(epoch(block_time) / 3600) * 3600) AS hour, count(*) AS blocks,
+           sum(number_tx) AS transactions, sum(number_logs) AS logs
+    FROM b GROUP BY 1
+)
+SELECT hour, blocks, transactions::BIGINT AS transactions, logs::BIGINT AS logs
+FROM hours, span WHERE span.lo < hour AND span.hi >= hour + INTERVAL 1 HOUR"""
+
 TABLE_COPY_SQL = "SELECT * FROM chain_txs"
 
 TABLE_INSERT_SQL = """
@@ -999,6 +1018,11 @@ def reference_sql() -> dict[str, str]:
         "contract_metadata_calls": CONTRACT_METADATA_CALLS_SQL,
         "token_registry_build": TOKEN_REGISTRY_BUILD_SQL,
         "token_registry_refresh": TOKEN_REGISTRY_REFRESH_SQL,
+        "clustered_write": LOG_TABLE_READ_BACK_SQL,
+        "compact_table": LOG_TABLE_READ_BACK_SQL,
+        "append_partitioned": APPEND_PARTITIONED_SQL,
+        "stream_extract_blocks": EXTRACT_BLOCKS_SQL,
+        "stream_hourly_rollup": STREAM_HOURLY_ROLLUP_SQL,
         "table_copy": TABLE_COPY_SQL,
         "table_insert": TABLE_INSERT_SQL,
         "overwrite_table": OVERWRITE_TABLE_SQL,
