@@ -875,6 +875,30 @@ WITH b AS (
 SELECT hour, blocks, transactions::BIGINT AS transactions, logs::BIGINT AS logs
 FROM hours, span WHERE span.lo < hour AND span.hi >= hour + INTERVAL 1 HOUR"""
 
+# Declared spans from the commit log: ``o`` of the blocks table, ``a`` the intersection
+# of the two payload tables' spans.
+LOAD_SPANS_CTE = """spans AS (
+    SELECT table_name, min(from_block) AS lo, max(to_block) AS hi FROM load_commits GROUP BY table_name
+), g AS (
+    SELECT (SELECT lo FROM spans WHERE table_name = 'chain_blocks') AS o_lo,
+           (SELECT hi FROM spans WHERE table_name = 'chain_blocks') AS o_hi,
+           greatest((SELECT lo FROM spans WHERE table_name = 'block_payloads'),
+                    (SELECT lo FROM spans WHERE table_name = 'receipt_payloads')) AS a_lo,
+           least((SELECT hi FROM spans WHERE table_name = 'block_payloads'),
+                 (SELECT hi FROM spans WHERE table_name = 'receipt_payloads')) AS a_hi
+)"""
+
+
+def extracted_blocks_in(lo: str, hi: str, when: str = "TRUE") -> str:
+    """Extracted blocks with ``lo <= block_number <= hi``, none unless ``when`` holds
+    (all three are expressions over the spans ``g``)."""
+    return f"""WITH {LOAD_SPANS_CTE}
+SELECT e.* FROM ({EXTRACT_BLOCKS_SQL}) e, g
+WHERE ({when}) AND e.block_number BETWEEN {lo} AND {hi}"""
+
+
+LOAD_BACKWARD_SQL = extracted_blocks_in("greatest(g.a_hi - 599, g.a_lo)", "g.a_hi")
+
 TABLE_COPY_SQL = "SELECT * FROM chain_txs"
 
 TABLE_INSERT_SQL = """
@@ -1023,6 +1047,7 @@ def reference_sql() -> dict[str, str]:
         "append_partitioned": APPEND_PARTITIONED_SQL,
         "stream_extract_blocks": EXTRACT_BLOCKS_SQL,
         "stream_hourly_rollup": STREAM_HOURLY_ROLLUP_SQL,
+        "load_backward": LOAD_BACKWARD_SQL,
         "table_copy": TABLE_COPY_SQL,
         "table_insert": TABLE_INSERT_SQL,
         "overwrite_table": OVERWRITE_TABLE_SQL,
