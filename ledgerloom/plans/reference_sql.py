@@ -899,6 +899,33 @@ WHERE ({when}) AND e.block_number BETWEEN {lo} AND {hi}"""
 
 LOAD_BACKWARD_SQL = extracted_blocks_in("greatest(g.a_hi - 599, g.a_lo)", "g.a_hi")
 
+# The warehouse's model edges, upstream to downstream.
+LINEAGE_REPORT_SQL = """
+WITH edges(u, d) AS (VALUES
+    ('block_payloads', 'receipt_payloads'),
+    ('block_payloads', 'chain_blocks'), ('receipt_payloads', 'chain_blocks'),
+    ('block_payloads', 'chain_txs'), ('receipt_payloads', 'chain_txs'),
+    ('receipt_payloads', 'chain_logs'),
+    ('chain_logs', 'decoded_transfers'),
+    ('decoded_transfers', 'token_registry'),
+    ('chain_txs', 'token_transfers'), ('decoded_transfers', 'token_transfers'), ('token_registry', 'token_transfers')
+), names AS (
+    SELECT u AS t FROM edges UNION SELECT d FROM edges
+), stored AS (
+    SELECT DISTINCT table_name AS t FROM load_commits
+    UNION SELECT 'token_registry' WHERE EXISTS (SELECT 1 FROM token_registry)
+)
+SELECT n.t AS table_name,
+       coalesce((SELECT list_sort(list(u)) FROM edges WHERE d = n.t), []::VARCHAR[]) AS upstreams,
+       coalesce((SELECT list_sort(list(d)) FROM edges WHERE u = n.t), []::VARCHAR[]) AS downstreams,
+       NOT EXISTS (SELECT 1 FROM edges WHERE d = n.t) AS is_root,
+       NOT EXISTS (SELECT 1 FROM edges WHERE u = n.t) AS is_leaf,
+       CASE WHEN n.t IN (SELECT t FROM stored)
+                 AND n.t IN ('block_payloads', 'receipt_payloads', 'chain_blocks', 'chain_txs', 'chain_logs',
+                             'token_registry')
+            THEN 'existing' ELSE 'new' END AS status
+FROM names n"""
+
 TABLE_COPY_SQL = "SELECT * FROM chain_txs"
 
 TABLE_INSERT_SQL = """
@@ -1048,6 +1075,7 @@ def reference_sql() -> dict[str, str]:
         "stream_extract_blocks": EXTRACT_BLOCKS_SQL,
         "stream_hourly_rollup": STREAM_HOURLY_ROLLUP_SQL,
         "load_backward": LOAD_BACKWARD_SQL,
+        "lineage_report": LINEAGE_REPORT_SQL,
         "table_copy": TABLE_COPY_SQL,
         "table_insert": TABLE_INSERT_SQL,
         "overwrite_table": OVERWRITE_TABLE_SQL,
