@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -185,43 +185,40 @@ def check_row_rules(spark: SparkSession, folder: str) -> DataFrame:
     return _union([txs, logs, registry, zero])
 
 
-def _check_row(table: str, check: str, violations: Column) -> list[Column]:
-    return [
-        F.lit(table).alias("table_name"), F.lit(check).alias("check"),
-        violations.cast("long").alias("violations"), (violations == 0).alias("passed"),
-    ]
-
-
 def coverage_checks(df: DataFrame, commits: DataFrame, table: str) -> DataFrame:
-    """Range gaps, rows outside coverage, missing blocks and missing days of one table."""
-    ranges = commits.where(F.col("table_name") == table).select("from_block", "to_block")
-    from pyspark.sql import Window
+    """Range gaps, rows outside coverage, missing blocks and missing days of one table.
 
+    The table is scanned once: it is reduced to rows per ``(block_number, UTC day,
+    committed)`` (a partial aggregation about the size of the block count), and one
+    aggregate over that reduction yields the rows outside coverage, the distinct
+    committed blocks and the day span. The commit-log side supplies the range gaps and
+    the number of covered blocks.
+    """
+    ranges = commits.where(F.col("table_name") == table).select("from_block", "to_block")
     w = Window.orderBy("from_block", "to_block").rowsBetween(Window.unboundedPreceding, -1)
     gaps = ranges.withColumn("_prior", F.max("to_block").over(w)).agg(
         F.count_if(F.col("from_block") > F.col("_prior") + 1).alias("v")
-    ).select(*_check_row(table, "range_gaps", F.col("v")))
-
-    outside = cov.filter_uncommitted(df, commits, table).agg(F.count("*").alias("v")).select(
-        *_check_row(table, "rows_outside", F.col("v"))
-    )
-
-    present = cov.filter_committed(df.select("block_number"), commits, table).distinct().agg(
-        (-F.count("*")).alias("v")
+    ).select(F.lit("range_gaps").alias("check"), F.col("v").cast("long").alias("v"))
+    covered = cov.covered_block_count(commits, table).select(
+        F.lit("missing_blocks").alias("check"), F.col("blocks").cast("long").alias("v"))
+
+    keyed = df.select("block_number", utc_day("block_time").alias("_d"))
+    per_block = cov.committed_flag(keyed, commits, table).groupBy("block_number", "_d", "_in").agg(
+        F.count("*").alias("_n"))
+    stats = per_block.agg(
+        F.coalesce(F.sum(F.when(~F.col("_in"), F.col("_n"))), F.lit(0)).alias("outside"),
+        F.count_distinct(F.when(F.col("_in"), F.col("block_number"))).alias("present"),
+        F.coalesce(F.datediff(F.max("_d"), F.min("_d")) + 1 - F.count_distinct("_d"), F.lit(0)).alias("gaps"),
     )
-    covered = cov.covered_block_count(commits, table).select(F.col("blocks").alias("v"))
-    missing = covered.unionByName(present).agg(F.sum("v").alias("v")).select(
-        *_check_row(table, "missing_blocks", F.col("v"))
+    rows = stats.selectExpr(
+        "stack(3, 'rows_outside', CAST(outside AS BIGINT), 'missing_blocks', -CAST(present AS BIGINT), "
+        "'missing_days', CAST(gaps AS BIGINT)) AS (check, v)"
     )
-
-    days = df.select(utc_day("block_time").alias("d")).distinct().agg(
-        F.min("d").alias("lo"), F.max("d").alias("hi"), F.count("*").alias("n")
+    totals = _union([gaps, covered, rows]).groupBy("check").agg(F.sum("v").alias("v"))
+    return totals.select(
+        F.lit(table).alias("table_name"), "check", F.col("v").cast("long").alias("violations"),
+        (F.col("v") == 0).alias("passed"),
     )
-    missing_days = days.select(*_check_row(
-        table, "missing_days",
-        F.coalesce(F.datediff("hi", "lo") + 1 - F.col("n"), F.lit(0)),
-    ))
-    return _union([gaps, outside, missing, missing_days])
 
 
 def check_coverage(spark: SparkSession, folder: str) -> DataFrame:
