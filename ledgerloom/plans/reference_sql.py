@@ -926,6 +926,44 @@ SELECT n.t AS table_name,
             THEN 'existing' ELSE 'new' END AS status
 FROM names n"""
 
+# Declared columns of the chain tables, in order, with DuckDB's names for their types
+# (Parquet UTC timestamps read as TIMESTAMP WITH TIME ZONE).
+_TS, _D0 = "TIMESTAMP WITH TIME ZONE", "DECIMAL(38,0)"
+DECLARED_COLUMNS = {
+    "block_payloads": [("block_date", "DATE"), ("block_number", "BIGINT"), ("block_time", _TS),
+                       ("updated_time", _TS), ("transactions", "VARCHAR"), ("number_tx", "INTEGER")],
+    "receipt_payloads": [("block_date", "DATE"), ("block_number", "BIGINT"), ("block_time", _TS),
+                         ("updated_time", _TS), ("block_receipt", "VARCHAR"), ("number_tx", "INTEGER"),
+                         ("number_logs", "INTEGER")],
+    "chain_blocks": [("block_date", "DATE"), ("block_number", "BIGINT"), ("block_time", _TS),
+                     ("number_tx", "INTEGER"), ("number_logs", "INTEGER")],
+    "chain_txs": [("block_date", "DATE"), ("block_number", "BIGINT"), ("block_time", _TS), ("hash", "VARCHAR"),
+                  ("updated_time", _TS), ("access_list", "VARCHAR"), ("block_hash", "VARCHAR"),
+                  ("method_id", "VARCHAR"), ("data", "VARCHAR"), ("from", "VARCHAR"), ("gas_limit", _D0),
+                  ("gas_price", _D0), ("gas_used", _D0), ("index", _D0), ("max_fee_per_gas", _D0),
+                  ("max_priority_fee_per_gas", _D0), ("nonce", _D0), ("priority_fee_per_gas", _D0),
+                  ("success", "BOOLEAN"), ("to", "VARCHAR"), ("type", "VARCHAR"), ("value", "DECIMAL(38,18)")],
+    "chain_logs": [("block_date", "DATE"), ("block_time", _TS), ("block_number", "BIGINT"), ("updated_time", _TS),
+                   ("block_hash", "VARCHAR"), ("contract_address", "VARCHAR"), ("topic1", "VARCHAR"),
+                   ("topic2", "VARCHAR"), ("topic3", "VARCHAR"), ("topic4", "VARCHAR"), ("data", "VARCHAR"),
+                   ("tx_hash", "VARCHAR"), ("index", "INTEGER"), ("tx_index", "INTEGER")],
+}
+
+
+def _structure(table: str) -> str:
+    declared = ", ".join(f"('{c}', '{k}')" for c, k in DECLARED_COLUMNS[table])
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count,
+       coalesce((SELECT list_sort(list(d.c)) FROM (VALUES {declared}) d(c, k)
+                 WHERE d.c NOT IN (SELECT column_name FROM information_schema.columns
+                                   WHERE table_name = '{table}')), []::VARCHAR[]) AS missing_columns,
+       coalesce((SELECT list_sort(list(d.c)) FROM (VALUES {declared}) d(c, k)
+                 JOIN information_schema.columns i ON i.table_name = '{table}' AND i.column_name = d.c
+                 WHERE i.data_type <> d.k), []::VARCHAR[]) AS wrong_types"""
+
+
+CHECK_STRUCTURE_SQL = ("SELECT *, row_count > 0 AND len(missing_columns) = 0 AND len(wrong_types) = 0 AS passed FROM (\n"
+                       + "\nUNION ALL\n".join(_structure(t) for t in DECLARED_COLUMNS) + "\n) s")
+
 TABLE_COPY_SQL = "SELECT * FROM chain_txs"
 
 TABLE_INSERT_SQL = """
@@ -1076,6 +1114,7 @@ def reference_sql() -> dict[str, str]:
         "stream_hourly_rollup": STREAM_HOURLY_ROLLUP_SQL,
         "load_backward": LOAD_BACKWARD_SQL,
         "lineage_report": LINEAGE_REPORT_SQL,
+        "check_structure": CHECK_STRUCTURE_SQL,
         "table_copy": TABLE_COPY_SQL,
         "table_insert": TABLE_INSERT_SQL,
         "overwrite_table": OVERWRITE_TABLE_SQL,

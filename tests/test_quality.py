@@ -198,3 +198,24 @@ def test_payload_checks_match_reference_sql_on_planted_payloads(spark, tmp_path)
     checks = {r.check: r.violations for r in quality.check_payload(spark, folder).collect()}
     assert checks == {"blocks_invalid_json": 3, "block_missing_keys": 1, "tx_missing_keys": 2,
                       "block_count_mismatch": 1, "receipts_invalid_json": 2, "receipt_missing_keys": 1}
+
+
+def test_structure_check_matches_reference_sql_on_altered_table(spark, sf0001, tmp_path):
+    from ledgerloom.plans.reference_sql import CHECK_STRUCTURE_SQL
+    from tests.rows import duckdb_rows, rows_match, spark_rows
+
+    for p in Path(sf0001).glob("*.parquet"):
+        copy = shutil.copytree if p.is_dir() else shutil.copy
+        copy(p, tmp_path / p.name)
+    blocks = spark.read.parquet(f"{sf0001}/chain_blocks.parquet")
+    altered = blocks.withColumn("block_number", F.col("block_number").cast("int")).drop("number_logs").withColumn(
+        "extra", F.lit(1))
+    target = tmp_path / "chain_blocks.parquet"
+    (shutil.rmtree if target.is_dir() else Path.unlink)(target)
+    altered.write.parquet(str(target))
+
+    columns, expected = duckdb_rows(str(tmp_path), CHECK_STRUCTURE_SQL)
+    got = quality.check_structure(spark, str(tmp_path))
+    assert rows_match(spark_rows(got, columns), expected) is None
+    row = got.where(F.col("table_name") == "chain_blocks").first()
+    assert (row.missing_columns, row.wrong_types, row.passed) == (["number_logs"], ["block_number"], False)
