@@ -91,10 +91,7 @@ REGISTRY_CTE = """registry AS (
                                ORDER BY (name IS NULL), updated_time DESC) = 1
 )"""
 
-TOKEN_TRANSFER_CTES = f"""{TRANSFER_CTES},
-{COMMITTED_TXS_CTE},
-{REGISTRY_CTE},
-token_transfers AS (
+TOKEN_TRANSFERS_CTE = """token_transfers AS (
     SELECT t.block_date, t.block_number, t.block_time, t.contract_address, r.symbol, r.decimals,
            t.tx_hash, t.evt_index, t."from", t."to",
            CAST(t.value AS DOUBLE) * pow(10.0, -r.decimals) AS value,
@@ -105,6 +102,11 @@ token_transfers AS (
     LEFT JOIN registry r ON r.contract_address = t.contract_address
 )"""
 
+TOKEN_TRANSFER_CTES = f"""{TRANSFER_CTES},
+{COMMITTED_TXS_CTE},
+{REGISTRY_CTE},
+{TOKEN_TRANSFERS_CTE}"""
+
 UNIQUE_TXS_CTE = """unique_txs AS (
     SELECT * FROM chain_txs
     QUALIFY row_number() OVER (PARTITION BY hash ORDER BY updated_time DESC) = 1
@@ -832,9 +834,10 @@ SELECT t.contract_address, m.name, m.symbol, try_cast(m.decimals AS INTEGER) AS
 FROM (SELECT DISTINCT contract_address FROM transfers) t
 LEFT JOIN contract_metadata m USING (contract_address)""")
 
-TOKEN_REGISTRY_REFRESH_SQL = _with(f"""{TRANSFER_CTES},
-{METADATA_CTES},
-stored AS (
+# The registry after a refresh: known contracts (a stored row with a name) keep that
+# row, contracts of ``transfers`` that are not known get fresh metadata, other stored
+# contracts keep their latest row.
+REFRESHED_REGISTRY_CTE = """stored AS (
     SELECT lower(contract_address) AS contract_address, updated_time, name, symbol, decimals FROM token_registry
 ), known AS (
     SELECT * FROM stored WHERE name IS NOT NULL
@@ -847,13 +850,17 @@ stored AS (
     WHERE contract_address NOT IN (SELECT contract_address FROM known)
       AND contract_address NOT IN (SELECT contract_address FROM called)
     QUALIFY row_number() OVER (PARTITION BY contract_address ORDER BY updated_time DESC) = 1
-)""", """
-SELECT contract_address, name, symbol, decimals FROM known
-UNION ALL
-SELECT c.contract_address, m.name, m.symbol, try_cast(m.decimals AS INTEGER)
-FROM called c LEFT JOIN contract_metadata m USING (contract_address)
-UNION ALL
-SELECT contract_address, name, symbol, decimals FROM others""")
+), registry AS (
+    SELECT contract_address, name, symbol, decimals FROM known
+    UNION ALL
+    SELECT c.contract_address, m.name, m.symbol, try_cast(m.decimals AS INTEGER)
+    FROM called c LEFT JOIN contract_metadata m USING (contract_address)
+    UNION ALL
+    SELECT contract_address, name, symbol, decimals FROM others
+)"""
+
+TOKEN_REGISTRY_REFRESH_SQL = _with(f"{TRANSFER_CTES},\n{METADATA_CTES},\n{REFRESHED_REGISTRY_CTE}", """
+SELECT contract_address, name, symbol, decimals FROM registry""")
 
 
 LOG_TABLE_READ_BACK_SQL = "SELECT * FROM chain_logs"
