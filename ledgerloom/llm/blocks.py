@@ -85,6 +85,13 @@ def pack(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) ->
     return docs.mapInArrow(run, "block long, rows binary").repartition("block")
 
 
+def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The rows of a partition in tables of at most ``limit`` bytes of text."""
+    for batch in batches:
+        for i, j in slices(text_bytes(batch[text])[1], limit):
+            yield pa.Table.from_batches([batch.slice(i, j - i)])
+
+
 def unpack(rows: pa.Scalar) -> pa.Table:
     """The documents of one block."""
     return pa.ipc.open_stream(rows.as_buffer()).read_all().combine_chunks()

@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, ngram_lm, substring_dedup
+from ledgerloom.llm import (
+    byte_bpe,
+    decontaminate,
+    language_id,
+    line_rules,
+    near_dedup,
+    ngram_lm,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
+
+SHARDS = 8
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -21,6 +33,52 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity, grade and verdict for each document, learned from the labels."""
+    docs = _documents(spark, folder)
+    model = toxicity.learn_severity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.score_severity(docs, model).select("doc_id", "severity", "grade", "toxic")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, from profiles of four fifths of them."""
+    docs = _documents(spark, folder, "doc_id", "text", "lang").withColumn("held_out", _fold(5) == 0)
+    profiles = language_id.learn_profiles(docs.where("not held_out"))
+    return language_id.identify_languages(docs.drop("lang"), profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard and a gapless slot for each document, with shard sizes at most one row apart."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.assign_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text facts and a verdict for each document, after its lines are cleaned."""
+    return line_rules.clean_lines(_documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in each document."""
+    marked = decontaminate.mark_passages(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-equal documents that each document belongs to."""
+    return near_dedup.near_duplicates(_documents(spark, folder))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document under 13-word windows that an earlier document holds, cut out."""
     cleaned = substring_dedup.remove_repeats(_documents(spark, folder))

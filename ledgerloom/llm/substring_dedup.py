@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerloom.llm import blocks
-from ledgerloom.llm.textarrays import covered, distinct, find_words, kept_text, string_array, windows
+from ledgerloom.llm.textarrays import covered, distinct, find_words, intervals, kept_text, string_array, windows
 
 WINDOW = 13
 NO_ID = np.iinfo(np.int64).max
@@ -57,21 +57,6 @@ def _bits(answer: bytes) -> np.ndarray:
     return flags[: len(flags) - answer[-1]]
 
 
-def _intervals(removed: np.ndarray, first: np.ndarray) -> pa.Array:
-    """Maximal runs of removed words of each text, as word positions from its start."""
-    before = np.concatenate([[False], removed[:-1]])
-    after = np.concatenate([removed[1:], [False]])
-    heads, tails = first[:-1], first[1:] - 1
-    full = first[1:] > first[:-1]
-    before[heads[full]] = False
-    after[tails[full]] = False
-    starts, ends = np.flatnonzero(removed & ~before), np.flatnonzero(removed & ~after) + 1
-    lists = np.searchsorted(starts, first)
-    base = np.repeat(first[:-1], np.diff(lists))
-    pairs = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(ends - base)], ["start", "end"])
-    return pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pairs)
-
-
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
     """Documents without the passages that documents of smaller id hold.
 
@@ -105,7 +90,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return blocks.with_arrays(
             table, schema, **{text_column: string_array(*kept_text(own.words, ~removed))},
             n_words=pa.array(np.diff(first), pa.int64()), n_removed=pa.array(np.diff(sums[first]), pa.int64()),
-            removed=_intervals(removed, first),
+            removed=intervals(removed, first),
         )
 
     packed = blocks.pack(docs, text_column)

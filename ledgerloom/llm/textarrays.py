@@ -188,6 +188,21 @@ def covered(at: np.ndarray, widths: np.ndarray | int, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
+def intervals(chosen: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Maximal runs of chosen words of each text, as word positions from its start."""
+    before = np.concatenate([[False], chosen[:-1]])
+    after = np.concatenate([chosen[1:], [False]])
+    heads, tails = first[:-1], first[1:] - 1
+    full = first[1:] > first[:-1]
+    before[heads[full]] = False
+    after[tails[full]] = False
+    starts, ends = np.flatnonzero(chosen & ~before), np.flatnonzero(chosen & ~after) + 1
+    lists = np.searchsorted(starts, first)
+    base = np.repeat(first[:-1], np.diff(lists))
+    pairs = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(ends - base)], ["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pairs)
+
+
 def kept_text(words: Words, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of each text's kept words, joined by one space."""
     data = words.data.copy()
