@@ -13,6 +13,7 @@ from ledgerloom.llm import (
     byte_bpe,
     decontaminate,
     language_id,
+    licenses,
     line_rules,
     near_dedup,
     ngram_lm,
@@ -74,6 +75,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence family of each document, by its notices."""
+    docs = _documents(spark, folder)
+    return licenses.find_licenses(docs, licenses.learn_notices(docs))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-equal documents that each document belongs to."""
     return near_dedup.near_duplicates(_documents(spark, folder))
