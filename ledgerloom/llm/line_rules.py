@@ -47,6 +47,16 @@ def repeated_words(words: Column) -> Column:
     )[0]
 
 
+def _evaluated(df: DataFrame, kept: list[str], columns: dict[str, Column]) -> DataFrame:
+    """The kept columns and new ones that are computed once for each row.
+
+    A later filter on a plain column would be moved below it, and its expression would be
+    computed again wherever it is used, within lambdas even for every word. Generated rows
+    stop that.
+    """
+    return df.select(*kept, F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads as running text. Blank lines pass.
 
@@ -78,18 +88,19 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     else depends on other rows, so repeated rows get equal results.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    parts = docs.select(
-        F.struct("*").alias("row"), text.alias("text"), _words(text).alias("words"), F.split(text, "\n").alias("lines"),
-    ).withColumn("clean", F.array_join(F.filter("lines", line_passes), "\n"))
+    parts = _evaluated(docs.select(F.struct("*").alias("row"), text.alias("text")), ["row", "text"], {
+        "words": _words(F.col("text")), "lines": F.split("text", "\n"),
+        "clean": F.array_join(F.filter(F.split("text", "\n"), line_passes), "\n"),
+    })
     words, length = F.col("words"), F.length("text")
     worded = F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    facts = parts.select(
-        "row", "clean", F.size(words).cast("long").alias("n"),
-        F.length(F.array_join(words, "")).cast("long").alias("chars"), _symbols(F.col("text")).cast("long").alias("symbols"),
-        (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("copies"),
-        repeated_words(words).cast("long").alias("repeated"),
-        F.when(length > 0, 1 - F.length("clean") / length).otherwise(0.0).alias("lost"),
-    )
+    facts = _evaluated(parts, ["row", "clean"], {
+        "n": F.size(words).cast("long"), "chars": F.length(F.array_join(words, "")).cast("long"),
+        "symbols": _symbols(F.col("text")).cast("long"),
+        "copies": (F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
+        "repeated": repeated_words(words).cast("long"),
+        "lost": F.when(length > 0, 1 - F.length("clean") / length).otherwise(0.0),
+    })
     failed = (F.col("n") < MIN_WORDS) | (F.col("repeated") > MAX_REPEATED * F.col("n"))
     added = {
         "n_words": F.col("n"), "word_chars": F.col("chars"), "n_symbols": F.col("symbols"), "n_dup_lines": F.col("copies"),
