@@ -28,7 +28,7 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.llm.textarrays import slices, text_bytes
 
-BLOCK_BYTES = 16 << 20  # text of a block
+BLOCK_BYTES = 8 << 20  # text of a block
 
 
 def squeeze(*arrays: np.ndarray) -> bytes:

@@ -27,6 +27,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # How texts are split before merging; white space is that of Unicode.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_STEP = 1 << 18
+
 
 @functools.lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -121,9 +123,12 @@ def encode(docs: DataFrame, ranks_path: str | None = None, text_column: str = "t
         own = _PreTokens(table[text_column])
         ids, sizes = (np.concatenate(x) for x in zip(*map(blocks.expand, answers), strict=True))
         starts = np.cumsum(sizes, dtype=np.int64) - sizes
-        lengths = sizes[own.index]
-        flat = ids[_gather(starts[own.index], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(own.counts)])]
+        ends = np.concatenate([[0], np.cumsum(sizes[own.index], dtype=np.int64)])
+        flat = np.empty(ends[-1], dtype=np.int32)
+        for i in range(0, len(own.index), _STEP):  # a part at a time, as positions take more room than ids
+            part = own.index[i : i + _STEP]
+            flat[ends[i] : ends[i + len(part)]] = ids[_gather(starts[part], sizes[part])]
+        ends = ends[np.concatenate([[0], np.cumsum(own.counts)])]
         return blocks.with_arrays(
             table, schema, tokens=pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())),
             n_tokens=pa.array(np.diff(ends), pa.int64()),
