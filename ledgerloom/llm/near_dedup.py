@@ -134,6 +134,15 @@ class _Folder:
         df.write.parquet(path := f"{self.path}/{self.n}")
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep_only(self, df: DataFrame) -> DataFrame:
+        """The last table of the run; those before it, all made by ``keep``, are removed."""
+        made, last = self.n, self.keep(df)
+        jvm = self.spark.sparkContext._jvm
+        for k in range(1, made + 1):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{k}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return last
+
 
 def _components(links: DataFrame, folder: _Folder) -> DataFrame:
     """For every linked id, the smallest id that links lead to.
@@ -204,7 +213,7 @@ def near_duplicates(
             break
         classes = _components(links, folder)
     classes = node_of.select("id", "node").join(classes.toDF("node", "class"), "node", "left") if classes is not None else node_of.withColumn("class", F.col("node"))
-    known = classes.select("id", F.coalesce("class", "node").alias("class")).distinct()
+    known = folder.keep_only(classes.select("id", F.coalesce("class", "node").alias("class")).distinct())
     ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()
     return ids.join(known, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("class", "id").alias("class_id")
