@@ -199,9 +199,11 @@ def abi_dynamic_bytes(data_hex: Column, offset_word: Column) -> Column:
     offset. NULL when the offset or the length runs past the end of the data.
     """
     size = F.length(data_hex) / 2
-    offset = small_word_value(offset_word)
+    # anything may stand in the data: an offset or length beyond its end is cut to the end,
+    # where no word follows, before it is used as a position
+    offset = F.least(small_word_value(offset_word), F.length(data_hex).cast("long"))
     length_word = F.substr(data_hex, offset * 2 + 1, F.lit(WORD_HEX))
-    length = small_word_value(length_word)
+    length = F.least(small_word_value(length_word), F.length(data_hex).cast("long"))
     fits = offset.isNotNull() & length.isNotNull() & ((offset + 32 + length) <= size)
     return F.when(fits, F.substr(data_hex, offset * 2 + WORD_HEX + 1, length * 2))
 

@@ -42,14 +42,6 @@ def lower_hex(c: Column | str) -> Column:
     return F.lower(F.col(c) if isinstance(c, str) else c)
 
 
-# Largest dimension (in rows) that is broadcast without a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    The count is one small job over a dimension table; beyond the bound the join is
-    left to the planner (sort-merge with skew handling).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def trimmed(c: Column | str) -> Column:
+    """Text without white space (of any kind) around it."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")

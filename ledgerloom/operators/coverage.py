@@ -12,11 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.common import broadcast_if_small
-
-# Above this many disjoint committed ranges the filter becomes a bucketed join
-# instead of literal range predicates pushed into the Parquet scan.
-MAX_LITERAL_RANGES = 256
+# Committed ranges are met by an equi-join on stretches of so many blocks.
 RANGE_BUCKET_BLOCKS = 100_000
 
 
@@ -36,20 +32,12 @@ def merged_ranges(commits: DataFrame, table: str) -> DataFrame:
 def committed_flag(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:
     """``df`` with a boolean ``_in``: whether the row's block lies in a committed range.
 
-    With few ranges (the normal case: coverage is one contiguous interval) the ranges
-    become literal predicates, which also reach the Parquet scan when used as a filter.
-    Otherwise each range is cut into fixed block buckets and met with a left join on the
-    bucket id plus the range condition, an equi-join that never degenerates into a
-    nested loop. Merged ranges are disjoint, so a row matches at most one range and no
-    row is repeated. A NULL block is never inside.
+    Each range is cut into fixed block buckets and met with a left join on the bucket id
+    plus the range condition, an equi-join that never degenerates into a nested loop.
+    Merged ranges are disjoint, so a row matches at most one range and no row is
+    repeated. A NULL block is never inside.
     """
     ranges = merged_ranges(commits, table)
-    small = ranges.limit(MAX_LITERAL_RANGES + 1).collect()
-    if len(small) <= MAX_LITERAL_RANGES:
-        cond = F.lit(False)
-        for r in small:
-            cond = cond | F.col(column).between(r["from_block"], r["to_block"])
-        return df.withColumn("_in", F.coalesce(cond, F.lit(False)))
     buckets = ranges.select(
         F.explode(
             F.sequence(
@@ -61,17 +49,21 @@ def committed_flag(df: DataFrame, commits: DataFrame, table: str, column: str =
         F.col("to_block").alias("_hi"),
     )
     keyed = df.withColumn("_bucket", F.floor(F.col(column) / RANGE_BUCKET_BLOCKS).cast("long"))
-    side = broadcast_if_small(buckets)
     joined = keyed.join(
-        side,
-        (keyed["_bucket"] == side["_rb"]) & keyed[column].between(side["_lo"], side["_hi"]),
+        buckets,
+        (keyed["_bucket"] == buckets["_rb"]) & keyed[column].between(buckets["_lo"], buckets["_hi"]),
         "left",
     )
     return joined.withColumn("_in", F.col("_lo").isNotNull()).drop("_bucket", "_rb", "_lo", "_hi")
 
 
 def filter_committed(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:
-    """Rows of ``df`` whose block lies in a committed range of ``table``."""
+    """Rows of ``df`` whose block lies in a committed range of ``table``.
+
+    The lowest and highest committed block are literals, so they reach the Parquet scan.
+    """
+    ends = commits.where(F.col("table_name") == table).agg(F.min("from_block"), F.max("to_block")).first()
+    df = df.where(F.col(column).between(F.lit(ends[0]), F.lit(ends[1])))
     return committed_flag(df, commits, table, column).where(F.col("_in")).drop("_in")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import bigsum
-from ledgerloom.operators.common import broadcast_if_small, latest_per_key
+from ledgerloom.operators.common import latest_per_key
 from ledgerloom.operators.coverage import filter_committed
 
 TOKEN_TRANSFER_COLUMNS = [
@@ -65,10 +65,8 @@ def token_transfers(
     Both event and transaction sides arrive hash-partitioned by transaction hash from
     their latest-version windows, so their join needs no further shuffle. Events without
     their transaction are dropped (inner join on block and hash); unknown tokens keep
-    NULL metadata (left join). The registry holds one row per contract; it is broadcast
-    when a count proves it under the row bound, so transfers are not shuffled again by
-    contract and a hot contract never lands in one task. Beyond the bound the join is a
-    sort-merge join with adaptive skew splitting of hot contracts.
+    NULL metadata (left join). Spark broadcasts the registry where its measured bytes allow
+    it; otherwise adaptive execution splits the partitions of hot contracts.
     """
     tx = transactions.select(
         F.col("block_number").alias("_tx_block"),
@@ -77,9 +75,7 @@ def token_transfers(
         F.col("to").alias("tx_to"),
         F.col("method_id").alias("tx_method_id"),
     )
-    tk = broadcast_if_small(registry.select(
-        F.col("contract_address").alias("_tk_contract"), "symbol", "decimals"
-    ))
+    tk = registry.select(F.col("contract_address").alias("_tk_contract"), "symbol", "decimals")
     joined = transfers.join(
         tx,
         (transfers["block_number"] == tx["_tx_block"]) & (transfers["tx_hash"] == tx["_tx_hash"]),

@@ -64,10 +64,8 @@ def daily_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_blocks_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct blocks and distinct logs on each UTC day with a log."""
     logs = ChainTables(spark, folder).chain_logs
-    per_log = logs.select(utc_day("block_time").alias("day"), "block_number", "tx_hash", "index").distinct()
-    per_block = per_log.groupBy("day", "block_number").agg(F.count("*").alias("_logs"))
-    return per_block.groupBy("day").agg(
-        F.count("*").alias("blocks"), F.sum("_logs").cast("long").alias("logs")
+    return logs.groupBy(utc_day("block_time").alias("day")).agg(
+        F.count_distinct("block_number").alias("blocks"), F.count_distinct("tx_hash", "index").alias("logs")
     )
 
 

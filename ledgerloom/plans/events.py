@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import decode as dec
-from ledgerloom.operators.common import broadcast_if_small, latest_per_key
+from ledgerloom.operators.common import latest_per_key, trimmed
 from ledgerloom.sources.tables import ChainTables
 
 
@@ -76,21 +76,19 @@ def union_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
 def clean_labels(labels: DataFrame) -> DataFrame:
     """Uploaded wallet labels with trimmed lower-case addresses and a ticker."""
     return labels.where(F.col("etf_ticker").isNotNull()).withColumn(
-        "address", F.lower(F.trim(F.col("address")))
+        "address", F.lower(trimmed("address"))
     )
 
 
 def decode_transfers_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded transfers with the label ticker of sender and recipient.
 
-    The label upload is a small file; its per-address ticker table (smallest ticker per
-    address) is broadcast into both left joins once a count proves it small, so no
-    transfer is shuffled.
+    The smallest ticker of each address is joined to both sides. Spark broadcasts the
+    labels where their measured size allows it, so no transfer is shuffled then.
     """
     t = ChainTables(spark, folder)
     transfers = decode_erc20_transfers(spark, folder)
     tickers = clean_labels(t.address_labels).groupBy("address").agg(F.min("etf_ticker").alias("ticker"))
-    tickers = broadcast_if_small(tickers)
     frm = tickers.select(F.col("address").alias("_fa"), F.col("ticker").alias("from_ticker"))
     to = tickers.select(F.col("address").alias("_ta"), F.col("ticker").alias("to_ticker"))
     out = transfers.join(frm, transfers["from"] == frm["_fa"], "left").join(

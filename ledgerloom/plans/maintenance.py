@@ -65,20 +65,24 @@ def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
 def compact(wh: Warehouse, table: str, max_files: int, target_rows_per_file: int = 1_000_000) -> bool:
     """Rewrite ``table`` into fewer files when it has more than ``max_files``.
 
-    Rows are range-partitioned on ``block_date, block_number`` into at most
-    ``max_files`` minus the number of dates tasks, so each task writes contiguous
-    ranges; rows are unchanged. Returns whether a rewrite happened.
+    Each date gets its equal share of the files, one at least, and each file one stretch
+    of blocks, so the work is spread over as many tasks as there are files; rows are
+    unchanged. Returns whether a rewrite happened.
     """
     if wh.file_count(table) <= max_files:
         return False
     df = wh.read(table)
     parts = wh.partition_columns(table)
-    stats = df.agg(F.count("*").alias("n"), *(F.count_distinct(c).alias(c) for c in parts)).first()
-    dates = max((stats[c] for c in parts), default=1)
-    by_size = max(1, math.ceil(stats["n"] / target_rows_per_file))
-    tasks = max(1, min(by_size, max_files - dates))
-    order = [*parts, "block_number"] if "block_number" in df.columns else parts
-    wh.overwrite_partitions(table, df.repartitionByRange(tasks, *order) if order else df.repartition(tasks))
+    by_block = "block_number" in df.columns
+    low, high = (F.min("block_number"), F.max("block_number")) if by_block else (F.lit(0), F.lit(0))
+    stats = df.agg(F.count("*").alias("n"), low.alias("low"), high.alias("high")).first()
+    dates = max(1, df.select(*parts).distinct().count()) if parts else 1
+    share = max(1, min(math.ceil(stats["n"] / target_rows_per_file / dates), max_files // dates))
+    width = max(1, math.ceil(((stats["high"] or 0) - (stats["low"] or 0) + 1) / (dates * share)))
+    stretch = F.floor(F.col("block_number") / width) % share if by_block else F.lit(0)
+    order = [*parts, "block_number"] if by_block else parts
+    dealt = df.repartition(dates * share, *parts, stretch)
+    wh.overwrite_partitions(table, dealt.sortWithinPartitions(*order) if order else dealt)
     return True
 
 
@@ -145,11 +149,9 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         f"stack({len(df.columns)}, {stack}) as (column_name, data_type, null_count)",
     )
     # Distinct counts: one narrow projection per column, unioned, then one grouping.
-    # Values longer than a hash are keyed by their SHA-256 and length, so raw payload
-    # text never crosses the shuffle; distinct values stay distinct keys.
+    # Values are keyed by their SHA-256, so raw payload text never crosses the shuffle.
     def key(c: str) -> Column:
-        v = F.col(c).cast("string")
-        return F.when(F.length(v) > 72, F.concat(F.lit("#"), F.sha2(v, 256), F.length(v).cast("string"))).otherwise(v)
+        return F.unhex(F.sha2(F.col(c).cast("string"), 256))
 
     tagged = reduce(
         lambda a, b: a.unionByName(b),

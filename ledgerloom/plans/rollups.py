@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.timebuckets import GRAIN_SECONDS, utc_bucket, utc_day
 from ledgerloom.operators import coverage as cov
 from ledgerloom.operators import tokens as tok
-from ledgerloom.operators.common import broadcast_if_small, latest_per_key
+from ledgerloom.operators.common import trimmed
 from ledgerloom.plans.events import clean_labels, decode_erc20_transfers
 from ledgerloom.plans.tokens import token_transfers
 from ledgerloom.sources.tables import ChainTables
@@ -148,9 +148,9 @@ def label_dimension(labels: DataFrame) -> DataFrame:
     and the smallest issuer kept.
     """
     cleaned = labels.select(
-        F.trim("issuer").alias("issuer"),
-        F.lower(F.trim("address")).alias("address"),
-        F.trim("etf_ticker").alias("etf_ticker"),
+        trimmed("issuer").alias("issuer"),
+        F.lower(trimmed("address")).alias("address"),
+        trimmed("etf_ticker").alias("etf_ticker"),
         "track_inflow", "track_outflow", "inverse_values",
     ).where(F.col("etf_ticker").isNotNull() & F.col("address").rlike(r"^0x[0-9a-f]{40}\z"))
     return cleaned.groupBy("address", "etf_ticker").agg(
@@ -170,8 +170,7 @@ def labelled_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Daily inflow, outflow and net token flow of each labelled fund.
 
     Each transfer is read once and split into two legs (its recipient as an inflow, its
-    sender as an outflow); the legs meet the label table (broadcast once a count proves
-    it small) in one join on address and direction, and are summed per ticker, token and day. A transfer
+    sender as an outflow); the legs meet the label table in one join on address and direction, and are summed per ticker, token and day. A transfer
     between two wallets of one ticker lands on both sides.
     """
     labels = clean_labels(ChainTables(spark, folder).address_labels).select(
@@ -193,21 +192,16 @@ def labelled_flows(spark: SparkSession, folder: str) -> DataFrame:
         )).alias("leg"),
     )
     matched = legs.join(
-        broadcast_if_small(sides), (F.col("leg.address") == F.col("_a")) & (F.col("leg.side") == F.col("_side"))
+        sides, (F.col("leg.address") == F.col("_a")) & (F.col("leg.side") == F.col("_side"))
     )
     sums = matched.groupBy("etf_ticker", "contract_address", "block_date").agg(
         F.sum(F.when(F.col("_side") == "in", F.col("value")).otherwise(F.lit(0.0))).alias("inflow"),
         F.sum(F.when(F.col("_side") == "out", F.col("value")).otherwise(F.lit(0.0))).alias("outflow"),
     )
     sign = F.when(F.col("_inv"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    return sums.join(broadcast_if_small(inverse), "etf_ticker").select(
+    return sums.join(inverse, "etf_ticker").select(
         "etf_ticker", "contract_address", "block_date",
         (F.col("inflow") * sign).alias("inflow"),
         (F.col("outflow") * sign).alias("outflow"),
         ((F.col("inflow") - F.col("outflow")) * sign).alias("net"),
     )
-
-
-def latest_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Helper for plans that keep the latest ``updated_time`` per key."""
-    return latest_per_key(df, key, [F.col("updated_time").desc()])

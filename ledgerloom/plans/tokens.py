@@ -144,12 +144,11 @@ def token_mint_burn_daily(spark: SparkSession, folder: str) -> DataFrame:
 def fund_wallet_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Exact net balance change of every labelled fund wallet in every token it touched.
 
-    Holder balances meet the clean label dimension (broadcast once proven small) on address.
+    Holder balances meet the clean label dimension on address.
     """
-    from ledgerloom.operators.common import broadcast_if_small
     from ledgerloom.plans.rollups import label_dimension
 
     labels = label_dimension(ChainTables(spark, folder).address_labels).select("etf_ticker", "address")
     balances = token_holder_balances(spark, folder)
-    joined = balances.join(broadcast_if_small(labels), balances["holder"] == labels["address"])
+    joined = balances.join(labels, balances["holder"] == labels["address"])
     return joined.select("etf_ticker", "holder", "contract_address", "balance", "transfers")

@@ -144,9 +144,7 @@ def stream_hourly(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        from datetime import timedelta
-
-        from ledgerloom.functions.timebuckets import utc_hour
+        from ledgerloom.functions.timebuckets import utc_day, utc_hour
 
         new = batch.select("block_number", "block_time", "number_tx", "number_logs").dropDuplicates(
             ["block_number"]).withColumn("day", _day_of()).checkpoint(eager=True)
@@ -156,12 +154,14 @@ def stream_hourly(
         hi = max(seen["hi"], old["hi"]) if old else seen["hi"]
 
         touched = {r[0] for r in new.select("day").distinct().collect()}
-        if old:
-            for edge_from, edge_to in ((old["hi"] - timedelta(hours=1), hi), (lo, old["lo"] + timedelta(hours=1))):
-                d = edge_from.date()
-                while d <= edge_to.date():
-                    touched.add(d)
-                    d += timedelta(days=1)
+        if old:  # hours that the wider bounds may have closed, by UTC day
+            hour = F.expr("INTERVAL 1 HOUR")
+            edges = wh.spark.createDataFrame(
+                [(lo, old["lo"], old["hi"], hi)], "lo timestamp, old_lo timestamp, old_hi timestamp, hi timestamp"
+            ).select(F.explode(F.array_union(
+                F.sequence(utc_day("lo"), utc_day(F.col("old_lo") + hour)), F.sequence(utc_day(F.col("old_hi") - hour), utc_day("hi")),
+            )))
+            touched |= {r[0] for r in edges.collect()}
 
         if wh.exists(HOURLY_STATE):
             days = sorted({r[0] for r in new.select("day").distinct().collect()})
@@ -170,7 +170,6 @@ def stream_hourly(
             wh.overwrite_partitions(HOURLY_STATE, merged)
         else:
             wh.append(HOURLY_STATE, new, partition_by=("day",))
-        wh.overwrite(HOURLY_BOUNDS, wh.spark.createDataFrame([(lo, hi)], "lo timestamp, hi timestamp"))
 
         state = wh.read(HOURLY_STATE).where(F.col("day").isin(sorted(touched)))
         hours = state.groupBy(utc_hour("block_time").alias("hour"), "day").agg(
@@ -179,12 +178,14 @@ def stream_hourly(
             F.sum("number_logs").cast("long").alias("logs"),
         )
         closed = hours.where(
-            (F.col("hour") > F.lit(lo)) & (F.col("hour") <= F.lit(hi - timedelta(hours=1)))
+            (F.col("hour") > F.lit(lo)) & (F.col("hour") <= F.lit(hi) - F.expr("INTERVAL 1 HOUR"))
         ).select("hour", "blocks", "transactions", "logs", "day")
         if wh.exists(HOURLY):
             wh.overwrite_partitions(HOURLY, closed)
         elif not closed.isEmpty():
             wh.append(HOURLY, closed, partition_by=("day",))
+        # last, so that a batch that is run again after a crash still sees what it has to close
+        wh.overwrite(HOURLY_BOUNDS, wh.spark.createDataFrame([(lo, hi)], "lo timestamp, hi timestamp"))
 
     writer = blocks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

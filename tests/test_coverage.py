@@ -20,7 +20,7 @@ def inside(block, ranges):
     return block is not None and any(lo <= block <= hi for lo, hi in ranges)
 
 
-@pytest.mark.parametrize("count", [3, cov.MAX_LITERAL_RANGES + 40])
+@pytest.mark.parametrize("count", [3, 296])
 def test_filters_match_brute_force(spark, count):
     # Disjoint ranges, some adjacent (merged), some overlapping, one spanning bucket edges.
     ranges = [(i * 1_000, i * 1_000 + 499) for i in range(count)]
