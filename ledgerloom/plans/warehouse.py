@@ -39,22 +39,17 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 @contextlib.contextmanager
-def partition_overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
-    """Run a block with ``partitionOverwriteMode`` set to ``mode``, then restore it."""
+def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Overwrites in the block replace only the partitions they write."""
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
-    spark.conf.set(key, mode)
+    spark.conf.set(key, "dynamic")
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Overwrites in the block replace only the partitions they write."""
-    return partition_overwrite_mode(spark, "dynamic")
-
-
 class Warehouse:
     """Catalog tables of one database, with a commit log of block coverage."""
 
@@ -141,13 +136,24 @@ class Warehouse:
             writer.saveAsTable(self.qualified(table))
 
     def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole contents of a table in one write (staged by Spark's commit)."""
-        if self.exists(table):
-            staged = df.checkpoint(eager=True)
-            with partition_overwrite_mode(self.spark, "static"):
-                staged.select(*self.columns(table)).write.insertInto(self.qualified(table), overwrite=True)
-        else:
+        """Replace the whole contents of a table; a write that fails leaves the old rows.
+
+        The new rows go to a folder of their own, then the table points there in one step.
+        The former files stay for readers that have begun. A table with date partitions
+        swaps them when the write commits, then drops those without new rows.
+        """
+        if not self.exists(table):
             self.append(table, df, partition_by)
+        elif parts := self.partition_columns(table):
+            dates = [r[0] for r in self.read(table).select(*parts).distinct().collect()]
+            self.replace_rows(table, df, dates, *parts)
+        else:
+            root = self.spark.catalog.getDatabase(self.database).locationUri
+            path = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
+            typed = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.read(table).schema]
+            df.select(*typed).write.parquet(path)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.qualified(table))
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions that occur in ``df`` (dynamic overwrite)."""
@@ -158,9 +164,8 @@ class Warehouse:
     def drop_partitions(self, table: str, column: str, values: Sequence[date]) -> None:
         """Drop date partitions (their files go with them: tables are managed)."""
         for v in values:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({column} = DATE'{v.isoformat()}')"
-            )
+            day = f"DATE'{v.isoformat()}'" if v else "NULL"
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({column} = {day})")
 
     def replace_rows(
         self, table: str, keep: DataFrame, affected_dates: Sequence[date], date_column: str = "block_date"
@@ -172,8 +177,7 @@ class Warehouse:
         if remaining:
             with dynamic_partition_overwrite(self.spark):
                 staged.select(*self.columns(table)).write.insertInto(self.qualified(table), overwrite=True)
-        emptied = sorted(d for d in affected_dates if d not in remaining)
-        self.drop_partitions(table, date_column, emptied)
+        self.drop_partitions(table, date_column, [d for d in affected_dates if d not in remaining])
 
     def file_count(self, table: str) -> int:
         return self.read(table).select("_metadata.file_path").distinct().count()

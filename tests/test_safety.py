@@ -50,3 +50,18 @@ def test_compaction_keeps_rows_and_needs_few_files(spark, dates, limit):
     assert compact(wh, "t", max_files=limit, target_rows_per_file=10)
     assert sorted(wh.read("t").collect()) == before
     assert wh.file_count("t") <= max(limit, dates)
+
+
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_a_failed_overwrite_keeps_the_old_rows(spark, partition_by):
+    wh = Warehouse.create(spark)
+    day = F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") % 3).cast("int"))
+    rows = spark.range(10).select("id", F.when(F.col("id") != 9, day).alias("day"))
+    wh.append("t", rows, partition_by)
+    before = wh.read("t").count()
+    with pytest.raises(Exception, match="stopped midway"):
+        wh.overwrite("t", rows.withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped midway")))))
+    assert wh.read("t").count() == before == 10
+    wh.overwrite("t", rows.where("id = 1"))
+    wh.append("t", rows.where("id = 2"), partition_by)
+    assert sorted(r.id for r in wh.read("t").collect()) == [1, 2]
