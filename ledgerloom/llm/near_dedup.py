@@ -186,23 +186,22 @@ def near_duplicates(
     node_of = sketch.select("id", "digest", "digest2").join(nodes, ["digest", "digest2"]).select("id", "node")
     buckets = sketch.join(nodes.select("node").distinct(), sketch["id"] == F.col("node"), "left_semi")
     buckets = buckets.select("id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    shared = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band", "low")
     members = folder.keep(buckets.join(shared, "band"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = folder.keep(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
     links, tried, classes = None, None, None
     for k in range(rounds):
-        sent = members.withColumn("class", F.col("id"))
-        if classes is not None:
-            sent = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        turn = F.xxhash64("id", F.lit(k)) if k else F.col("id")
-        sent = sent.groupBy("band", "class").agg(F.min_by("id", turn).alias("id"))
-        hubs = sent.groupBy("band").agg(F.min_by("id", turn).alias("hub"), F.count("*").alias("n")).where("n > 1")
-        pairs = sent.join(hubs, "band").where("id != hub").select(
-            F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
-        ).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        if classes is None:  # every node is a class, and the smallest of a bucket is known
+            pairs = members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+        else:
+            turn = F.xxhash64("id", F.lit(k))
+            sent = members.join(classes, "id", "left").groupBy("band", F.coalesce("class", "id").alias("class"))
+            sent = sent.agg(F.min_by("id", turn).alias("id"))
+            hubs = sent.groupBy("band").agg(F.min_by("id", turn).alias("hub"), F.count("*").alias("n")).where("n > 1")
+            pairs = sent.join(hubs, "band").where("id != hub").select(
+                F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
+            ).distinct().join(tried, ["a", "b"], "left_anti")
         pairs = folder.keep(pairs)
         tried = pairs if tried is None else tried.union(pairs)
         found = folder.keep(_similar(
