@@ -213,6 +213,25 @@ def abi_string(data_hex: Column, offset_word: Column) -> Column:
     return hex_utf8(abi_dynamic_bytes(data_hex, offset_word))
 
 
+def abi_tail(data_hex: Column, offset_word: Column) -> Column:
+    """The digits of ``data_hex`` from an ABI offset on; empty when it lies past the end."""
+    end = F.length(data_hex).cast("long")
+    offset = F.least(F.coalesce(small_word_value(offset_word), end), end)
+    return F.substr(data_hex, F.least(offset * 2, end) + 1, end)
+
+
+def abi_list_items(data_hex: Column, offset_word: Column, width: int) -> Column:
+    """The digits of all items of an ABI list, each ``width`` digits long.
+
+    NULL when the offset, the length or the items run past the end of the data.
+    """
+    tail = abi_tail(data_hex, offset_word)
+    end = F.length(tail).cast("long")
+    need = F.least(small_word_value(F.substr(tail, F.lit(1), F.lit(WORD_HEX))), end) * width
+    items = F.substr(tail, F.lit(WORD_HEX + 1), F.least(need, end))
+    return F.when((end >= WORD_HEX) & (F.length(items) == need), items)
+
+
 def word_bytes_until_zero(w: Column) -> Column:
     """The bytes of a 32-byte word up to its first zero byte, as hex digits."""
     return F.regexp_extract(F.lower(w), r"^((?:[0-9a-f]{2})*?)(?:00(?:[0-9a-f]{2})*)?$", 1)

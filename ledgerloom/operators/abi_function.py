@@ -6,6 +6,9 @@ name must match the ABI exactly. The calldata is the function selector followed
 ABI-encoded static arguments; the reply is decoded by the function's output type and
 returned as text (NULL on revert). The function is vectorised (Arrow batches) and
 marked non-deterministic, so the optimizer never calls it twice for one row.
+
+``register_answered_function`` makes the same function over stored call replies. That one
+is plain SQL, so a query that uses it joins the replies.
 """
 
 from __future__ import annotations
@@ -13,11 +16,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ledgerloom.functions import hexcodec as hx
 from ledgerloom.functions.keccak import function_selector
-from ledgerloom.operators.decode import load_abi
+from ledgerloom.operators.calls import reply_string
+from ledgerloom.operators.common import latest_per_key
+from ledgerloom.operators.decode import Param, abi_value, load_abi
 from ledgerloom.sources.rpc import Transport
 
 
@@ -136,3 +143,46 @@ def register_abi_function(
     fname = name or abi_name
     spark.udf.register(fname, abi_call_udf(abi_name, transport, block, abi, batch_size))
     return fname
+
+
+def _answered(abi: list[dict], replies: DataFrame) -> DataFrame:
+    """The latest successful reply to each call, as rows (call, value) of text."""
+    replies = replies.where("error is null").withColumns(
+        {"contract_address": F.lower("contract_address"), "call_data": F.lower("call_data")}
+    )
+    latest = latest_per_key(
+        replies, ["contract_address", "call_data"], [F.col(c).desc() for c in ("block_number", "attempt", "replied_at")]
+    )
+    data, result = hx.strip_hex("call_data"), hx.strip_hex("result")
+
+    def text_of(kind: str, digits: Column, word: int = 0) -> Column:
+        return abi_value(Param("", kind), digits, word).cast("string")
+
+    calls, values = [], []
+    for name, fn in _view_functions(abi).items():
+        args = [i["type"] for i in fn["inputs"]]
+        made = (F.substr(data, F.lit(1), F.lit(8)) == function_selector(_prototype(fn)).removeprefix("0x")) & (
+            F.length(data) == 8 + 64 * len(args)
+        )
+        words = F.substr(data, F.lit(9), F.length(data))
+        parts = [F.col("contract_address"), F.lit(name), *(text_of(kind, words, k) for k, kind in enumerate(args))]
+        kind = fn["outputs"][0]["type"]
+        value = reply_string(F.col("result")) if kind == "string" else text_of(kind, result)
+        calls.append(F.when(made, F.concat_ws(" ", *parts)))
+        values.append(F.when(made, value))
+    return latest.select(F.coalesce(*calls).alias("call"), F.coalesce(*values).alias("value")).where("call is not null")
+
+
+def register_answered_function(
+    spark: SparkSession, abi_name: str, replies: DataFrame, name: str | None = None, abi: list[dict] | None = None
+) -> str:
+    """Register the SQL function of one ABI over stored call replies; returns its name.
+
+    Addresses in the argument are in lower case. A call without a successful reply is NULL.
+    """
+    fname = name or abi_name
+    _answered(abi if abi is not None else load_abi(abi_name), replies).createOrReplaceTempView(f"{fname}_answers")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {fname}(request STRING) RETURNS STRING
+        RETURN (SELECT max(value) FROM {fname}_answers WHERE call = request)""")
+    return fname

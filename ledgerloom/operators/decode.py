@@ -15,7 +15,8 @@ Decoding is a projection of built-in expressions; no Python runs per row.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +39,53 @@ ENVELOPE = [
     "evt_index",
 ]
 
-_DYNAMIC = {"string", "bytes"}
-
-
 @dataclass(frozen=True)
 class Param:
+    """A parameter of an ABI: a plain type, a list (``T[]``, ``T[2]``) or a tuple."""
+
     name: str
     type: str
-    indexed: bool
+    indexed: bool = False
+    components: tuple[Param, ...] = ()
+
+    @classmethod
+    def parse(cls, entry: dict) -> Param:
+        parts = tuple(cls.parse(c) for c in entry.get("components", ()))
+        return cls(entry["name"], entry["type"], bool(entry.get("indexed")), parts)
+
+    @property
+    def canonical(self) -> str:
+        """The type as signatures write it, tuples spelled out."""
+        if not self.components:
+            return self.type
+        return f"({','.join(c.canonical for c in self.components)}){self.type.removeprefix('tuple')}"
+
+    @property
+    def item(self) -> Param | None:
+        """What a list holds; None for other types."""
+        return replace(self, type=self.type[: self.type.rindex("[")]) if self.type.endswith("]") else None
+
+    @property
+    def length(self) -> int | None:
+        """The number of items of a fixed-size list."""
+        size = self.type[self.type.rindex("[") + 1 : -1] if self.item else ""
+        return int(size) if size else None
+
+    @property
+    def dynamic(self) -> bool:
+        """Whether the value lies behind an offset instead of in place."""
+        if self.item:
+            return self.length is None or self.item.dynamic
+        return self.type in ("string", "bytes") or any(c.dynamic for c in self.components)
+
+    @property
+    def words(self) -> int:
+        """How many 32-byte words the parameter takes in place."""
+        if self.dynamic:
+            return 1
+        if self.item:
+            return self.length * self.item.words
+        return sum(c.words for c in self.components) if self.components else 1
 
 
 @dataclass(frozen=True)
@@ -58,7 +98,7 @@ class EventSpec:
 
     @property
     def signature(self) -> str:
-        return f"{self.name}({','.join(p.type for p in self.params)})"
+        return f"{self.name}({','.join(p.canonical for p in self.params)})"
 
     @property
     def topic0(self) -> str:
@@ -88,25 +128,34 @@ def event_spec(abi_name: str, event: str, abi: list[dict] | None = None) -> Even
     entries = abi if abi is not None else load_abi(abi_name)
     for entry in entries:
         if entry.get("type") == "event" and entry.get("name") == event:
-            params = tuple(
-                Param(i["name"], i["type"], bool(i.get("indexed"))) for i in entry["inputs"]
-            )
-            return EventSpec(abi_name, event, params)
+            return EventSpec(abi_name, event, tuple(Param.parse(i) for i in entry["inputs"]))
     raise KeyError(f"event {event} not in ABI {abi_name}")
 
 
-def prepare_logs(logs: DataFrame, commits: DataFrame, table: str = "chain_logs") -> DataFrame:
-    """Committed logs, one per ``(tx_hash, index)`` with the latest ``updated_time``.
+def latest_logs(logs: DataFrame, events: Sequence[EventSpec] = ()) -> DataFrame:
+    """One log per ``(tx_hash, index)``, with the latest ``updated_time``.
 
-    The committed-range filter is applied first so it reaches the Parquet scan. Hashes
-    are lower-cased in place and rows are hash-partitioned by transaction, which the
-    latest-version window reuses and which later joins to transactions reuse too.
+    Hashes are lower-cased in place and rows are hash-partitioned by transaction, which the
+    latest-version window reuses and which later joins to transactions reuse too. If only
+    some events are wanted, logs of others travel without their topics and data.
     """
-    committed = filter_committed(logs, commits, table)
-    keyed = committed.withColumn("tx_hash", F.lower("tx_hash")).repartition("tx_hash")
+    if events:
+        wanted = F.lower("topic1").isin(*[e.topic0 for e in events])
+        logs = logs.withColumns({c: F.when(wanted, F.col(c)) for c in ("topic1", "topic2", "topic3", "topic4", "data")})
+    keyed = logs.withColumn("tx_hash", F.lower("tx_hash")).repartition("tx_hash")
     return latest_per_key(keyed, ["tx_hash", "index"], [F.col("updated_time").desc()])
 
 
+def prepare_logs(
+    logs: DataFrame, commits: DataFrame, table: str = "chain_logs", events: Sequence[EventSpec] = ()
+) -> DataFrame:
+    """The latest version of each committed log (see :func:`latest_logs`).
+
+    The committed-range filter is applied first so it reaches the Parquet scan.
+    """
+    return latest_logs(filter_committed(logs, commits, table), events)
+
+
 def match_condition(spec: EventSpec) -> Column:
     """Whether a log row is an occurrence of ``spec``."""
     n_indexed = len(spec.indexed)
@@ -115,7 +164,7 @@ def match_condition(spec: EventSpec) -> Column:
         topic = F.col(f"topic{k}")
         cond = cond & (topic.isNotNull() if k - 2 < n_indexed else topic.isNull())
     data_digits = F.length(hx.strip_hex(F.col("data")))
-    return cond & (data_digits >= 64 * len(spec.head))
+    return cond & (data_digits >= 64 * sum(p.words for p in spec.head))
 
 
 def _static_value(kind: str, w: Column) -> Column:
@@ -133,31 +182,58 @@ def _static_value(kind: str, w: Column) -> Column:
     raise ValueError(f"unsupported ABI type {kind}")
 
 
+def abi_value(p: Param, data: Column, at: int = 0) -> Column:
+    """The parameter whose place in ``data`` starts at word ``at``.
+
+    ``data`` is the hex digits of the enclosing tuple, from its first word on. Lists become
+    arrays and tuples structs. A value that runs past the data is NULL.
+    """
+    size = 64 * p.words
+    place = F.substr(data, F.lit(64 * at + 1), F.lit(size))
+    if p.type == "string":
+        return hx.abi_string(data, place)
+    if p.type == "bytes":
+        raw = hx.abi_dynamic_bytes(data, place)
+        return F.when(raw.isNotNull(), F.concat(F.lit("0x"), raw))
+    if p.item:
+        if p.item.dynamic:
+            raise ValueError(f"lists of {p.item.canonical} are not supported")
+        width = 64 * p.item.words
+        if p.length is None:
+            place = hx.abi_list_items(data, place, width)
+        else:
+            place = F.when(F.length(place) == size, place)
+        # one pass cuts the text into items
+        items = F.regexp_extract_all(place, F.lit(f"(?s)(.{{{width}}})"), F.lit(1))
+        return F.transform(items, lambda text: abi_value(p.item, text))
+    if p.components:
+        inner = hx.abi_tail(data, place) if p.dynamic else place
+        values, word = [], 0
+        for c in p.components:
+            values.append(abi_value(c, inner, word).alias(c.name))
+            word += c.words
+        return F.when(F.length(inner) >= 64 * word, F.struct(*values))
+    return _static_value(p.type, place)
+
+
 def _param_columns(spec: EventSpec) -> list[Column]:
     data = hx.strip_hex(F.col("data"))
     cols = []
     topic_no = 2
-    head_no = 0
+    word = 0
     for p in spec.params:
         if p.indexed:
             topic = hx.strip_hex(F.col(f"topic{topic_no}"))
             topic_no += 1
-            if p.type in _DYNAMIC or p.type.endswith("]"):
+            if p.dynamic or p.item or p.components:  # only the hash of such values is logged
                 value = F.concat(F.lit("0x"), topic)
             elif p.type == "address":
                 value = hx.topic_address(F.col(f"topic{topic_no - 1}"))
             else:
                 value = _static_value(p.type, F.lpad(topic, 64, "0"))
         else:
-            w = F.substr(data, F.lit(head_no * 64 + 1), F.lit(64))
-            head_no += 1
-            if p.type == "string":
-                value = hx.abi_string(data, w)
-            elif p.type == "bytes":
-                raw = hx.abi_dynamic_bytes(data, w)
-                value = F.when(raw.isNotNull(), F.concat(F.lit("0x"), raw))
-            else:
-                value = _static_value(p.type, w)
+            value = abi_value(p, data, word)
+            word += p.words
         cols.append(value.alias(p.name))
     return cols
 
@@ -205,6 +281,7 @@ ERC20_TRANSFER = event_spec("erc20", "Transfer")
 ERC20_APPROVAL = event_spec("erc20", "Approval")
 POOL_SWAP = event_spec("pool", "Swap")
 BOARD_NOTE = event_spec("board", "Note")
+GRANT_ALLOTMENT = event_spec("grants", "Allotment")
 KNOWN_EVENTS = [ERC20_TRANSFER, ERC20_APPROVAL, POOL_SWAP, BOARD_NOTE]
 
 

@@ -10,30 +10,39 @@ from ledgerloom.operators.common import latest_per_key, trimmed
 from ledgerloom.sources.tables import ChainTables
 
 
-def committed_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Committed logs of the folder, one row per ``(tx_hash, index)``."""
+def committed_logs(spark: SparkSession, folder: str, *events: dec.EventSpec) -> DataFrame:
+    """Committed logs of the folder, one row per ``(tx_hash, index)``, for the given events."""
     t = ChainTables(spark, folder)
-    return dec.prepare_logs(t.chain_logs, t.load_commits)
+    return dec.prepare_logs(t.chain_logs, t.load_commits, events=events)
 
 
 def decode_erc20_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """ERC-20 ``Transfer`` events: sender, recipient and exact amount as base-10 text."""
-    return dec.decode_event(committed_logs(spark, folder), dec.ERC20_TRANSFER)
+    return dec.decode_event(committed_logs(spark, folder, dec.ERC20_TRANSFER), dec.ERC20_TRANSFER)
 
 
 def decode_erc20_approvals(spark: SparkSession, folder: str) -> DataFrame:
     """ERC-20 ``Approval`` events: owner, spender and allowance."""
-    return dec.decode_event(committed_logs(spark, folder), dec.ERC20_APPROVAL)
+    return dec.decode_event(committed_logs(spark, folder, dec.ERC20_APPROVAL), dec.ERC20_APPROVAL)
 
 
 def decode_pool_swaps(spark: SparkSession, folder: str) -> DataFrame:
     """Pool ``Swap`` events with signed 256-bit amounts."""
-    return dec.decode_event(committed_logs(spark, folder), dec.POOL_SWAP)
+    return dec.decode_event(committed_logs(spark, folder, dec.POOL_SWAP), dec.POOL_SWAP)
 
 
 def decode_note_events(spark: SparkSession, folder: str) -> DataFrame:
     """Board ``Note`` events with their dynamic UTF-8 text."""
-    return dec.decode_event(committed_logs(spark, folder), dec.BOARD_NOTE)
+    return dec.decode_event(committed_logs(spark, folder, dec.BOARD_NOTE), dec.BOARD_NOTE)
+
+
+def decode_allotment_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Grant ``Allotment`` events, whose parameters are lists and a tuple.
+
+    Reads the logs of the supply contracts, which are loaded without committed ranges.
+    """
+    logs = dec.latest_logs(ChainTables(spark, folder).supply_logs, [dec.GRANT_ALLOTMENT])
+    return dec.decode_event(logs, dec.GRANT_ALLOTMENT).drop("block_date", "updated_time")
 
 
 def decode_multi_event(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +52,7 @@ def decode_multi_event(spark: SparkSession, folder: str) -> DataFrame:
     decoded from the tagged rows. The returned rows list every decoded log with its
     event name and envelope; :func:`decode_all_events` gives the per-event tables.
     """
-    tagged = dec.tag_events(committed_logs(spark, folder), dec.KNOWN_EVENTS)
+    tagged = dec.tag_events(committed_logs(spark, folder, *dec.KNOWN_EVENTS), dec.KNOWN_EVENTS)
     return tagged.select(
         "event_name",
         "block_number",
@@ -56,13 +65,13 @@ def decode_multi_event(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_all_events(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """One decoded DataFrame per known event, all from one tagged scan of the logs."""
-    tagged = dec.tag_events(committed_logs(spark, folder), dec.KNOWN_EVENTS)
+    tagged = dec.tag_events(committed_logs(spark, folder, *dec.KNOWN_EVENTS), dec.KNOWN_EVENTS)
     return {spec.table_name: dec.decode_tagged(tagged, spec) for spec in dec.KNOWN_EVENTS}
 
 
 def union_decoded_events(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers and approvals stacked by column name, tagged ``Transfer``/``Approval``."""
-    logs = committed_logs(spark, folder)
+    logs = committed_logs(spark, folder, dec.ERC20_TRANSFER, dec.ERC20_APPROVAL)
     stacked = dec.union_decoded({
         "Transfer": dec.decode_event(logs, dec.ERC20_TRANSFER),
         "Approval": dec.decode_event(logs, dec.ERC20_APPROVAL),

@@ -591,7 +591,13 @@ SELECT day, blocks, transactions, logs, gas_used FROM d
 WHERE {_complete_day("d.day", ["chain_blocks", "chain_txs"])}"""
 
 
-TOKEN_MINT_BURN_DAILY_SQL = _with(TRANSFER_CTES, """
+# Transfers of both log tables; they share no (tx_hash, index).
+ALL_TRANSFER_CTES = TRANSFER_CTES.replace("AS d FROM committed_logs", """AS d FROM (
+        SELECT * FROM committed_logs UNION ALL BY NAME (
+            SELECT * FROM supply_logs
+            QUALIFY row_number() OVER (PARTITION BY lower(tx_hash), "index" ORDER BY updated_time DESC) = 1))""")
+
+TOKEN_MINT_BURN_DAILY_SQL = _with(ALL_TRANSFER_CTES, """
 SELECT contract_address, (block_time AT TIME ZONE 'UTC')::DATE AS day,
        count(*) FILTER (WHERE "from" = '0x0000000000000000000000000000000000000000') AS mints,
        count(*) FILTER (WHERE "to" = '0x0000000000000000000000000000000000000000') AS burns,

@@ -14,11 +14,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import bigsum
 from ledgerloom.functions.timebuckets import GRAIN_SECONDS, utc_bucket, utc_day
 from ledgerloom.operators import coverage as cov
+from ledgerloom.operators import decode as dec
 from ledgerloom.operators import tokens as tok
 from ledgerloom.operators.common import trimmed
-from ledgerloom.plans.events import clean_labels, decode_erc20_transfers
+from ledgerloom.plans.events import clean_labels, committed_logs, decode_erc20_transfers
 from ledgerloom.plans.tokens import token_transfers
 from ledgerloom.sources.tables import ChainTables
 
@@ -122,6 +124,36 @@ def daily_token_volume(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_dex_token_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume of each token traded through swap pools on each complete UTC day.
+
+    A trade leg is a transfer to or from a pool that swapped in the same transaction. It
+    counts once, also if it goes from one such pool to another. ``raw_volume`` is exact.
+    """
+    t = ChainTables(spark, folder)
+    spans = upstream_spans(spark, folder, ["chain_logs"])
+    logs = committed_logs(spark, folder, dec.ERC20_TRANSFER, dec.POOL_SWAP)
+    swapped = dec.decode_event(logs, dec.POOL_SWAP).groupBy("tx_hash").agg(
+        F.collect_set("contract_address").alias("pools")  # of one transaction, so few
+    )
+    legs = dec.decode_event(logs, dec.ERC20_TRANSFER).join(swapped, "tx_hash").select(
+        F.col("contract_address").alias("token"), utc_day("block_time").alias("day"), "value",
+        F.posexplode(F.array_intersect(F.array("from", "to"), "pools")).alias("nth", "pool"),
+    )
+    first = F.col("nth") == 0
+    per_day = legs.groupBy("token", "day").agg(
+        F.count_if(first).alias("legs"), F.count_distinct("pool").alias("pools"),
+        *[F.sum(F.when(first, c)).alias(f"s{i}") for i, c in enumerate(bigsum.limbs(F.col("value")))],
+    ).where(complete_bucket_filter(_day_start(F.col("day")), "day", spans)).withColumn(
+        "raw_volume", bigsum.render_signed([F.col(f"s{i}") for i in range(bigsum.LIMBS)])
+    )
+    registry = tok.registry_current(t.token_registry).select(F.col("contract_address").alias("token"), "symbol", "decimals")
+    return per_day.join(registry, "token", "left").select(
+        "token", "day", "symbol", "legs", "pools", "raw_volume",
+        (F.col("raw_volume").cast("double") / F.pow(F.lit(10.0), "decimals")).alias("volume"),
+    )
+
+
 def hourly_transfer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """ERC-20 transfers and distinct contracts per complete UTC hour of log coverage."""
     spans = upstream_spans(spark, folder, ["chain_logs"])

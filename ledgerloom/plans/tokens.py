@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import decode as dec
 from ledgerloom.operators import tokens as tok
 from ledgerloom.plans.events import decode_erc20_transfers
 from ledgerloom.sources.tables import ChainTables
@@ -114,13 +115,16 @@ def token_mint_burn_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens minted (sent from the zero address) and burned (sent to it) per token and
     UTC day, exact, with the net supply change; days without either are left out.
 
+    Reads committed chain logs and the further supply logs, which another job loads.
+
     Amounts are summed as base-10^18 limbs with partial aggregation, so a hot token is
     pre-aggregated before the shuffle and no amount is rounded.
     """
     from ledgerloom.functions import bigsum
     from ledgerloom.functions.timebuckets import utc_day
 
-    transfers = decode_erc20_transfers(spark, folder)
+    supply = dec.latest_logs(ChainTables(spark, folder).supply_logs, [dec.ERC20_TRANSFER])
+    transfers = decode_erc20_transfers(spark, folder).unionByName(dec.decode_event(supply, dec.ERC20_TRANSFER))
     mint = F.col("from") == ZERO_ADDRESS
     burn = F.col("to") == ZERO_ADDRESS
     minted = bigsum.limbs(F.when(mint, F.col("value")).otherwise(F.lit("0")))

@@ -4,13 +4,9 @@ Requests are built and answered inside Spark tasks (``mapInPandas`` over block
 numbers or call rows), one batched request per group of blocks or calls, so fetch
 parallelism is the number of partitions. A transport is any picklable callable that
 takes a list of JSON-RPC request dicts and returns the replies (in any order; replies
-are matched by ``id``):
-
-* :class:`HttpTransport` posts batches to one or more endpoints with retries, waiting
-  between attempts and failing over to the next endpoint; when every attempt fails the
-  task fails, and Spark retries it, rather than turning the error into NULL data.
-* :class:`RecordedNode` answers from stored payload and call-reply tables, for
-  re-ingesting an archive and for tests.
+are matched by ``id``). :class:`HttpTransport` posts batches to one or more endpoints with retries, waiting
+between attempts and failing over to the next endpoint; when every attempt fails the task
+fails, and Spark retries it, rather than turning the error into NULL data.
 """
 
 from __future__ import annotations
@@ -217,78 +213,3 @@ def call_contracts(calls: DataFrame, transport: Transport, batch_size: int = 100
                 yield pd.DataFrame(rows)
 
     return distinct.mapInPandas(call, CALL_REPLY_SCHEMA)
-
-
-class RecordedNode:
-    """A transport that answers from stored tables instead of a live node.
-
-    ``eth_getBlockByNumber`` returns the latest stored payload of the block,
-    ``eth_getBlockReceipts`` the latest stored receipts, and ``eth_call`` the best
-    stored reply (a successful one with the highest attempt). Each batch reads only the
-    rows it asks for, with the block numbers or contracts pushed into the Parquet read.
-    """
-
-    def __init__(self, blocks_path: str | None = None, receipts_path: str | None = None,
-                 replies_path: str | None = None):
-        self.blocks_path = blocks_path
-        self.receipts_path = receipts_path
-        self.replies_path = replies_path
-
-    @staticmethod
-    def _latest(path: str, numbers: list[int], column: str) -> dict[int, str]:
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(path, columns=["block_number", "updated_time", column],
-                              filters=[("block_number", "in", numbers)])
-        frame = table.to_pandas().sort_values("updated_time")
-        return dict(zip(frame["block_number"], frame[column]))
-
-    def _calls(self, contracts: list[str]) -> dict[tuple, dict]:
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(self.replies_path, filters=[("contract_address", "in", contracts)])
-        frame = table.to_pandas()
-        frame["_ok"] = frame["error"].isna()
-        frame = frame.sort_values(["_ok", "attempt", "replied_at"])
-        out = {}
-        for r in frame.to_dict("records"):
-            out[(r["contract_address"].lower(), r["call_data"].lower(), int(r["block_number"]))] = r
-        return out
-
-    def __call__(self, batch: list[dict]) -> list[dict]:
-        replies = []
-        by_method: dict[str, list[dict]] = {}
-        for req in batch:
-            by_method.setdefault(req["method"], []).append(req)
-        if "eth_getBlockByNumber" in by_method:
-            reqs = by_method["eth_getBlockByNumber"]
-            found = self._latest(self.blocks_path, [int(r["params"][0], 16) for r in reqs], "transactions")
-            for r in reqs:
-                text = found.get(int(r["params"][0], 16))
-                try:
-                    result = json.loads(text) if text is not None else None
-                except ValueError:
-                    result = None
-                replies.append({"jsonrpc": "2.0", "id": r["id"], "result": result})
-        if "eth_getBlockReceipts" in by_method:
-            reqs = by_method["eth_getBlockReceipts"]
-            found = self._latest(self.receipts_path, [int(r["params"][0], 16) for r in reqs], "block_receipt")
-            for r in reqs:
-                text = found.get(int(r["params"][0], 16))
-                try:
-                    result = json.loads(text) if text is not None else None
-                except ValueError:
-                    result = None
-                replies.append({"jsonrpc": "2.0", "id": r["id"], "result": result})
-        if "eth_call" in by_method:
-            reqs = by_method["eth_call"]
-            stored = self._calls(sorted({r["params"][0]["to"] for r in reqs}))
-            for r in reqs:
-                key = (r["params"][0]["to"].lower(), r["params"][0]["data"].lower(), int(r["params"][1], 16))
-                hit = stored.get(key)
-                if hit is None or hit["error"] is not None:
-                    message = hit["error"] if hit is not None else "no recorded reply"
-                    replies.append({"jsonrpc": "2.0", "id": r["id"], "error": {"code": 3, "message": message}})
-                else:
-                    replies.append({"jsonrpc": "2.0", "id": r["id"], "result": hit["result"]})
-        return replies

@@ -21,6 +21,8 @@ ALL_TABLES = CHAIN_TABLES + (
     "call_replies",
     "address_labels",
     "load_commits",
+    "supply_logs",
+    "rpc_exchanges",
 )
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import decode as dec
 from ledgerloom.operators import tokens as tok
+from ledgerloom.plans import rollups
 
 T0 = dt.datetime(2025, 9, 1, 12, 0, 0)
 
@@ -100,6 +102,67 @@ def test_swap_and_note_decoding(spark):
     assert notes == {1: (ALICE, "42", text), 2: (ALICE, "7", None), 3: (ALICE, "8", None)}
 
 
+def test_lists_and_tuples(spark):
+    """Made-up allotments, among them offsets and lengths far beyond the data."""
+    def allotment(recipients, amounts, memo, swap=()):
+        lists = [word(len(x)) + "".join(x) for x in ([topic_of(r)[2:] for r in recipients], [word(a) for a in amounts])]
+        terms = word(9) + word(64) + word(len(memo)) + memo.hex().ljust(-(-len(memo) // 32) * 64, "0")
+        at = 160, 160 + len(lists[0]) // 2, 160 + len(lists[0] + lists[1]) // 2
+        words = [word(at[0]), word(at[1]), word(3), word(1 << 255), word(at[2])]
+        for place, value in swap:
+            words[place] = word(value)
+        return "0x" + "".join(words) + lists[0] + lists[1] + terms
+
+    cases = [
+        (allotment([ALICE, BOB, ALICE], [1, 1 << 200], b"gm"), [ALICE, BOB, ALICE], ["1", str(1 << 200)], ("9", "gm")),
+        (allotment([], [5], b""), [], ["5"], ("9", "")),
+        (allotment([ALICE], [], b"\xff"), [ALICE], [], ("9", None)),
+        *((allotment([ALICE], [5], b"x", [(0, far), (4, far)]), None, ["5"], None) for far in (1 << 30, 1 << 31, 1 << 40, 1 << 59, 1 << 255)),
+        (allotment([ALICE], [5], b"x", [(1, 96)]), [ALICE], None, ("9", "x")),  # 2^255 stands where the length is read
+    ]
+    topics = [dec.GRANT_ALLOTMENT.topic0, topic_of(BOB)]
+    logs = dec.latest_logs(logs_frame(spark, [log(1, i, OTHER, topics, c[0]) for i, c in enumerate(cases)]), [dec.GRANT_ALLOTMENT])
+    got = {r.evt_index: r for r in dec.decode_event(logs, dec.GRANT_ALLOTMENT).collect()}
+    assert len(got) == len(cases)
+    for i, (_, recipients, amounts, terms) in enumerate(cases):
+        r = got[i]
+        assert (r.operator, r.window) == (BOB, ["3", str(1 << 255)])
+        assert (r.recipients, r.amounts, r.terms and tuple(r.terms)) == (recipients, amounts, terms), i
+
+
+def test_lists_of_dynamic_items_are_refused(spark):
+    spec = dec.event_spec("made_up", "Names", [
+        {"type": "event", "name": "Names", "inputs": [{"name": "names", "type": "string[]", "indexed": False}]}])
+    with pytest.raises(ValueError, match="not supported"):
+        dec.decode_event(logs_frame(spark, []), spec)
+
+
+def test_pool_volume_counts_each_leg_once(spark, tmp_path):
+    pools = ["0x" + c * 40 for c in "78"]
+    moved, swap = dec.ERC20_TRANSFER.topic0, dec.POOL_SWAP.topic0
+    day = dt.timedelta(1)
+
+    def at(row, days):
+        return (row[0] + days * day, row[1] + days * day, *row[2:])
+
+    swaps = [log(10, i, p, [swap, topic_of(ALICE), topic_of(BOB)], "0x" + word(1) * 3) for i, p in enumerate([*pools, pools[0]])]
+    legs = [(pools[0], pools[1], 1 << 200), (ALICE, pools[0], 5), (ALICE, BOB, 9)]  # the last one touches no pool
+    moves = [log(10, 5 + i, TOKEN, [moved, topic_of(a), topic_of(b)], "0x" + word(v)) for i, (a, b, v) in enumerate(legs)]
+    other = log(10, 9, TOKEN, [moved, topic_of(ALICE), topic_of(pools[0])], "0x" + word(7), tx=2)  # no swap in it
+    logs_frame(spark, [at(r, 1) for r in [*swaps, *moves, other]]).write.parquet(f"{tmp_path}/chain_logs.parquet")
+    commits_frame(spark, 1, 20).write.parquet(f"{tmp_path}/load_commits.parquet")
+    times = spark.createDataFrame([(1, T0), (10, T0 + day), (20, T0 + 3 * day)], "block_number bigint, block_time timestamp")
+    for name in ("chain_blocks", "block_payloads"):
+        times.write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame(
+        [(TOKEN, T0, "Token", "TKN", 2), (TOKEN, T0, "Token", "TKN", 2)],
+        "contract_address string, updated_time timestamp, name string, symbol string, decimals int",
+    ).write.parquet(f"{tmp_path}/token_registry.parquet")
+    got = rollups.daily_dex_token_volume(spark, str(tmp_path)).collect()
+    total = (1 << 200) + 5
+    assert [tuple(r) for r in got] == [(TOKEN, (T0 + day).date(), "TKN", 2, 2, str(total), total / 100)]
+
+
 def test_multi_event_tags_each_log_once(spark):
     specs = dec.KNOWN_EVENTS
     rows = [
@@ -186,7 +249,8 @@ def test_mint_burn_daily_is_exact(spark, tmp_path):
     ]
     folder = tmp_path / "chain"
     folder.mkdir()
-    logs_frame(spark, rows).write.parquet(str(folder / "chain_logs.parquet"))
+    logs_frame(spark, rows[:2]).write.parquet(str(folder / "chain_logs.parquet"))
+    logs_frame(spark, rows[2:]).write.parquet(str(folder / "supply_logs.parquet"))
     commits_frame(spark, 0, 20).write.parquet(str(folder / "load_commits.parquet"))
     got = token_plans.token_mint_burn_daily(spark, str(folder)).collect()
     assert [(r.contract_address, r.mints, r.burns, r.minted, r.burned, r.net_supply_change) for r in got] == [

@@ -5,6 +5,7 @@ All node replies here are made up for the test and served in-process.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import sys
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from ledgerloom.operators import abi_function as af
+from ledgerloom.plans import ingest
 from ledgerloom.sources import rpc
 
 # Python tasks carry this module's fake node by value.
@@ -102,6 +104,46 @@ def test_abi_sql_function(spark):
     assert (row.n, row.d, row.s, row.b, row.x) == ("Made Up Coin", "6", None, None, None)
 
 
+def test_abi_sql_function_over_stored_replies(spark):
+    token, holder = "0x" + "ab" * 20, "0x" + "11" * 20
+    text = "0x" + format(32, "064x") + format(4, "064x") + b"Coin".hex().ljust(64, "0")
+    name, balance = af.function_selector("name()"), af.function_selector("balanceOf(address)") + "0" * 24 + "11" * 20
+    at = dt.datetime(2025, 9, 1)
+    replies = spark.createDataFrame([
+        (token.upper().replace("0X", "0x"), name, 5, 1, at, text, None),
+        (token, name, 6, 1, at, None, "execution reverted"),
+        (token, balance, 5, 1, at, "0x" + format(7, "064x"), None),
+        (token, balance, 6, 1, at, "0x" + format(8, "064x"), None),  # the latest block counts
+    ], rpc.CALL_REPLY_SCHEMA)
+    af.register_answered_function(spark, "erc20", replies, name="erc20_stored")
+    asked = spark.createDataFrame([(token,)], "t string").selectExpr(
+        "erc20_stored(t || ' name') AS n", f"erc20_stored(t || ' balanceOf {holder}') AS b", "erc20_stored(t || ' symbol') AS s")
+    assert tuple(asked.first()) == ("Coin", "8", None)
+
+
+def test_endpoint_check(spark, tmp_path):
+    """Made-up exchanges: keys with null count as present, missing ones fail an answer."""
+    tx = dict.fromkeys(["hash", "nonce", "transactionIndex", "from", "to", "value", "gasPrice", "gas", "input", "type"])
+    block = {"number": "0x1", "hash": "0x2", "timestamp": "0x3", "transactions": [tx]}
+    receipt = dict.fromkeys(["blockHash", "from", "gasUsed", "to", "status", "transactionHash", "transactionIndex", "logs"])
+    short = {**block, "transactions": [{"hash": "0x4"}]}
+
+    def many(*results):
+        return json.dumps([{"id": i, "result": r} for i, r in enumerate(results)])
+
+    head, blocks, receipts = "eth_blockNumber", "eth_getBlockByNumber", "eth_getBlockReceipts"
+    rows = [
+        (1, "a", head, many("0x5")[1:-1]), (2, "a", blocks, many(block, short, None)), (3, "a", receipts, many([receipt], [])),
+        (3, "a", receipts, many([receipt], [])),  # a copy
+        (4, "b", head, many("0x5")[1:-1]), (5, "b", blocks, many(short)), (6, "b", receipts, None),
+        (7, "c", head, "{not json"), (8, "c", head, many("", 5)), (9, "c", "eth_call", many("0x1")),
+    ]
+    spark.createDataFrame(rows, "exchange_id long, endpoint string, method string, reply string").write.parquet(
+        f"{tmp_path}/rpc_exchanges.parquet")
+    got = {r[0]: tuple(r)[1:] for r in ingest.check_rpc_endpoints(spark, str(tmp_path)).collect()}
+    assert got == {"a": (3, 0, 4, None, True), "b": (3, 1, 1, blocks, False), "c": (3, 0, 0, head, False)}
+
+
 def test_abi_argument_encoding_and_reply_decoding():
     assert af.encode_arg("address", "0x" + "AB" * 20) == "0" * 24 + "ab" * 20
     assert af.encode_arg("uint256", "255") == "0" * 62 + "ff"
