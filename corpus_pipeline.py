@@ -33,7 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that an earlier document holds; documents without other words go."""
-    cleaned = substring_dedup.remove_repeats(docs).where("n_words > n_removed")
+    cleaned = substring_dedup.remove_repeats(docs, layout=True).where("n_words > n_removed")
     return _with_text(cleaned, docs.columns)
 
 

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerloom.llm import blocks
-from ledgerloom.llm.textarrays import covered, distinct, find_words, intervals, kept_text, string_array, windows
+from ledgerloom.llm.textarrays import (
+    covered,
+    distinct,
+    find_words,
+    intervals,
+    kept_text,
+    string_array,
+    text_without,
+    windows,
+)
 
 WINDOW = 13
 NO_ID = np.iinfo(np.int64).max
@@ -57,16 +66,21 @@ def _bits(answer: bytes) -> np.ndarray:
     return flags[: len(flags) - answer[-1]]
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, layout: bool = False
+) -> DataFrame:
     """Documents without the passages that documents of smaller id hold.
 
-    The text becomes its kept words, joined by one space. Added columns: ``n_words``,
-    ``n_removed`` and ``removed`` (maximal intervals of word positions, end exclusive).
-    Columns of the same names are replaced, all others stay. Windows are judged on the
-    input, not on what is left, so the result doesn't depend on any order.
+    The text becomes its kept words, joined by one space. With ``layout``, the passages are
+    cut out of the text as it is, so line breaks and indentation stay, and a text without
+    such passages doesn't change. Added columns: ``n_words``, ``n_removed`` and ``removed``
+    (maximal intervals of word positions, end exclusive). Columns of the same names are
+    replaced, all others stay. Windows are judged on the input, not on what is left, so the
+    result doesn't depend on any order.
 
-    Null and blank texts have no words and become empty. Texts shorter than a window stay
-    whole. Rows of the same id keep what only they share. A null id counts as the largest.
+    Null and blank texts have no words and become empty; with ``layout``, blank ones stay.
+    Texts shorter than a window stay whole. Rows of the same id keep what only they share.
+    A null id counts as the largest.
     """
     schema = blocks.with_fields(
         docs.schema, StructField(text_column, StringType()), StructField("n_words", LongType()),
@@ -87,8 +101,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         removed = covered(own.at[repeated], window, len(own.words.starts))
         sums = np.concatenate([[0], np.cumsum(removed)])
         first = own.words.first
+        text = text_without(table[text_column], own.words, removed) if layout else kept_text(own.words, ~removed)
         return blocks.with_arrays(
-            table, schema, **{text_column: string_array(*kept_text(own.words, ~removed))},
+            table, schema, **{text_column: string_array(*text)},
             n_words=pa.array(np.diff(first), pa.int64()), n_removed=pa.array(np.diff(sums[first]), pa.int64()),
             removed=intervals(removed, first),
         )

@@ -221,6 +221,31 @@ def kept_text(words: Words, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data[mask], np.concatenate([[0], np.cumsum(counts)])
 
 
+def text_without(column: pa.Array, words: Words, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of each text after its removed words are cut out.
+
+    A run of removed words goes with the white space inside it and one space that follows
+    it. All other bytes stay, line breaks and indentation included.
+    """
+    data, offsets = text_bytes(column)
+    index = np.flatnonzero(removed)
+    owner = words.text_of()[index]
+    starts, stops = words.starts[index], words.ends[index]
+    inner = np.flatnonzero((index[1:] == index[:-1] + 1) & (owner[1:] == owner[:-1]))
+    last = np.ones(len(index), dtype=bool)
+    last[inner] = False
+    stops[inner] = starts[inner + 1]
+    last &= stops < offsets[owner + 1]
+    last[last] = data[stops[last]] == 32
+    stops[last] += 1
+    marks = np.zeros(len(data) + 1, dtype=np.int8)
+    marks[starts] += 1
+    marks[stops] -= 1
+    sizes = np.diff(offsets)
+    np.subtract.at(sizes, owner, stops - starts)
+    return data[np.cumsum(marks[:-1], dtype=np.int8) == 0], np.concatenate([[0], np.cumsum(sizes)])
+
+
 def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A string column from bytes and offsets."""
     return pa.LargeStringArray.from_buffers(

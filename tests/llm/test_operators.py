@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import (
     byte_bpe,
     decontaminate,
@@ -56,6 +57,18 @@ def test_repeated_passages_match_brute_force(docs):
         assert {k for s in rows[i].removed for k in range(s.start, s.end)} == gone
 
 
+def test_cut_passages_leave_the_layout(spark):
+    texts = [
+        f"first\n\n  {PASSAGE}\nend", "  def f():\n\treturn  1\r\n\n", f"a  b\n{PASSAGE} c\n\n  d é\n", f"{PASSAGE}\n\tx", f"y\n{PASSAGE}",
+    ]
+    rows = spark.createDataFrame(
+        [(i, "web", "en", t, len(t)) for i, t in enumerate(texts)], "doc_id long, source string, lang string, text string, n_chars long"
+    )
+    found = {r.doc_id: r for r in corpus_pipeline.repeated_passages(spark, rows, "").collect()}
+    assert [found[i].text for i in range(5)] == [*texts[:2], "a  b\nc\n\n  d é\n", "\n\tx", "y\n"]
+    assert all(r.n_chars == len(r.text) for r in found.values())
+
+
 def test_tokens_equal_whole_text_encoding_and_decode_exactly(docs):
     with open(byte_bpe.rank_file(), "rb") as file:
         encoding = byte_bpe._encoding(file.read())
