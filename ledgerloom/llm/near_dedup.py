@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.blocks import pieces
@@ -28,9 +28,9 @@ from ledgerloom.session import new_run_folder
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 misses all bands once in 20,000 times
-ROUNDS = 3
 
 _PIECE_BYTES = 4 << 20
+_PARITIES = 8  # numbers of 64 bits
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,7 +78,11 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
 
 
 def _sketch(docs: DataFrame, id_column: str, text_column: str, bands: int, rows: int) -> DataFrame:
-    """Id, digest of the multiset of shingles, and band hashes of every text with words."""
+    """Id, digest and facts of the multiset of shingles, and band hashes of every text with words.
+
+    The facts are its size, and whether the number of shingles is odd in each of 512 cells
+    that they are dealt to by their hash.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in pieces(batches, text_column, _PIECE_BYTES):
@@ -93,14 +97,33 @@ def _sketch(docs: DataFrame, id_column: str, text_column: str, bands: int, rows:
                 np.add.at(sums, text, mix(element + np.uint64(salt)) * weight.astype(np.uint64))
                 digests.append(pa.array(sums.view(np.int64)))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * bands + 1, bands), pa.int32()), pa.array(band.view(np.int64)))
-            full = pa.array(np.bincount(text, minlength=n) > 0)
+            sizes = np.bincount(text, weight, minlength=n).astype(np.int64)
+            odd = weight % 2 == 1
+            cell = element[odd] >> np.uint64(55)
+            parities = np.zeros((n, _PARITIES), np.uint64)
+            np.bitwise_xor.at(parities, (text[odd], (cell >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (cell & np.uint64(63)))
+            facts = pa.StructArray.from_arrays(
+                [pa.array(sizes), *(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in parities.T)], ["size", *(f"p{k}" for k in range(_PARITIES))]
+            )
             yield from pa.table(
-                [table[id_column], *digests, lists], ["id", "digest", "digest2", "bands"]
-            ).filter(full).to_batches()
+                [table[id_column], *digests, facts, lists], ["id", "digest", "digest2", "facts", "bands"]
+            ).filter(pa.array(sizes > 0)).to_batches()
 
+    fields = ", ".join(f"p{k}: long" for k in range(_PARITIES))
     kind = docs.schema[id_column].dataType.simpleString()
     narrow = docs.select(id_column, text_column).where(F.col(id_column).isNotNull())
-    return narrow.mapInArrow(run, f"id {kind}, digest long, digest2 long, bands array<long>")
+    return narrow.mapInArrow(run, f"id {kind}, digest long, digest2 long, facts struct<size: long, {fields}>, bands array<long>")
+
+
+def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+    """False only for facts ``a`` and ``b`` of multisets that are less similar than that.
+
+    Each cell of unequal parity holds a shingle that the other text lacks, so the cells give
+    a lower bound of the difference, and so do the sizes.
+    """
+    unequal = sum((F.bit_count(F.col(f"{a}.p{k}").bitwiseXOR(F.col(f"{b}.p{k}"))) for k in range(_PARITIES)), F.lit(0))
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return F.greatest(unequal, F.abs(size_a - size_b)) * (1 + similarity) <= (size_a + size_b) * (1 - similarity) + 1e-3
 
 
 def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -162,9 +185,28 @@ def _components(links: DataFrame, folder: _Folder) -> DataFrame:
             return labels
 
 
+def _ranked(sketch: DataFrame, folder: _Folder) -> DataFrame:
+    """Members (band, id, facts, level) of all buckets that hold several documents.
+
+    Level 0 has one document of each bucket, the one that meets the most others in all its
+    buckets: the common source of many edited copies comes first. The others get levels
+    from 1 by a hash of their id, each level about four times as large as the one before.
+    """
+    buckets = sketch.select("id", "facts", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = folder.keep(buckets.join(shared, "band"))
+    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
+    hubs = members.join(reach, "id").groupBy("band").agg(F.max_by("id", F.struct("reach", "id")).alias("hub"))
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    level = 1 + F.floor(F.log(4.0, F.greatest(share * F.col("n"), F.lit(1.0)))).cast("int")
+    return folder.keep(members.join(hubs, "band").select(
+        "band", "id", "facts", F.when(F.col("id") == F.col("hub"), 0).otherwise(level).alias("level")
+    ))
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS, rounds: int = ROUNDS,
+    similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
 ) -> DataFrame:
     """One row (id, ``class_id``) for each document; the class is its smallest id.
 
@@ -172,10 +214,13 @@ def near_duplicates(
     Z in lower case) have a weighted Jaccard similarity of at least ``similarity``.
     Documents with equal multisets form one node from the start, so copies make no pairs.
 
-    In each round, every class within a band's bucket sends one document, and all are
-    compared with one of them. Later rounds choose others and only follow buckets that
-    still hold several classes. No bucket is capped, and pairs grow with its size, not the
-    square of it.
+    In each round, some documents of each band's bucket are compared with all others there
+    that are of another class so far, and are done with: one document in the first round,
+    about four times as many in each later one. The rounds end when no bucket holds two
+    documents of different classes that were not compared. Pairs that a
+    lower bound of their difference rules out are left out. So a group around a common source takes
+    pairs in proportion to its size; only documents that share a bucket and stay in
+    different classes are all compared with each other.
 
     Null, empty and blank texts have no shingles and stand alone. Rows with a null id are
     left out. Rows of one id count as one document.
@@ -184,33 +229,29 @@ def near_duplicates(
     sketch = folder.keep(_sketch(docs, id_column, text_column, bands, rows))
     nodes = sketch.groupBy("digest", "digest2").agg(F.min("id").alias("node"))
     node_of = sketch.select("id", "digest", "digest2").join(nodes, ["digest", "digest2"]).select("id", "node")
-    buckets = sketch.join(nodes.select("node").distinct(), sketch["id"] == F.col("node"), "left_semi")
-    buckets = buckets.select("id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band", "low")
-    members = folder.keep(buckets.join(shared, "band"))
+    members = _ranked(sketch.join(nodes.select("node").distinct(), sketch["id"] == F.col("node"), "left_semi"), folder)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = folder.keep(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    links, tried, classes = None, None, None
-    for k in range(rounds):
-        if classes is None:  # every node is a class, and the smallest of a bucket is known
-            pairs = members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-        else:
-            turn = F.xxhash64("id", F.lit(k))
-            sent = members.join(classes, "id", "left").groupBy("band", F.coalesce("class", "id").alias("class"))
-            sent = sent.agg(F.min_by("id", turn).alias("id"))
-            hubs = sent.groupBy("band").agg(F.min_by("id", turn).alias("hub"), F.count("*").alias("n")).where("n > 1")
-            pairs = sent.join(hubs, "band").where("id != hub").select(
-                F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
-            ).distinct().join(tried, ["a", "b"], "left_anti")
-        pairs = folder.keep(pairs)
+    members = members.withColumn("class", F.col("id"))
+    links, tried, classes, level = None, None, None, 0
+    while not members.isEmpty():
+        hubs = members.where(F.col("level") == level).select("band", *(F.col(c).alias(f"hub_{c}") for c in ("id", "facts", "class")))
+        pairs = members.join(hubs, "band").where((F.col("class") != F.col("hub_class")) & _may_be_similar("facts", "hub_facts", similarity)).select(
+            F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")
+        ).distinct()
+        pairs = folder.keep(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.union(pairs)
         found = folder.keep(_similar(
             pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), similarity
         ))
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            break
-        classes = _components(links, folder)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = _components(links, folder)
+        members = members.where(F.col("level") > level).select("band", "id", "facts", "level")
+        members = members.withColumn("class", F.col("id")) if classes is None else members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+        several = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        members = folder.keep(members.join(several.select("band"), "band", "left_semi"))
+        level += 1
     classes = node_of.select("id", "node").join(classes.toDF("node", "class"), "node", "left") if classes is not None else node_of.withColumn("class", F.col("node"))
     known = folder.keep_only(classes.select("id", F.coalesce("class", "node").alias("class")).distinct())
     ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -112,6 +113,32 @@ def test_near_duplicates(docs):
     assert classes == {i: {1: 0, 2: 0, 3: 0, 11: 10}.get(i, i) for i in range(len(TEXTS))}
 
 
+def test_edited_copies_of_one_source_form_one_class(spark):
+    # Invented texts: each copy is similar to its source, and hardly any two copies are.
+    draw, texts = random.Random(5), []
+    for group in range(2):
+        source = [f"g{group}w{i}" for i in range(400)]
+        copies = []
+        for c in range(120):
+            copy = list(source)
+            for at in draw.sample(range(0, 400, 5), 8):
+                copy[at] = f"c{c}at{at}"
+            copies.append(" ".join(copy))
+        texts += [*copies[:60], " ".join(source), *copies[60:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(rows).collect()}
+    assert found == {i: i // 121 * 121 for i in range(242)}
+
+
+def test_all_documents_of_a_bucket_are_compared(spark):
+    # Invented texts: pairs of copies, all with a long common start that brings unlike ones together.
+    start = " ".join(f"s{k}" for k in range(300))
+    texts = [f"{start} " + " ".join(f"p{i // 2}w{k}" for k in range(60)) + f" end{i}" for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(rows, bands=4, rows=1).collect()}
+    assert found == {i: i // 2 * 2 for i in range(40)}
+
+
 def test_line_rules(spark):
     prose = "\n".join(" ".join(f"word{i}{j}" for j in range(8)) + "." for i in range(10))
     texts = [prose, prose + "\nHome | News | Sport | Contact | About", "a b c " * 30, None, "", "short"]
