@@ -29,6 +29,27 @@ def merged_ranges(commits: DataFrame, table: str) -> DataFrame:
     ).drop("_island")
 
 
+def block_ranges(blocks: DataFrame) -> DataFrame:
+    """Ranges ``from_block, to_block`` of distinct block numbers without a gap between them.
+
+    A range ends at the latest where a stretch of ``RANGE_BUCKET_BLOCKS`` does, so no task
+    has to order all blocks.
+    """
+    bucket = F.floor(F.col("block_number") / RANGE_BUCKET_BLOCKS)
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("block_number"))
+    return blocks.select("block_number", bucket.alias("_b"), (F.col("block_number") - place).alias("_run")).groupBy("_b", "_run").agg(
+        F.min("block_number").alias("from_block"), F.max("block_number").alias("to_block")
+    ).drop("_b", "_run")
+
+
+def common_ranges(commits: DataFrame, table: str, other: str) -> DataFrame:
+    """Ranges ``from_block, to_block`` that both tables cover."""
+    a, b = merged_ranges(commits, table), merged_ranges(commits, other).toDF("lo", "hi")
+    return a.join(b, (F.col("from_block") <= F.col("hi")) & (F.col("lo") <= F.col("to_block"))).select(
+        F.greatest("from_block", "lo").alias("from_block"), F.least("to_block", "hi").alias("to_block")
+    )
+
+
 def committed_flag(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:
     """``df`` with a boolean ``_in``: whether the row's block lies in a committed range.
 
