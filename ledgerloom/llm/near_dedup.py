@@ -8,8 +8,9 @@ Jaccard similarity. Processes start with the unit weight and go on in strata of
 width, and a process ends as soon as it is later than all registers, so the work hardly
 depends on the size of the counts.
 
-Bands of registers bring likely pairs together in Spark. The overlap of the two multisets
-then decides. Documents that are linked, directly or through others, form a class.
+Bands of registers bring likely groups together in Spark. Within a group, the overlap of
+each two multisets decides. Documents that are linked, directly or through others, form a
+class.
 """
 
 from __future__ import annotations
@@ -18,19 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.blocks import pieces
-from ledgerloom.llm.textarrays import Words, distinct, find_words, mix, span_hashes
-from ledgerloom.session import new_run_folder
+from ledgerloom.llm.groups import RunFolder, components, deal, spread
+from ledgerloom.llm.textarrays import Words, distinct, find_words, mix, order_of, span_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 misses all bands once in 20,000 times
 
 _PIECE_BYTES = 4 << 20
-_PARITIES = 8  # numbers of 64 bits
+_UNIT_SHINGLES = 1 << 19  # compared in one task at a time
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,15 +79,14 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
 
 
 def _sketch(docs: DataFrame, id_column: str, text_column: str, bands: int, rows: int) -> DataFrame:
-    """Id, digest and facts of the multiset of shingles, and band hashes of every text with words.
+    """Digest and size of the multiset of shingles, and band hashes, of every id whose text has words.
 
-    The facts are its size, and whether the number of shingles is odd in each of 512 cells
-    that they are dealt to by their hash.
+    ``text_key`` tells the text that was used, if rows of one id hold several.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in pieces(batches, text_column, _PIECE_BYTES):
-            text, element, weight = shingles(find_words(table[text_column], lower=True))
+        for table in pieces(batches, "text", _PIECE_BYTES):
+            text, element, weight = shingles(find_words(table["text"], lower=True))
             n, size = table.num_rows, bands * rows
             registers = signatures(text, element, weight, n, size)
             at = np.arange(0, n * size, rows)
@@ -97,111 +97,76 @@ def _sketch(docs: DataFrame, id_column: str, text_column: str, bands: int, rows:
                 np.add.at(sums, text, mix(element + np.uint64(salt)) * weight.astype(np.uint64))
                 digests.append(pa.array(sums.view(np.int64)))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * bands + 1, bands), pa.int32()), pa.array(band.view(np.int64)))
-            sizes = np.bincount(text, weight, minlength=n).astype(np.int64)
-            odd = weight % 2 == 1
-            cell = element[odd] >> np.uint64(55)
-            parities = np.zeros((n, _PARITIES), np.uint64)
-            np.bitwise_xor.at(parities, (text[odd], (cell >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (cell & np.uint64(63)))
-            facts = pa.StructArray.from_arrays(
-                [pa.array(sizes), *(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in parities.T)], ["size", *(f"p{k}" for k in range(_PARITIES))]
-            )
+            sizes = np.bincount(text, minlength=n).astype(np.int64)
             yield from pa.table(
-                [table[id_column], *digests, facts, lists], ["id", "digest", "digest2", "facts", "bands"]
+                [table["id"], table["text_key"], *digests, pa.array(sizes), lists], ["id", "text_key", "digest", "digest2", "size", "bands"]
             ).filter(pa.array(sizes > 0)).to_batches()
 
-    fields = ", ".join(f"p{k}: long" for k in range(_PARITIES))
     kind = docs.schema[id_column].dataType.simpleString()
-    narrow = docs.select(id_column, text_column).where(F.col(id_column).isNotNull())
-    return narrow.mapInArrow(run, f"id {kind}, digest long, digest2 long, facts struct<size: long, {fields}>, bands array<long>")
+    facts = "text_key long, digest long, digest2 long, size long, bands array<long>"
+    all_texts = _texts(docs, id_column, text_column).mapInArrow(run, f"id {kind}, {facts}")
+    return all_texts.groupBy("id").agg(F.min(F.struct("text_key", "digest", "digest2", "size", "bands")).alias("s")).select("id", "s.*")
 
 
-def _may_be_similar(a: str, b: str, similarity: float) -> Column:
-    """False only for facts ``a`` and ``b`` of multisets that are less similar than that.
-
-    Each cell of unequal parity holds a shingle that the other text lacks, so the cells give
-    a lower bound of the difference, and so do the sizes.
-    """
-    unequal = sum((F.bit_count(F.col(f"{a}.p{k}").bitwiseXOR(F.col(f"{b}.p{k}"))) for k in range(_PARITIES)), F.lit(0))
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    return F.greatest(unequal, F.abs(size_a - size_b)) * (1 + similarity) <= (size_a + size_b) * (1 - similarity) + 1e-3
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = F.col(text_column)
+    return docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
-def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts have multisets of shingles that overlap enough."""
+def similar_texts(text: np.ndarray, element: np.ndarray, weight: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (text, root) that join the texts whose multisets overlap enough.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in pieces(batches, "text_a", _PIECE_BYTES):
-            sides = [shingles(find_words(table[name], lower=True)) for name in ("text_a", "text_b")]
-            pair, element, weight = (np.concatenate(x) for x in zip(*sides, strict=True))
-            first = len(sides[0][0])
-            keys, place = distinct(element ^ mix(pair.astype(np.uint64) + np.uint64(1)))
-            a = np.bincount(place[:first], weight[:first], minlength=len(keys))
-            b = np.bincount(place[first:], weight[first:], minlength=len(keys))
-            owner = np.zeros(len(keys), np.int64)
-            owner[place] = pair
-            shared = np.bincount(owner, np.minimum(a, b), minlength=table.num_rows)
-            either = np.bincount(owner, np.maximum(a, b), minlength=table.num_rows)
-            yield from table.select(["a", "b"]).filter(pa.array(shared >= similarity * either)).to_batches()
-
-    return pairs.mapInArrow(run, pairs.select("a", "b").schema)
-
-
-class _Folder:
-    """Tables of one run in the shared folder; reading them back cuts the lineage."""
-
-    def __init__(self, docs: DataFrame):
-        self.spark, self.path, self.n = docs.sparkSession, new_run_folder(docs.sparkSession, "near-dedup"), 0
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        df.write.parquet(path := f"{self.path}/{self.n}")
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def keep_only(self, df: DataFrame) -> DataFrame:
-        """The last table of the run; those before it, all made by ``keep``, are removed."""
-        made, last = self.n, self.keep(df)
-        jvm = self.spark.sparkContext._jvm
-        for k in range(1, made + 1):
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{k}")
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        return last
-
-
-def _components(links: DataFrame, folder: _Folder) -> DataFrame:
-    """For every linked id, the smallest id that links lead to.
-
-    Every id takes the smallest label around it, then the label of that label, until
-    nothing changes; the number of steps grows with the logarithm of the longest chain.
-    """
-    both = folder.keep(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = folder.keep(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("id"), F.least("a", "m").alias("class")))
-    while True:
-        around = both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("class").alias("near"))
-        nearer = labels.join(around, labels["id"] == around["a"]).select("id", "class", F.least("class", "near").alias("near"))
-        ahead = labels.select(F.col("id").alias("near"), F.col("class").alias("far"))
-        step = folder.keep(nearer.join(ahead, "near").select("id", F.least("near", "far").alias("class"), (F.col("class") != F.least("near", "far")).alias("moved")))
-        labels = step.select("id", "class")
-        if step.where("moved").isEmpty():
-            return labels
-
-
-def _ranked(sketch: DataFrame, folder: _Folder) -> DataFrame:
-    """Members (band, id, facts, level) of all buckets that hold several documents.
-
-    Level 0 has one document of each bucket, the one that meets the most others in all its
-    buckets: the common source of many edited copies comes first. The others get levels
-    from 1 by a hash of their id, each level about four times as large as the one before.
+    Texts made of elements that many others have come first: the common source of edited
+    copies has no edits of its own.
     """
-    buckets = sketch.select("id", "facts", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = folder.keep(buckets.join(shared, "band"))
-    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
-    hubs = members.join(reach, "id").groupBy("band").agg(F.max_by("id", F.struct("reach", "id")).alias("hub"))
-    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    level = 1 + F.floor(F.log(4.0, F.greatest(share * F.col("n"), F.lit(1.0)))).cast("int")
-    return folder.keep(members.join(hubs, "band").select(
-        "band", "id", "facts", F.when(F.col("id") == F.col("hub"), 0).otherwise(level).alias("level")
-    ))
+    order = order_of(text)
+    text, weight = text[order], weight[order]
+    keys, code = distinct(element[order])
+    n = int(text[-1]) + 1
+    first = np.searchsorted(text, np.arange(n + 1))
+    sizes = np.bincount(text, weight, minlength=n)
+    common = np.bincount(text, np.bincount(code)[code], minlength=n) / np.maximum(np.diff(first), 1)
+    own = np.zeros(len(keys), np.int64)
+    left = [text, code, weight, len(np.unique(text))]
+
+    def near(one: int, rest: np.ndarray) -> np.ndarray:
+        if 2 * len(rest) < left[3]:
+            waits = np.zeros(n, dtype=bool)
+            waits[rest] = True
+            left[:3] = (x[waits[left[0]]] for x in left[:3])
+            left[3] = len(rest)
+        mine = slice(first[one], first[one + 1])
+        own[code[mine]] = weight[mine]
+        shared = np.bincount(left[0], np.minimum(left[2], own[left[1]]), minlength=n)[rest]
+        own[code[mine]] = 0
+        return shared >= similarity * (sizes[one] + sizes[rest] - shared)
+
+    present = np.flatnonzero(np.diff(first))
+    return spread(present[np.argsort(-common[present], kind="stable")], near)
+
+
+def _links(texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the ids of each group, found unit by unit."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, groups = table["id"], np.unique(table["class"].to_numpy(), return_inverse=True)[1]
+        text, element, weight = shingles(find_words(table["text"], lower=True))
+        order = order_of(groups[text])
+        text, element, weight = text[order], element[order], weight[order]
+        edges = np.flatnonzero(groups[text[1:]] != groups[text[:-1]]) + 1
+        a, b = [], []
+        for i, j in zip([0, *edges], [*edges, len(text)], strict=True):
+            members, place = np.unique(text[i:j], return_inverse=True)
+            if len(members) > 1:
+                one, root = similar_texts(place, element[i:j], weight[i:j], similarity)
+                a.append(members[one])
+                b.append(members[root])
+        none = np.zeros(0, np.int64)
+        return pa.table({"a": ids.take(pa.array(np.concatenate([none, *a]))), "b": ids.take(pa.array(np.concatenate([none, *b])))})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("unit", "class", "id", "text").groupBy("unit").applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def near_duplicates(
@@ -214,46 +179,26 @@ def near_duplicates(
     Z in lower case) have a weighted Jaccard similarity of at least ``similarity``.
     Documents with equal multisets form one node from the start, so copies make no pairs.
 
-    In each round, some documents of each band's bucket are compared with all others there
-    that are of another class so far, and are done with: one document in the first round,
-    about four times as many in each later one. The rounds end when no bucket holds two
-    documents of different classes that were not compared. Pairs that a
-    lower bound of their difference rules out are left out. So a group around a common source takes
-    pairs in proportion to its size; only documents that share a bucket and stay in
-    different classes are all compared with each other.
+    Documents that share a band, directly or through others, form a group. Its members are
+    compared in tasks of bounded size (see ``groups.deal``); a member that is linked drops
+    out of later comparisons there, so a group around a common source costs a few passes
+    over its texts, and no rows are made for pairs.
 
     Null, empty and blank texts have no shingles and stand alone. Rows with a null id are
-    left out. Rows of one id count as one document.
+    left out. Rows of one id count as one document; if their texts differ, one is used.
     """
-    folder = _Folder(docs)
+    folder = RunFolder(docs, "near-dedup")
     sketch = folder.keep(_sketch(docs, id_column, text_column, bands, rows))
     nodes = sketch.groupBy("digest", "digest2").agg(F.min("id").alias("node"))
     node_of = sketch.select("id", "digest", "digest2").join(nodes, ["digest", "digest2"]).select("id", "node")
-    members = _ranked(sketch.join(nodes.select("node").distinct(), sketch["id"] == F.col("node"), "left_semi"), folder)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = folder.keep(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    members = members.withColumn("class", F.col("id"))
-    links, tried, classes, level = None, None, None, 0
-    while not members.isEmpty():
-        hubs = members.where(F.col("level") == level).select("band", *(F.col(c).alias(f"hub_{c}") for c in ("id", "facts", "class")))
-        pairs = members.join(hubs, "band").where((F.col("class") != F.col("hub_class")) & _may_be_similar("facts", "hub_facts", similarity)).select(
-            F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")
-        ).distinct()
-        pairs = folder.keep(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        tried = pairs if tried is None else tried.union(pairs)
-        found = folder.keep(_similar(
-            pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), similarity
-        ))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = _components(links, folder)
-        members = members.where(F.col("level") > level).select("band", "id", "facts", "level")
-        members = members.withColumn("class", F.col("id")) if classes is None else members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        several = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = folder.keep(members.join(several.select("band"), "band", "left_semi"))
-        level += 1
-    classes = node_of.select("id", "node").join(classes.toDF("node", "class"), "node", "left") if classes is not None else node_of.withColumn("class", F.col("node"))
-    known = folder.keep_only(classes.select("id", F.coalesce("class", "node").alias("class")).distinct())
+    buckets = sketch.join(nodes.select("node"), sketch["id"] == F.col("node"), "left_semi").select("id", F.explode("bands").alias("band"))
+    heads = buckets.groupBy("band").agg(F.min("id").alias("head"))
+    shared = buckets.join(heads, "band").where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    groups = components(shared, folder)
+    members = folder.keep(deal(groups.join(sketch.select("id", "text_key", "size"), "id"), "class", "id", "size", _UNIT_SHINGLES))
+    texts = _texts(docs, id_column, text_column).join(members, ["id", "text_key"])
+    classes = components(folder.keep(_links(texts, similarity)), folder).toDF("node", "class")
+    known = folder.keep_only(node_of.join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class")))
     ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()
     return ids.join(known, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("class", "id").alias("class_id")

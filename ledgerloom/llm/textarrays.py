@@ -22,7 +22,15 @@ _SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
-_powers: dict[int, np.ndarray] = {}
+
+class _Tables(dict):
+    """Tables that each process makes for itself: a copy sent to another one is empty."""
+
+    def __reduce__(self) -> tuple:
+        return _Tables, ()
+
+
+_powers = _Tables()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
