@@ -17,7 +17,9 @@ from ledgerloom.llm import (
     line_rules,
     near_dedup,
     ngram_lm,
+    ranked_search,
     sharding,
+    simhash,
     substring_dedup,
     toxicity,
 )
@@ -86,6 +88,16 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(_documents(spark, folder))
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and the documents that near ones lead to."""
+    return simhash.near_fingerprints(_documents(spark, folder))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document under 13-word windows that an earlier document holds, cut out."""
     cleaned = substring_dedup.remove_repeats(_documents(spark, folder))
