@@ -196,7 +196,8 @@ def near_duplicates(
     shared = buckets.join(heads, "band").where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
     groups = components(shared, folder)
     members = folder.keep(deal(groups.join(sketch.select("id", "text_key", "size"), "id"), "class", "id", "size", _UNIT_SHINGLES))
-    texts = _texts(docs, id_column, text_column).join(members, ["id", "text_key"])
+    # Members grow with the input, so they aren't sent to every task at any size.
+    texts = _texts(docs, id_column, text_column).join(members.hint("merge"), ["id", "text_key"])
     classes = components(folder.keep(_links(texts, similarity)), folder).toDF("node", "class")
     known = folder.keep_only(node_of.join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class")))
     ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()
