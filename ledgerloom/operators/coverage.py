@@ -7,7 +7,10 @@ Rows outside that union are leftovers of failed runs and are never read as data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,10 +47,39 @@ def block_ranges(blocks: DataFrame) -> DataFrame:
 
 def common_ranges(commits: DataFrame, table: str, other: str) -> DataFrame:
     """Ranges ``from_block, to_block`` that both tables cover."""
-    a, b = merged_ranges(commits, table), merged_ranges(commits, other).toDF("lo", "hi")
-    return a.join(b, (F.col("from_block") <= F.col("hi")) & (F.col("lo") <= F.col("to_block"))).select(
-        F.greatest("from_block", "lo").alias("from_block"), F.least("to_block", "hi").alias("to_block")
-    )
+    own = merged_ranges(commits, table)
+    return subtract_ranges(own, subtract_ranges(own, merged_ranges(commits, other)))
+
+
+def subtract_ranges(ranges: DataFrame, covered: DataFrame) -> DataFrame:
+    """What of the disjoint ``ranges`` (``from_block, to_block``) the disjoint ``covered`` ones leave open."""
+    ends = [
+        df.select(F.explode(F.array(
+            F.struct(F.col("from_block").alias("at"), F.lit(wanted).alias("wanted"), F.lit(1 - wanted).alias("done")),
+            F.struct((F.col("to_block") + 1).alias("at"), F.lit(-wanted).alias("wanted"), F.lit(wanted - 1).alias("done")),
+        )).alias("end")).select("end.*")
+        for df, wanted in ((ranges, 1), (covered, 0))
+    ]
+    points = ends[0].union(ends[1]).groupBy("at").agg(F.sum("wanted").alias("wanted"), F.sum("done").alias("done"))
+    w = Window.orderBy("at")  # range ends only
+    inside = points.select("at", F.lead("at").over(w).alias("next"), *(F.sum(c).over(w).alias(c) for c in ("wanted", "done")))
+    return inside.where("wanted > 0 and done = 0").select(F.col("at").alias("from_block"), (F.col("next") - 1).alias("to_block"))
+
+
+def picker(ranges: DataFrame, stretches: int = 32) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose ``block_number`` lies in one of the ranges.
+
+    The ends of up to ``stretches`` + 1 stretches that hold all ranges are literals, so they
+    reach the Parquet scan; what lies between the ranges of a stretch is left out after it.
+    """
+    low, high = ranges.agg(F.min("from_block"), F.max("to_block")).first()
+    ends = []
+    if low is not None:
+        part = F.floor((F.col("from_block") - low) / ((high - low) // stretches + 1))
+        ends = ranges.groupBy(part).agg(F.min("from_block").alias("lo"), F.max("to_block").alias("hi")).select("lo", "hi").collect()
+    near = reduce(or_, (F.col("block_number").between(lo, hi) for lo, hi in ends), F.lit(False))
+    named = ranges.select(F.lit("picked").alias("table_name"), "from_block", "to_block")
+    return lambda df: committed_flag(df.where(near), named, "picked").where("_in").drop("_in")
 
 
 def committed_flag(df: DataFrame, commits: DataFrame, table: str, column: str = "block_number") -> DataFrame:

@@ -113,15 +113,19 @@ def gate_status(a: cov.Coverage, o: cov.Coverage, step: int) -> tuple[str, int |
 def remove_uncommitted(wh: Warehouse, table: str, date_column: str = "block_date") -> tuple[int, int]:
     """Delete rows outside the table's committed ranges; returns ``(removed, kept)``.
 
-    Only date partitions holding uncommitted rows are rewritten (with their committed
-    rows); partitions left empty are dropped. Coverage is unchanged.
+    Leftovers are younger than the last commit, so only files written since then (and up to
+    an hour before, as clocks differ) are read and counted. Only date partitions holding
+    uncommitted rows are rewritten (with their committed rows); partitions left empty are
+    dropped. Coverage is unchanged.
     """
     if not wh.exists(table):
         return 0, 0
     df = wh.read(table)
     if "block_number" not in df.columns or date_column not in df.columns:
         return 0, df.count()
-    flagged = cov.committed_flag(df, wh.commits(), table)
+    last = wh.commits().where(F.col("table_name") == table).agg(F.max("committed_at") - F.expr("INTERVAL 1 HOUR")).first()[0]
+    recent = df if last is None else df.where(F.col("_metadata.file_modification_time") >= F.lit(last))
+    flagged = cov.committed_flag(recent, wh.commits(), table)
     stats = flagged.groupBy(date_column).agg(
         F.count_if(~F.col("_in")).alias("_out"), F.count_if(F.col("_in")).alias("_kept")
     ).collect()
@@ -129,7 +133,7 @@ def remove_uncommitted(wh: Warehouse, table: str, date_column: str = "block_date
     kept = sum(r["_kept"] for r in stats)
     affected = [r[date_column] for r in stats if r["_out"] > 0]
     if affected:
-        keep = flagged.where(F.col(date_column).isin(affected) & F.col("_in")).drop("_in")
+        keep = cov.filter_committed(df.where(F.col(date_column).isin([d for d in affected if d]) | F.col(date_column).isNull()), wh.commits(), table)
         wh.replace_rows(table, keep, affected, date_column)
     return removed, kept
 
@@ -215,10 +219,11 @@ def retain_partitions(wh: Warehouse, table: str, keep: int, date_column: str = "
     """Keep the newest ``keep`` date partitions (-1 keeps all) and raise the covered lower
     bound to the smallest kept block. Returns the new lower bound."""
     df = wh.read(table)
-    if keep >= 0:
-        dates = [r[0] for r in df.select(date_column).distinct().orderBy(F.col(date_column).desc()).collect()]
-        wh.drop_partitions(table, date_column, dates[keep:])
-    lo = wh.read(table).agg(F.min("block_number")).first()[0]
-    if lo is not None and keep >= 0:
-        wh.set_lower_bound(table, lo)
+    if keep < 0:
+        return df.agg(F.min("block_number")).first()[0]
+    dates = [r[0] for r in df.select(date_column).distinct().orderBy(F.col(date_column).desc()).collect()]
+    lo = df.where(F.col(date_column).isin(dates[:keep])).agg(F.min("block_number")).first()[0]
+    if lo is not None:
+        wh.set_lower_bound(table, lo)  # first, so that no dropped block ever counts as covered
+    wh.drop_partitions(table, date_column, dates[keep:])
     return lo

@@ -6,17 +6,16 @@ commit log (``_load_commits``: ``table_name, frequent_type, from_block, to_block
 committed_at``). Readers trust only rows inside committed ranges, so a crash between a
 write and its commit leaves leftovers that the next run removes before loading.
 
-Rewrites of a date partition go through a checkpoint of the rows to keep, then a
-dynamic partition overwrite, so the rewrite never reads the files it replaces and
-Spark swaps each partition only when the job commits.
+A rewrite never touches the files it replaces. The new rows go to a folder of their own,
+then the table (or each partition) points there in one step, so a crash at any time loses
+no row and a reader never meets half a partition.
 """
 
 from __future__ import annotations
 
-import contextlib
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +37,6 @@ COMMIT_SCHEMA = StructType([
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
-@contextlib.contextmanager
-def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Overwrites in the block replace only the partitions they write."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 class Warehouse:
     """Catalog tables of one database, with a commit log of block coverage."""
 
@@ -58,6 +45,9 @@ class Warehouse:
             raise ValueError(f"invalid database name {database!r}")
         self.spark = spark
         self.database = database
+        self._made: dict[str, list[str]] = {}  # folders of this run, by table
+        self._places: dict[tuple, str] = {}  # where tables and partitions point since
+        self._waiting: dict[str, set[str]] = {}
         checkpoint_root(spark)
 
     @classmethod
@@ -138,9 +128,8 @@ class Warehouse:
     def overwrite(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole contents of a table; a write that fails leaves the old rows.
 
-        The new rows go to a folder of their own, then the table points there in one step.
-        The former files stay for readers that have begun. A table with date partitions
-        swaps them when the write commits, then drops those without new rows.
+        A table without partitions switches to its new rows in one step, a table with date
+        partitions date by date, then dates without new rows are dropped.
         """
         if not self.exists(table):
             self.append(table, df, partition_by)
@@ -148,36 +137,67 @@ class Warehouse:
             dates = [r[0] for r in self.read(table).select(*parts).distinct().collect()]
             self.replace_rows(table, df, dates, *parts)
         else:
-            root = self.spark.catalog.getDatabase(self.database).locationUri
-            path = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
-            typed = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.read(table).schema]
-            df.select(*typed).write.parquet(path)
+            path = self._write_aside(table, df)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(self.qualified(table))
+            self._settle(table, [(table, path)])
+
+    def _write_aside(self, table: str, df: DataFrame, *parts: str) -> str:
+        """Write rows in the table's types to a new folder beside it."""
+        root = self.spark.catalog.getDatabase(self.database).locationUri
+        path = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
+        typed = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.read(table).schema]
+        df.select(*typed).write.partitionBy(*parts).parquet(path)
+        self._made.setdefault(table, []).append(path)
+        return path
+
+    def _settle(self, table: str, moved: list[tuple]) -> None:
+        """After a switch, remove folders of this run that nothing has pointed to since the one before.
+
+        So readers that began before the last switch still find their files.
+        """
+        self.spark.catalog.refreshTable(self.qualified(table))
+        self._places.update(moved)
+        used = set(self._places.values())
+        spent = {path for path in self._made.get(table, []) if path not in used}
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in spent & self._waiting.get(table, set()):
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            self._made[table].remove(path)
+            spent.remove(path)
+        self._waiting[table] = spent
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions that occur in ``df`` (dynamic overwrite)."""
-        staged = df.checkpoint(eager=True)
-        with dynamic_partition_overwrite(self.spark):
-            staged.select(*self.columns(table)).write.insertInto(self.qualified(table), overwrite=True)
+        """Replace exactly the partitions that occur in ``df``."""
+        self.replace_rows(table, df, (), *self.partition_columns(table))
+
+    @staticmethod
+    def _partition(column: str, value: date | int | None) -> str:
+        literal = "NULL" if value is None else f"DATE'{value.isoformat()}'" if isinstance(value, date) else str(value)
+        return f"PARTITION (`{column}` = {literal})"
 
     def drop_partitions(self, table: str, column: str, values: Sequence[date]) -> None:
-        """Drop date partitions (their files go with them: tables are managed)."""
+        """Drop partitions (their files go with them: tables are managed)."""
         for v in values:
-            day = f"DATE'{v.isoformat()}'" if v else "NULL"
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({column} = {day})")
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {self._partition(column, v)}")
 
     def replace_rows(
         self, table: str, keep: DataFrame, affected_dates: Sequence[date], date_column: str = "block_date"
     ) -> None:
-        """Rewrite the affected date partitions to hold exactly ``keep`` and drop any
-        affected partition that ``keep`` leaves empty."""
-        staged = keep.checkpoint(eager=True)
-        remaining = {r[0] for r in staged.select(date_column).distinct().collect()}
-        if remaining:
-            with dynamic_partition_overwrite(self.spark):
-                staged.select(*self.columns(table)).write.insertInto(self.qualified(table), overwrite=True)
-        self.drop_partitions(table, date_column, [d for d in affected_dates if d not in remaining])
+        """Rewrite the affected partitions to hold exactly ``keep`` and drop any affected
+        partition that ``keep`` leaves empty."""
+        path = self._write_aside(table, keep, date_column)
+        written = self.spark.read.schema(self.read(table).schema).parquet(path).select(date_column).distinct()
+        moved = []
+        for (value,) in written.collect():
+            place = f"{path}/{date_column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+            part = self._partition(date_column, value)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {part} LOCATION '{place}'")
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} {part} SET LOCATION '{place}'")
+            moved.append(((table, value), path))
+        known = {value for (_, value), _ in moved}
+        self.drop_partitions(table, date_column, [d for d in affected_dates if d not in known])
+        self._settle(table, moved)
 
     def file_count(self, table: str) -> int:
         return self.read(table).select("_metadata.file_path").distinct().count()

@@ -7,6 +7,9 @@ scan of whatever a job selects.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHAIN_TABLES = (
@@ -36,20 +39,42 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+@dataclass(frozen=True)
+class Slice:
+    """A folder of which jobs see a part: ``pick`` filters the tables of blocks and what is in
+    them; ``tables`` stand in for stored ones. Goes wherever a folder does."""
+
+    folder: str
+    pick: Callable[[DataFrame], DataFrame] | None = None
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def whole(self) -> Slice:
+        """The same without the filter."""
+        return replace(self, pick=None)
+
+
 class ChainTables:
     """Lazy access to the stored tables of one chain folder, by attribute name."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | Slice):
         self.spark = spark
-        self.folder = folder
+        self.slice = folder if isinstance(folder, Slice) else Slice(folder)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in ALL_TABLES:
-            return read_table(self.spark, self.folder, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        df = self.slice.tables.get(name)
+        if df is None:
+            df = read_table(self.spark, self.slice.folder, name)
+        return self.slice.pick(df) if self.slice.pick and name in CHAIN_TABLES else df
+
+    @property
+    def whole(self) -> ChainTables:
+        """The tables without the filter of a slice."""
+        return ChainTables(self.spark, self.slice.whole())
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
