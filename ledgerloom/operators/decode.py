@@ -250,9 +250,9 @@ def envelope_columns() -> list[Column]:
     ]
 
 
-def decode_event(logs: DataFrame, spec: EventSpec) -> DataFrame:
-    """Decode the occurrences of one event from prepared logs."""
-    return logs.where(match_condition(spec)).select(*envelope_columns(), *_param_columns(spec))
+def decode_event(logs: DataFrame, spec: EventSpec, *more: str) -> DataFrame:
+    """Decode the occurrences of one event from prepared logs; ``more`` columns of the log go along."""
+    return logs.where(match_condition(spec)).select(*envelope_columns(), *_param_columns(spec), *more)
 
 
 def tag_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:

@@ -399,6 +399,35 @@ SELECT min(issuer) AS issuer, address, etf_ticker, bool_or(track_inflow) AS trac
        bool_or(track_outflow) AS track_outflow, bool_or(inverse_values) AS inverse_values
 FROM c GROUP BY address, etf_ticker"""
 
+FUND_WALLET_STATEMENT_SQL = _with(f"""{TRANSFER_CTES},
+{COMMITTED_TXS_CTE},
+wallets AS (
+    SELECT DISTINCT lower(trim(address)) AS wallet FROM address_labels
+    WHERE etf_ticker IS NOT NULL AND regexp_full_match(lower(trim(address)), '0x[0-9a-f]{{40}}')
+),
+moved AS (
+    SELECT t.contract_address AS asset, t.tx_hash, t.block_number, t.block_time, l.tx_index::BIGINT AS place,
+           t."from", t."to", t.value::BIGNUM AS amount, '0'::BIGNUM AS fee
+    FROM transfers t JOIN committed_logs l ON lower(l.tx_hash) = t.tx_hash AND l."index" = t.evt_index
+    UNION ALL
+    SELECT 'coin', lower(hash), block_number, block_time, "index"::BIGINT, lower("from"), lower("to"),
+           CASE WHEN success THEN replace(value::VARCHAR, '.', '') ELSE '0' END::BIGNUM,
+           (gas_used::HUGEINT * gas_price::HUGEINT)::VARCHAR::BIGNUM
+    FROM committed_txs
+),
+legs AS (
+    SELECT "to" AS wallet, asset, tx_hash, block_number, block_time, place, amount AS change FROM moved
+    UNION ALL
+    SELECT "from", asset, tx_hash, block_number, block_time, place, '0'::BIGNUM - amount - fee FROM moved
+),
+changes AS (
+    SELECT wallet, asset, tx_hash, min(block_number) AS block_number, min(block_time) AS block_time, min(place) AS place, sum(change) AS change
+    FROM legs JOIN wallets USING (wallet) GROUP BY ALL
+)""", """
+SELECT wallet, asset, tx_hash, block_number, block_time, change::VARCHAR AS change,
+       (sum(change) OVER (PARTITION BY wallet, asset ORDER BY block_number, place, tx_hash ROWS UNBOUNDED PRECEDING))::VARCHAR AS balance
+FROM changes""")
+
 CONTRACT_BALANCE_CALLS_SQL = _with("""calls AS (
     SELECT lower(contract_address) AS contract_address,
            '0x' || lower(substr(call_data, 35, 40)) AS holder, block_number, attempt, replied_at, result, error
@@ -1111,6 +1140,7 @@ def reference_sql() -> dict[str, str]:
         "daily_summary": DAILY_SUMMARY_SQL,
         "token_mint_burn_daily": TOKEN_MINT_BURN_DAILY_SQL,
         "fund_wallet_balances": FUND_WALLET_BALANCES_SQL,
+        "fund_wallet_statement": FUND_WALLET_STATEMENT_SQL,
         "table_profile": TABLE_PROFILE_SQL,
         "extract_transactions": EXTRACT_TRANSACTIONS_SQL,
         "extract_logs": EXTRACT_LOGS_SQL,

@@ -1,8 +1,8 @@
 """Time-grain rollups published only for buckets that every upstream fully covers.
 
 A bucket ``[t, t+g)`` is complete for a block-grain upstream when the upstream's
-committed range starts before ``t`` (its first block's time is earlier than ``t``, or
-it starts at block 0) and ends at or after ``t+g``. Partial first and last buckets
+committed range starts before ``t`` (its first block's time is earlier than ``t``) and
+ends at or after ``t+g``. Partial first and last buckets
 are withheld, so a rollup never publishes a number that a later load would change.
 """
 
@@ -27,7 +27,7 @@ from ledgerloom.sources.tables import ChainTables
 
 def block_time_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Time span of each table's committed block range."""
-    t = ChainTables(spark, folder)
+    t = ChainTables(spark, folder).whole
     known = cov.known_block_times(t.chain_blocks, t.block_payloads)
     return cov.block_time_bounds(t.load_commits, known)
 
@@ -39,9 +39,15 @@ class TimeSpan:
     to_time: datetime | None
 
 
-def upstream_spans(spark: SparkSession, folder: str, tables: list[str]) -> list[TimeSpan]:
-    """Time spans of the given upstream tables (one small row each, on the driver)."""
-    bounds = {r["table_name"]: r for r in block_time_bounds(spark, folder).collect()}
+def upstream_spans(spark: SparkSession, folder: str, tables: list[str], seconds: bool = False) -> list[TimeSpan]:
+    """Time spans of the given upstream tables (one small row each, on the driver).
+
+    ``seconds`` gives times as epoch seconds with fractions instead of timestamps.
+    """
+    rows = block_time_bounds(spark, folder)
+    if seconds:
+        rows = rows.withColumns({c: F.unix_micros(c) / 1e6 for c in ("from_time", "to_time")})
+    bounds = {r["table_name"]: r for r in rows.collect()}
     spans = []
     for name in tables:
         r = bounds.get(name)
@@ -49,50 +55,44 @@ def upstream_spans(spark: SparkSession, folder: str, tables: list[str]) -> list[
     return spans
 
 
-def complete_bucket_filter(bucket: Column, grain: str, spans: list[TimeSpan]) -> Column:
-    """Condition on a bucket-start column: true for buckets every span fully covers."""
+def complete_bucket_filter(bucket: Column, grain: str, spans: list[TimeSpan], from_genesis: bool = False) -> Column:
+    """Condition on a bucket-start column: true for buckets every span fully covers.
+
+    With ``from_genesis``, coverage from block 0 on also counts for its first bucket.
+    """
     width = timedelta(seconds=GRAIN_SECONDS[grain])
     cond = F.lit(True)
     for s in spans:
         if s.from_time is None or s.to_time is None:
             return F.lit(False)
         end_ok = bucket <= F.lit(s.to_time - width)
-        start_ok = F.lit(True) if s.from_block == 0 else bucket > F.lit(s.from_time)
+        start_ok = F.lit(True) if from_genesis and s.from_block == 0 else bucket > F.lit(s.from_time)
         cond = cond & start_ok & end_ok
     return cond
 
 
-def complete_day_filter(day: Column, spans: list[TimeSpan]) -> Column:
-    """Like :func:`complete_bucket_filter` for a ``date`` column of UTC days."""
-    return complete_bucket_filter(F.to_utc_timestamp(day.cast("timestamp"), "UTC"), "day", spans)
-
-
 def _day_start(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
 
 
-def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Blocks, transactions, logs and gas used per complete UTC day.
+def chain_summary(spark: SparkSession, folder: str, grain: str) -> DataFrame:
+    """Blocks, transactions, logs and gas used per complete UTC hour or day.
 
     Blocks count once per number and transactions once per hash, only inside their
-    table's committed ranges. The two sides aggregate separately to one row per day
-    before they meet, so the join is between two small day tables.
+    table's committed ranges. The two sides aggregate separately to one row per bucket
+    before they meet, so the join is between two small tables.
     """
     t = ChainTables(spark, folder)
     spans = upstream_spans(spark, folder, ["chain_blocks", "chain_txs"])
     blocks = cov.filter_committed(t.chain_blocks, t.load_commits, "chain_blocks")
     blocks = blocks.dropDuplicates(["block_number"])
     txs = tok.committed_transactions(t.chain_txs, t.load_commits)
-    per_block = blocks.groupBy(utc_day("block_time").alias("day")).agg(
-        F.count("*").alias("blocks"), F.sum("number_logs").cast("long").alias("logs")
-    )
-    per_tx = txs.groupBy(utc_day("block_time").alias("day")).agg(
-        F.count("*").alias("transactions"), F.sum("gas_used").cast("decimal(38,0)").alias("gas_used")
-    )
-    joined = per_block.join(per_tx, "day", "full")
-    keep = complete_bucket_filter(_day_start(F.col("day")), "day", spans)
-    return joined.where(keep).select(
-        "day",
+    bucket = utc_bucket("block_time", grain).alias("bucket")
+    per_block = blocks.groupBy(bucket).agg(F.count("*").alias("blocks"), F.sum("number_logs").cast("long").alias("logs"))
+    per_tx = txs.groupBy(bucket).agg(F.count("*").alias("transactions"), F.sum("gas_used").cast("decimal(38,0)").alias("gas_used"))
+    joined = per_block.join(per_tx, "bucket", "full")
+    return joined.where(complete_bucket_filter(F.col("bucket"), grain, spans)).select(
+        "bucket",
         F.coalesce("blocks", F.lit(0)).cast("long").alias("blocks"),
         F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
         F.coalesce("logs", F.lit(0)).cast("long").alias("logs"),
@@ -100,6 +100,11 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks, transactions, logs and gas used per complete UTC day."""
+    return chain_summary(spark, folder, "day").select(utc_day("bucket").alias("day"), "blocks", "transactions", "logs", "gas_used")
+
+
 def daily_active_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct token contracts with a transfer on each complete UTC day."""
     spans = upstream_spans(spark, folder, ["chain_logs"])
@@ -161,7 +166,7 @@ def hourly_transfer_counts(spark: SparkSession, folder: str) -> DataFrame:
     per_hour = transfers.groupBy(utc_bucket("block_time", "hour").alias("hour")).agg(
         F.count("*").alias("transfers"), F.count_distinct("contract_address").alias("contracts")
     )
-    return per_hour.where(complete_bucket_filter(F.col("hour"), "hour", spans))
+    return per_hour.where(complete_bucket_filter(F.col("hour"), "hour", spans, from_genesis=True))
 
 
 def rollup_complete_buckets(
