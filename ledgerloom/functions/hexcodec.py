@@ -192,44 +192,46 @@ def small_word_value(w: Column) -> Column:
     )
 
 
-def abi_dynamic_bytes(data_hex: Column, offset_word: Column) -> Column:
+def abi_place(data_hex: Column, offset_word: Column, base: Column | int = 0) -> Column:
+    """Where in ``data_hex`` an ABI offset leads, in digits from 0; NULL when past the end.
+
+    Offsets count from ``base``. Anything may stand in the data, so a number is cut to the
+    end before it is used as a position.
+    """
+    end = F.length(data_hex).cast("long")
+    place = F.least(small_word_value(offset_word), end) * 2 + base
+    return F.when(place < end, place)
+
+
+def abi_dynamic_bytes(data_hex: Column, offset_word: Column, base: Column | int = 0) -> Column:
     """Hex digits of an ABI dynamic value (string or bytes) inside ``data_hex``.
 
     ``data_hex`` has no prefix; ``offset_word`` is the head word holding the byte
-    offset. NULL when the offset or the length runs past the end of the data.
+    offset from ``base``. NULL when the offset or the length runs past the end of the data.
     """
-    size = F.length(data_hex) / 2
-    # anything may stand in the data: an offset or length beyond its end is cut to the end,
-    # where no word follows, before it is used as a position
-    offset = F.least(small_word_value(offset_word), F.length(data_hex).cast("long"))
-    length_word = F.substr(data_hex, offset * 2 + 1, F.lit(WORD_HEX))
-    length = F.least(small_word_value(length_word), F.length(data_hex).cast("long"))
-    fits = offset.isNotNull() & length.isNotNull() & ((offset + 32 + length) <= size)
-    return F.when(fits, F.substr(data_hex, offset * 2 + WORD_HEX + 1, length * 2))
+    return abi_list_items(data_hex, offset_word, 2, base)
 
 
-def abi_string(data_hex: Column, offset_word: Column) -> Column:
+def abi_string(data_hex: Column, offset_word: Column, base: Column | int = 0) -> Column:
     """An ABI ``string`` decoded as UTF-8, kept exactly; NULL when out of bounds or invalid."""
-    return hex_utf8(abi_dynamic_bytes(data_hex, offset_word))
+    return hex_utf8(abi_dynamic_bytes(data_hex, offset_word, base))
 
 
-def abi_tail(data_hex: Column, offset_word: Column) -> Column:
+def abi_tail(data_hex: Column, offset_word: Column, base: Column | int = 0) -> Column:
     """The digits of ``data_hex`` from an ABI offset on; empty when it lies past the end."""
     end = F.length(data_hex).cast("long")
-    offset = F.least(F.coalesce(small_word_value(offset_word), end), end)
-    return F.substr(data_hex, F.least(offset * 2, end) + 1, end)
+    return F.substr(data_hex, F.coalesce(abi_place(data_hex, offset_word, base), end) + 1, end)
 
 
-def abi_list_items(data_hex: Column, offset_word: Column, width: int) -> Column:
+def abi_list_items(data_hex: Column, offset_word: Column, width: int, base: Column | int = 0) -> Column:
     """The digits of all items of an ABI list, each ``width`` digits long.
 
     NULL when the offset, the length or the items run past the end of the data.
     """
-    tail = abi_tail(data_hex, offset_word)
-    end = F.length(tail).cast("long")
-    need = F.least(small_word_value(F.substr(tail, F.lit(1), F.lit(WORD_HEX))), end) * width
-    items = F.substr(tail, F.lit(WORD_HEX + 1), F.least(need, end))
-    return F.when((end >= WORD_HEX) & (F.length(items) == need), items)
+    end = F.length(data_hex).cast("long")
+    place = abi_place(data_hex, offset_word, base)
+    need = F.least(small_word_value(F.substr(data_hex, place + 1, F.lit(WORD_HEX))), end) * width
+    return F.when(place + WORD_HEX + need <= end, F.substr(data_hex, F.least(place + WORD_HEX, end) + 1, F.least(need, end)))
 
 
 def word_bytes_until_zero(w: Column) -> Column:

@@ -182,42 +182,64 @@ def _static_value(kind: str, w: Column) -> Column:
     raise ValueError(f"unsupported ABI type {kind}")
 
 
+def _items(text: Column, width: int) -> Column:
+    """Text cut into pieces of ``width`` characters, in one pass."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(.{{{width}}})"), F.lit(1))
+
+
 def abi_value(p: Param, data: Column, at: int = 0) -> Column:
     """The parameter whose place in ``data`` starts at word ``at``.
 
     ``data`` is the hex digits of the enclosing tuple, from its first word on. Lists become
-    arrays and tuples structs. A value that runs past the data is NULL.
+    arrays and tuples structs. A value that runs past the data is NULL, and so is a list
+    with such an item; a list inside another one is NULL on its own.
     """
     size = 64 * p.words
     place = F.substr(data, F.lit(64 * at + 1), F.lit(size))
+    if p.dynamic:
+        return _behind_offset(p, data, place)
+    if p.item:
+        return F.transform(_items(F.when(F.length(place) == size, place), 64 * p.item.words), lambda text: abi_value(p.item, text))
+    return _tuple_value(p, place) if p.components else _static_value(p.type, place)
+
+
+def _tuple_value(p: Param, inner: Column) -> Column:
+    values, word = [], 0
+    for c in p.components:
+        values.append(abi_value(c, inner, word).alias(c.name))
+        word += c.words
+    return F.when(F.length(inner) >= 64 * word, F.struct(*values))
+
+
+def _behind_offset(p: Param, data: Column, offset: Column, base: Column | int = 0) -> Column:
+    """A dynamic parameter, given the word with its offset from digit ``base`` of ``data``.
+
+    Inner values are read where they lie in ``data``, so a long list isn't copied for each item.
+    """
     if p.type == "string":
-        return hx.abi_string(data, place)
+        return hx.abi_string(data, offset, base)
     if p.type == "bytes":
-        raw = hx.abi_dynamic_bytes(data, place)
-        return F.when(raw.isNotNull(), F.concat(F.lit("0x"), raw))
-    if p.item:
-        if p.item.dynamic:
-            raise ValueError(f"lists of {p.item.canonical} are not supported")
-        width = 64 * p.item.words
-        if p.length is None:
-            place = hx.abi_list_items(data, place, width)
-        else:
-            place = F.when(F.length(place) == size, place)
-        # one pass cuts the text into items
-        items = F.regexp_extract_all(place, F.lit(f"(?s)(.{{{width}}})"), F.lit(1))
-        return F.transform(items, lambda text: abi_value(p.item, text))
-    if p.components:
-        inner = hx.abi_tail(data, place) if p.dynamic else place
-        values, word = [], 0
-        for c in p.components:
-            values.append(abi_value(c, inner, word).alias(c.name))
-            word += c.words
-        return F.when(F.length(inner) >= 64 * word, F.struct(*values))
-    return _static_value(p.type, place)
+        return F.concat(F.lit("0x"), hx.abi_dynamic_bytes(data, offset, base))
+    if not p.item:
+        return _tuple_value(p, hx.abi_tail(data, offset, base))
+    if not p.item.dynamic:
+        return F.transform(_items(hx.abi_list_items(data, offset, 64 * p.item.words, base), 64 * p.item.words), lambda text: abi_value(p.item, text))
+    start = hx.abi_place(data, offset, base)
+    if p.length is None:  # offsets of the items follow the length, and count from there
+        words, start = hx.abi_list_items(data, offset, 64, base), start + 64
+    else:
+        words = F.substr(data, start + 1, F.lit(64 * p.length))
+        words = F.when(F.length(words) == 64 * p.length, words)
+    offsets = _items(words, 64)
+    values = F.transform(offsets, lambda word: _behind_offset(p.item, data, word, start))
+    if p.item.type in ("string", "bytes"):
+        return F.when(~F.exists(offsets, lambda word: hx.abi_dynamic_bytes(data, word, start).isNull()), values)
+    return values
 
 
 def _param_columns(spec: EventSpec) -> list[Column]:
-    data = hx.strip_hex(F.col("data"))
+    """One column per parameter; ``data`` has to be stripped of its prefix."""
+    data = F.col("data")
     cols = []
     topic_no = 2
     word = 0
@@ -252,7 +274,8 @@ def envelope_columns() -> list[Column]:
 
 def decode_event(logs: DataFrame, spec: EventSpec, *more: str) -> DataFrame:
     """Decode the occurrences of one event from prepared logs; ``more`` columns of the log go along."""
-    return logs.where(match_condition(spec)).select(*envelope_columns(), *_param_columns(spec), *more)
+    matching = logs.where(match_condition(spec)).withColumn("data", hx.strip_hex("data"))
+    return matching.select(*envelope_columns(), *_param_columns(spec), *more)
 
 
 def tag_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
@@ -272,7 +295,7 @@ def tag_events(logs: DataFrame, specs: list[EventSpec]) -> DataFrame:
 
 def decode_tagged(tagged: DataFrame, spec: EventSpec) -> DataFrame:
     """Decode one event from logs already tagged by :func:`tag_events`."""
-    return tagged.where(F.col("event_name") == spec.table_name).select(
+    return tagged.where(F.col("event_name") == spec.table_name).withColumn("data", hx.strip_hex("data")).select(
         *envelope_columns(), *_param_columns(spec)
     )
 
@@ -281,6 +304,7 @@ ERC20_TRANSFER = event_spec("erc20", "Transfer")
 ERC20_APPROVAL = event_spec("erc20", "Approval")
 POOL_SWAP = event_spec("pool", "Swap")
 BOARD_NOTE = event_spec("board", "Note")
+BOARD_DIGEST = event_spec("board", "Digest")
 GRANT_ALLOTMENT = event_spec("grants", "Allotment")
 KNOWN_EVENTS = [ERC20_TRANSFER, ERC20_APPROVAL, POOL_SWAP, BOARD_NOTE]
 

@@ -45,6 +45,13 @@ def decode_allotment_events(spark: SparkSession, folder: str) -> DataFrame:
     return dec.decode_event(logs, dec.GRANT_ALLOTMENT).drop("block_date", "updated_time")
 
 
+def decode_digest_events(logs: DataFrame) -> DataFrame:
+    """Board ``Digest`` events: the texts of an hour's notes, and their ids by author."""
+    from ledgerloom.functions.timebuckets import utc_hour
+
+    return dec.decode_event(dec.latest_logs(logs), dec.BOARD_DIGEST).select("board", utc_hour("block_time").alias("hour"), "texts", "ids")
+
+
 def decode_multi_event(spark: SparkSession, folder: str) -> DataFrame:
     """All four known events decoded from one pass over the logs.
 

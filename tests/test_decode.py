@@ -130,11 +130,23 @@ def test_lists_and_tuples(spark):
         assert (r.recipients, r.amounts, r.terms and tuple(r.terms)) == (recipients, amounts, terms), i
 
 
-def test_lists_of_dynamic_items_are_refused(spark):
-    spec = dec.event_spec("made_up", "Names", [
-        {"type": "event", "name": "Names", "inputs": [{"name": "names", "type": "string[]", "indexed": False}]}])
-    with pytest.raises(ValueError, match="not supported"):
-        dec.decode_event(logs_frame(spark, []), spec)
+def test_lists_of_dynamic_items(spark):
+    """Texts and inner lists are found through their offsets; broken ones give NULL."""
+    word = lambda n: f"{n:064x}"
+    texts = lambda second=96, size=2: word(2) + word(64) + word(second) + word(0) + word(size) + b"ok".hex().ljust(64, "0")
+    ids = lambda first=64, n=2: word(n) + word(first) + word(96) + word(0) + word(1) + word(7)
+    far = 1 << 255
+    cases = [
+        (texts(), ids(), ["", "ok"], [[], ["7"]]),
+        (texts(second=far), ids(first=far), None, [None, ["7"]]),
+        (texts(size=4000), ids(n=far), None, None),
+        (word(0), word(0), [], []),
+    ]
+    data = [f"0x{word(64)}{word(64 + len(a) // 2)}{a}{b}" for a, b, _, _ in cases] + [f"0x{word(far)}{word(1 << 31)}"]
+    topics = [dec.BOARD_DIGEST.topic0, topic_of(BOB)]
+    logs = dec.latest_logs(logs_frame(spark, [log(1, i, OTHER, topics, d) for i, d in enumerate(data)]))
+    got = {r.evt_index: (r.board, r.texts, r.ids) for r in dec.decode_event(logs, dec.BOARD_DIGEST).collect()}
+    assert got == {i: (BOB, *c[2:]) for i, c in enumerate([*cases, (None, None, None, None)])}
 
 
 def test_pool_volume_counts_each_leg_once(spark, tmp_path):
