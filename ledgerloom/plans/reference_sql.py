@@ -558,6 +558,40 @@ WHERE (b.from_time < to_timestamp(floor(epoch(t.block_time) / 3600) * 3600) OR b
 GROUP BY 1""")
 
 
+HOURLY_POOL_PRICES_SQL = _with(f"""{COMMITTED_LOGS_CTE},
+{SWAP_CTES},
+{KNOWN_BLOCKS_CTE},
+bounds AS (
+    SELECT s.from_block,
+           (SELECT min(block_time) FROM known k WHERE k.block_number BETWEEN s.from_block AND s.to_block) AS from_time,
+           (SELECT max(block_time) FROM known k WHERE k.block_number BETWEEN s.from_block AND s.to_block) AS to_time
+    FROM span s WHERE s.table_name = 'chain_logs'
+),
+timed AS (SELECT *, to_timestamp(floor(epoch(block_time) / 3600) * 3600) AS hour, price::BIGNUM AS n FROM swaps)""", """
+SELECT contract_address AS pool, hour, arg_min(n, (block_number, evt_index, tx_hash))::VARCHAR AS open, max(n)::VARCHAR AS high,
+       min(n)::VARCHAR AS low, arg_max(n, (block_number, evt_index, tx_hash))::VARCHAR AS close, count(*) AS swaps
+FROM timed, bounds b
+WHERE (b.from_time < hour OR b.from_block = 0) AND b.to_time >= hour + INTERVAL 1 HOUR
+GROUP BY 1, 2""")
+
+NFT_OWNERS_SQL = _with(f"""{COMMITTED_LOGS_CTE},
+moved AS (
+    SELECT lower(contract_address) AS contract_address, lower(topic4) AS topic4, '0x' || right(lower(topic3), 40) AS recipient,
+           block_number, "index" AS i, lower(tx_hash) AS tx_hash, block_time
+    FROM (SELECT * FROM committed_logs UNION ALL BY NAME (
+        SELECT * FROM supply_logs QUALIFY row_number() OVER (PARTITION BY lower(tx_hash), "index" ORDER BY updated_time DESC) = 1)) l
+    WHERE lower(topic1) = '{TRANSFER_TOPIC}' AND topic2 IS NOT NULL AND topic3 IS NOT NULL AND topic4 IS NOT NULL
+),
+ids AS (
+    SELECT topic4, coalesce(sum(p) FILTER (WHERE ((('0x' || substr(topic4, 66 - (i // 4), 1))::INTEGER >> (i % 4)) & 1) = 1), '0'::BIGNUM) AS token_id
+    FROM (SELECT DISTINCT topic4 FROM moved) m CROSS JOIN pow2 GROUP BY 1
+)""", """
+SELECT contract_address, token_id::VARCHAR AS token_id, nullif(recipient, '0x0000000000000000000000000000000000000000') AS owner,
+       block_number AS since_block, block_time AS since_time, transfers
+FROM (SELECT *, count(*) OVER (PARTITION BY contract_address, topic4) AS transfers FROM moved
+      QUALIFY row_number() OVER (PARTITION BY contract_address, topic4 ORDER BY block_number DESC, i DESC, tx_hash DESC) = 1) m
+JOIN ids USING (topic4)""")
+
 LABELLED_FLOWS_SQL = _with(f"""{TOKEN_TRANSFER_CTES},
 labels AS (
     SELECT DISTINCT etf_ticker, lower(trim(address)) AS address, track_inflow, track_outflow, inverse_values
@@ -1135,6 +1169,8 @@ def reference_sql() -> dict[str, str]:
         "check_row_rules": CHECK_ROW_RULES_SQL,
         "daily_active_contracts": DAILY_ACTIVE_CONTRACTS_SQL,
         "hourly_transfer_counts": HOURLY_TRANSFER_COUNTS_SQL,
+        "hourly_pool_prices": HOURLY_POOL_PRICES_SQL,
+        "nft_owners": NFT_OWNERS_SQL,
         "labelled_flows": LABELLED_FLOWS_SQL,
         "daily_token_volume": DAILY_TOKEN_VOLUME_SQL,
         "daily_summary": DAILY_SUMMARY_SQL,

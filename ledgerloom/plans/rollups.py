@@ -20,7 +20,7 @@ from ledgerloom.operators import coverage as cov
 from ledgerloom.operators import decode as dec
 from ledgerloom.operators import tokens as tok
 from ledgerloom.operators.common import trimmed
-from ledgerloom.plans.events import clean_labels, committed_logs, decode_erc20_transfers
+from ledgerloom.plans.events import clean_labels, committed_logs, decode_erc20_transfers, decode_pool_swaps
 from ledgerloom.plans.tokens import token_transfers
 from ledgerloom.sources.tables import ChainTables
 
@@ -169,12 +169,19 @@ def hourly_transfer_counts(spark: SparkSession, folder: str) -> DataFrame:
     return per_hour.where(complete_bucket_filter(F.col("hour"), "hour", spans, from_genesis=True))
 
 
-def rollup_complete_buckets(
-    df: DataFrame, grain: str, aggs: list[Column], spans: list[TimeSpan], time_col: str = "block_time"
-) -> DataFrame:
-    """Aggregate ``df`` per UTC ``grain`` bucket, keeping only complete buckets."""
-    bucket = utc_bucket(time_col, grain).alias("bucket")
-    return df.groupBy(bucket).agg(*aggs).where(complete_bucket_filter(F.col("bucket"), grain, spans))
+def hourly_pool_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """First, highest, lowest and last price of each swap pool in each complete UTC hour.
+
+    Prices are whole numbers of up to 78 digits; padded with zeros they compare as text.
+    """
+    spans = upstream_spans(spark, folder, ["chain_logs"])
+    swaps = decode_pool_swaps(spark, folder).withColumn("price", F.lpad("price", 78, "0"))
+    place = F.struct("block_number", "evt_index", "tx_hash")
+    per_hour = swaps.groupBy(F.col("contract_address").alias("pool"), utc_bucket("block_time", "hour").alias("hour")).agg(
+        F.min_by("price", place).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", place).alias("close"), F.count("*").alias("swaps"),
+    ).where(complete_bucket_filter(F.col("hour"), "hour", spans, from_genesis=True))
+    return per_hour.withColumns({c: F.regexp_replace(c, "^0+(?=.)", "") for c in ("open", "high", "low", "close")})
 
 
 def label_dimension(labels: DataFrame) -> DataFrame:

@@ -22,16 +22,17 @@ from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.tables import Slice
 
 
-def complete_time(spans: list, grain: str) -> tuple[int, int] | None:
+def complete_time(spans: list, grain: str, from_genesis: bool = False) -> tuple[int, int] | None:
     """First and last second of the buckets that all spans cover fully; None if there are none.
 
     A span covers a bucket if it starts before the bucket does, as its first second may be
-    incomplete, and reaches its end.
+    incomplete, and reaches its end. With ``from_genesis``, a span from block 0 on also
+    covers the bucket in which it starts.
     """
     width = GRAIN_SECONDS[grain]
     if not spans or any(s.from_time is None or s.to_time is None for s in spans):
         return None
-    low = max(int(s.from_time // width) * width + width for s in spans)
+    low = max(int(s.from_time // width) * width + (0 if from_genesis and s.from_block == 0 else width) for s in spans)
     high = min(int(s.to_time // width) * width for s in spans) - 1
     return (low, high) if low <= high else None
 
@@ -44,7 +45,8 @@ def _start(bucket: str, df: DataFrame) -> Column:
 
 
 def extend(
-    wh: Warehouse, table: str, grain: str, folder: str | Slice, upstreams: list[str], build: Callable[[Slice], DataFrame], bucket: str = "bucket"
+    wh: Warehouse, table: str, grain: str, folder: str | Slice, upstreams: list[str], build: Callable[[Slice], DataFrame], bucket: str = "bucket",
+    from_genesis: bool = False,
 ) -> DataFrame:
     """Add the complete buckets that ``table`` does not cover yet; stored ones stay as they are.
 
@@ -58,7 +60,7 @@ def extend(
         timed = stored.withColumn("_start", _start(bucket, stored))
         if not cov.filter_uncommitted(timed, wh.commits(), table, "_start").isEmpty():
             wh.overwrite(table, cov.filter_committed(timed, wh.commits(), table, "_start").drop("_start"))
-    complete = complete_time(upstream_spans(wh.spark, source, upstreams, seconds=True), grain)
+    complete = complete_time(upstream_spans(wh.spark, source, upstreams, seconds=True), grain, from_genesis)
     span = wh.spark.createDataFrame([complete] if complete else [], "from_block long, to_block long")
     new = [(r.from_block, r.to_block) for r in cov.subtract_ranges(span, covered).collect()]  # a few intervals
     if new or not wh.exists(table):

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import hexcodec as hx
 from ledgerloom.operators import decode as dec
 from ledgerloom.operators import tokens as tok
+from ledgerloom.operators.coverage import filter_committed
 from ledgerloom.plans.events import decode_erc20_transfers
 from ledgerloom.sources.tables import ChainTables
 
@@ -156,3 +158,24 @@ def fund_wallet_balances(spark: SparkSession, folder: str) -> DataFrame:
     balances = token_holder_balances(spark, folder)
     joined = balances.join(labels, balances["holder"] == labels["address"])
     return joined.select("etf_ticker", "holder", "contract_address", "balance", "transfers")
+
+
+def nft_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Current owner of every NFT (NULL once burned), and since when.
+
+    Transfers carry the signature of token transfers, with the token id as a fourth topic.
+    """
+    t = ChainTables(spark, folder)
+    logs = filter_committed(t.chain_logs, t.load_commits, "chain_logs").unionByName(t.supply_logs)
+    moved = dec.latest_logs(logs, [dec.ERC20_TRANSFER]).where(
+        (F.lower("topic1") == dec.ERC20_TRANSFER.topic0) & F.col("topic2").isNotNull() & F.col("topic3").isNotNull() & F.col("topic4").isNotNull()
+    )
+    last = F.struct("block_number", "index", "tx_hash", hx.topic_address("topic3").alias("owner"), "block_time")
+    held = moved.groupBy(F.lower("contract_address").alias("contract_address"), F.lower("topic4").alias("topic4")).agg(
+        F.max(last).alias("last"), F.count("*").alias("transfers")
+    )
+    owner = F.col("last.owner")
+    return held.select(
+        "contract_address", hx.uint_text(hx.strip_hex("topic4")).alias("token_id"), F.when(owner != "0x" + "0" * 40, owner).alias("owner"),
+        F.col("last.block_number").alias("since_block"), F.col("last.block_time").alias("since_time"), "transfers",
+    )
