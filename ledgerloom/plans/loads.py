@@ -215,6 +215,25 @@ def repair_range(wh: Warehouse, table: str, build: Builder, lo: int, hi: int, da
     wh.replace_rows(table, kept.unionByName(fresh), affected, date_column)
 
 
+def replace_blocks(wh: Warehouse, table: str, blocks: DataFrame, fresh: DataFrame, date_column: str = "block_date") -> None:
+    """Make ``fresh`` the only rows of the given ``blocks`` (``block_number``) in a table.
+
+    Blocks that the table doesn't hold yet are appended. Otherwise the dates concerned are
+    written anew, each switching to its new files in one step.
+    """
+    if wh.exists(table):
+        current = wh.read(table)
+        pick = cov.picker(cov.block_ranges(blocks))
+        dates = {r[0] for r in pick(current).select(date_column).distinct().collect()}
+        if dates:
+            dates |= {r[0] for r in fresh.select(date_column).distinct().collect()}
+            concerned = current.where(F.col(date_column).isin([d for d in dates if d]) | F.col(date_column).isNull())
+            kept = concerned.join(blocks, "block_number", "left_anti").select(*current.columns)
+            wh.replace_rows(table, kept.unionByName(fresh.select(*current.columns)), sorted(dates, key=str), date_column)
+            return
+    wh.append(table, fresh, (date_column,))
+
+
 def retain_partitions(wh: Warehouse, table: str, keep: int, date_column: str = "block_date") -> int | None:
     """Keep the newest ``keep`` date partitions (-1 keeps all) and raise the covered lower
     bound to the smallest kept block. Returns the new lower bound."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from ledgerloom.operators import coverage as cov
 from ledgerloom.operators import extract as ex
+from ledgerloom.plans.loads import replace_blocks
 from ledgerloom.plans.warehouse import Warehouse
 
 TXS, LOGS = "chain_txs", "chain_logs"
@@ -70,12 +71,7 @@ def repair_reorged(wh: Warehouse, blocks_raw: DataFrame, receipts_raw: DataFrame
     counts = []
     for table, rows in fresh.items():
         rows = rows.checkpoint(eager=True)
-        current = wh.read(table)
-        dates = {r[0] for df in (of_repaired(current), rows) for r in df.select("block_date").distinct().collect()}
-        if dates:
-            on_dates = current.where(F.col("block_date").isin([d for d in dates if d]) | F.col("block_date").isNull())
-            kept = on_dates.join(repaired, "block_number", "left_anti").select(*current.columns)
-            wh.replace_rows(table, kept.unionByName(rows.select(*current.columns)), sorted(dates, key=str))
+        replace_blocks(wh, table, repaired, rows)
         counts.append(rows.groupBy("block_number").agg(F.count("*").alias(f"new_{table.removeprefix('chain_')}")))
     done = F.col("done").isNotNull()
     report = reduce(lambda df, new: df.join(new, "block_number", "left"), counts, stale.join(repaired.withColumn("done", F.lit(True)), "block_number", "left"))

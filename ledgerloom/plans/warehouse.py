@@ -119,6 +119,7 @@ class Warehouse:
         """Append rows, creating the table (partitioned by ``partition_by``) on first write."""
         if self.exists(table):
             df.select(*self.columns(table)).write.insertInto(self.qualified(table))
+            self.spark.catalog.refreshTable(self.qualified(table))  # rows of a stream come from another session
         else:
             writer = df.write.format("parquet").mode("append")
             if partition_by:

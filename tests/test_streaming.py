@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.timebuckets import utc_hour
 from ledgerloom.operators import extract as ex
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.sources.tables import ChainTables
 from ledgerloom.streaming import blocks as sb
+from ledgerloom.streaming import warehouse as sw
+from tests.rows import rows_match, spark_rows
 
 T0 = dt.datetime(2025, 9, 1, 0, 0, 0)
 
@@ -84,3 +87,25 @@ def test_stream_hourly_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in wh.read(sb.HOURLY).select("hour", "blocks", "transactions", "logs").collect())
     assert got == expected
     assert len(got) > 10
+
+
+def test_warehouse_follows_payloads_in_any_order(spark, sf0001, tmp_path):
+    """Files arrive one by one, blocks and receipts apart, newer versions before older ones."""
+    t = ChainTables(spark, sf0001)
+    raw = {"blocks": t.block_payloads, "receipts": t.receipt_payloads}
+    wh, checkpoint = Warehouse.create(spark), str(tmp_path / "checkpoint")
+    wh.adopt("token_registry", t.token_registry, ())
+    for part, order in enumerate((("receipts", 2), ("blocks", 1), ("blocks", 0), ("receipts", 1), ("blocks", 2), ("receipts", 0))):
+        name, third = order
+        rows = raw[name].where(F.pmod(F.xxhash64("block_number", F.unix_micros("updated_time")), F.lit(3)) == third)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        if part % 3 == 2:
+            stream = sw.payload_stream(
+                spark.readStream.schema(sb.PAYLOAD_BLOCK_SCHEMA).parquet(f"{tmp_path}/blocks"),
+                spark.readStream.schema(sb.PAYLOAD_RECEIPT_SCHEMA).parquet(f"{tmp_path}/receipts"),
+            )
+            sw.stream_warehouse(wh, stream, t.call_replies, checkpoint).awaitTermination()
+    sw.refresh_blocks(wh, t.block_payloads.select("block_number").distinct().limit(20), t.call_replies)  # as after a stop
+    for table, rows in (("chain_txs", ex.extract_transactions(*raw.values())), ("chain_logs", ex.extract_logs(raw["receipts"]))):
+        problem = rows_match(spark_rows(wh.read(table), rows.columns), spark_rows(rows, rows.columns))
+        assert problem is None, problem
