@@ -9,8 +9,9 @@ Smoothing is interpolated absolute discounting. A word that follows context ``v`
 
     P(w | v) = max(c(v w) - D, 0) / c(v) + D * t(v) / c(v) * P(w)
 
-with ``t(v)`` the number of different words seen after ``v``. ``P(w)`` is discounted
-likewise; what it sets free is the probability of a word that training has not seen. The
+with ``t(v)`` the number of different words seen after ``v``. D is the same for all contexts,
+so scores don't depend on how the model is split. ``P(w)`` is discounted by how many words
+the corpus holds once and twice; what this sets free is the probability of a word that training has not seen. The
 probabilities of all known words and "an unseen word" add up to one.
 """
 
@@ -28,6 +29,7 @@ from ledgerloom.llm.textarrays import distinct, find_words
 # Marks before the first and after the last word of a text.
 BEGIN, END = np.uint64(0x0123456789ABCDEF), np.uint64(0xFEDCBA9876543210)
 
+PAIR_DISCOUNT = 0.75
 STEPS = 4000  # quantisation steps of a factor of ten
 NEVER = np.uint16(65535)
 
@@ -102,10 +104,9 @@ class _Trie:
         owner = pairs.astype(np.int64) // self.width
         events = np.bincount(owner, times, minlength=len(vocabulary))
         kinds = np.bincount(owner, minlength=len(vocabulary))
-        free = discount(int((times == 1).sum()), int((times == 2).sum()))
-        self.direct = mapped(quantise((times - free) / events[owner]))
+        self.direct = mapped(quantise((times - PAIR_DISCOUNT) / events[owner]))
         # a context that training never saw leaves all to the single words
-        self.backoff = mapped(quantise(np.where(events > 0, free * kinds / np.maximum(events, 1), 1.0)))
+        self.backoff = mapped(quantise(np.where(events > 0, PAIR_DISCOUNT * kinds / np.maximum(events, 1), 1.0)))
 
     def look_up(self, keys: np.ndarray, runs: np.ndarray, follower: np.ndarray) -> bytes:
         place, _ = self.vocabulary.successor(keys)
