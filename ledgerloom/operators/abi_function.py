@@ -178,11 +178,12 @@ def register_answered_function(
 ) -> str:
     """Register the SQL function of one ABI over stored call replies; returns its name.
 
-    Addresses in the argument are in lower case. A call without a successful reply is NULL.
+    Hex text in the argument may be in any case. A call without a successful reply is NULL.
     """
     fname = name or abi_name
     _answered(abi if abi is not None else load_abi(abi_name), replies).createOrReplaceTempView(f"{fname}_answers")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {fname}(request STRING) RETURNS STRING
-        RETURN (SELECT max(value) FROM {fname}_answers WHERE call = request)""")
+        RETURN (SELECT max(value) FROM {fname}_answers 
+                WHERE call = array_join(transform(split(request, ' '), x -> if(lower(x) LIKE '0x%', lower(x), x)), ' '))""")
     return fname

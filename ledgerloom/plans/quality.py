@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from ledgerloom.functions.timebuckets import utc_day
 from ledgerloom.operators import coverage as cov
-from ledgerloom.operators.common import check_rows
+from ledgerloom.operators.common import latest_per_key, check_rows
 from ledgerloom.plans.events import decode_erc20_transfers
 from ledgerloom.sources.tables import ChainTables
 
@@ -243,8 +243,10 @@ def check_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     blocks = _committed_for_all(t.chain_blocks, t.load_commits, scope).dropDuplicates(["block_number"])
     txs = _committed_for_all(t.chain_txs, t.load_commits, scope).select(
         "block_number", F.lower("hash").alias("hash")).distinct()
-    logs = _committed_for_all(t.chain_logs, t.load_commits, scope).select(
-        "block_number", F.lower("tx_hash").alias("tx_hash"), "index").dropDuplicates(["tx_hash", "index"])
+    logs = latest_per_key(
+        _committed_for_all(t.chain_logs, t.load_commits, scope).select("block_number", F.lower("tx_hash").alias("tx_hash"), "index", "updated_time"),
+        ["tx_hash", "index"], [F.col("updated_time").desc()],
+    )
 
     orphans = logs.join(txs, (logs["block_number"] == txs["block_number"]) & (logs["tx_hash"] == txs["hash"]), "left_anti")
     orphan_row = orphans.agg(F.count("*").alias("v")).select(
@@ -325,18 +327,17 @@ def check_payload(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerloom.operators import extract as ex
 
     t = ChainTables(spark, folder)
-    blocks = ex.block_payload_facts(t.block_payloads)
-    block_checks = check_rows([
-        ("blocks_invalid_json", ~F.col("_valid")),
-        ("block_missing_keys", F.col("_valid") & F.col("_missing_block_key")),
-        ("block_count_mismatch", F.col("_valid") & (F.col("_tx_count") != F.col("number_tx"))),
-    ], blocks)
-    tx_missing = blocks.agg(F.sum(F.col("_tx_missing")).alias("v")).select(
-        F.lit("tx_missing_keys").alias("check"), F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
-    ).withColumn("passed", F.col("violations") == 0)
-    receipts = ex.receipt_payload_facts(t.receipt_payloads)
-    receipt_invalid = check_rows([("receipts_invalid_json", ~F.col("_valid"))], receipts)
-    receipt_missing = receipts.agg(F.sum("_receipt_missing").alias("v")).select(
-        F.lit("receipt_missing_keys").alias("check"), F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
-    ).withColumn("passed", F.col("violations") == 0)
-    return _union([block_checks, tx_missing, receipt_invalid, receipt_missing])
+    blocks = ex.block_payload_facts(t.block_payloads).agg(
+        F.count_if(~F.col("_valid")).alias("blocks_invalid_json"),
+        F.count_if(F.col("_valid") & F.col("_missing_block_key")).alias("block_missing_keys"),
+        F.count_if(F.col("_valid") & (F.col("_tx_count") != F.col("number_tx"))).alias("block_count_mismatch"),
+        F.sum("_tx_missing").alias("tx_missing_keys"),
+    )
+    receipts = ex.receipt_payload_facts(t.receipt_payloads).agg(
+        F.count_if(~F.col("_valid")).alias("receipts_invalid_json"), F.sum("_receipt_missing").alias("receipt_missing_keys")
+    )  # one aggregate for each table, so each payload is parsed once
+    found = [
+        df.select(F.explode(F.array(*(F.struct(F.lit(c).alias("check"), F.coalesce(c, F.lit(0)).cast("long").alias("violations")) for c in df.columns))).alias("r"))
+        for df in (blocks, receipts)
+    ]
+    return found[0].union(found[1]).select("r.*", (F.col("r.violations") == 0).alias("passed"))

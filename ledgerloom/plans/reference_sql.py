@@ -1071,7 +1071,7 @@ WITH b AS (
 ), t AS (
     SELECT DISTINCT block_number, lower(hash) AS hash FROM chain_txs x WHERE {_committed_all("x")}
 ), l AS (
-    SELECT lower(tx_hash) AS tx_hash, "index", any_value(block_number) AS block_number
+    SELECT lower(tx_hash) AS tx_hash, "index", arg_max(block_number, updated_time) AS block_number
     FROM chain_logs x WHERE {_committed_all("x")} GROUP BY lower(tx_hash), "index"
 ), tc AS (
     SELECT block_number, count(*) AS n FROM t GROUP BY block_number

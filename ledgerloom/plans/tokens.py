@@ -46,29 +46,27 @@ def whale_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def self_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Self-transfers, and transfers routed through a contract other than the tx target."""
-    tt = token_transfers(spark, folder)
-    cols = ["tx_hash", "evt_index", "contract_address", "from", "to", "tx_to"]
-    self_rows = tt.where(F.lower("from") == F.lower("to")).select(F.lit("self").alias("kind"), *cols)
-    routed = tt.where(
-        F.col("tx_to").isNotNull() & (F.lower("tx_to") != F.lower("contract_address"))
-    ).select(F.lit("routed").alias("kind"), *cols)
-    return self_rows.unionByName(routed)
+    alone = F.lower("from") == F.lower("to")
+    routed = F.col("tx_to").isNotNull() & (F.lower("tx_to") != F.lower("contract_address"))
+    kinds = F.array_compact(F.array(F.when(alone, "self"), F.when(routed, "routed")))
+    return token_transfers(spark, folder).select(
+        F.explode(kinds).alias("kind"), "tx_hash", "evt_index", "contract_address", "from", "to", "tx_to"
+    )
 
 
 def filter_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers by symbol list, or by decimals range and value, within a block window.
 
-    The window starts 1,000 blocks after the first transfer; its bounds are two scalar
-    subqueries over the same transfers.
+    The window starts 1,000 blocks after the first transfer. Its bounds are one row, from the
+    narrow columns that tell which transfers have their transaction.
     """
     tt = token_transfers(spark, folder)
-    lo = tt.select(F.min("block_number")).scalar()
-    hi = tt.select(F.max("block_number")).scalar()
+    ends = tt.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
     cond = (
         F.col("symbol").isin("ARD", "SOLX")
         | (F.col("decimals").between(6, 8) & (F.col("value") > 100))
-    ) & (F.col("block_number") >= lo + 1000) & (F.col("block_number") <= hi)
-    return tt.where(cond).select(
+    ) & F.col("block_number").between(F.col("lo") + 1000, F.col("hi"))
+    return tt.crossJoin(ends).where(cond).select(
         "tx_hash", "evt_index", "block_number", "symbol", "decimals", "value"
     )
 
