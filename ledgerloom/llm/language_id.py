@@ -34,7 +34,7 @@ def _letters() -> np.ndarray:
     Letters of one script lie close together and so mostly get different numbers.
     """
     table = np.zeros(0x110000, dtype=np.int32)
-    for code in range(0x30000):
+    for code in range(0x40000):
         if (letter := chr(code)).isalpha():
             table[code] = ord(letter.lower()[0]) % 127 + 1
     return table
