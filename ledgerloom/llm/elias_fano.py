@@ -8,6 +8,7 @@ import numpy as np
 
 _ONE = np.uint64(1)
 _WORD = np.uint64(63)
+_ALL = np.uint64((1 << 64) - 1)
 
 
 def mapped(array: np.ndarray) -> np.ndarray:
@@ -39,6 +40,7 @@ class EliasFano:
         np.bitwise_or.at(bits, (at >> np.uint64(6)).astype(np.int64), _ONE << (at & _WORD))
         clear = 64 - np.bitwise_count(bits).astype(np.int64)
         self.high, self.clear = mapped(bits), mapped(np.cumsum(clear) - clear)
+        self.set = mapped(np.arange(len(bits)) * 64 - self.clear)
         place = np.arange(self.n, dtype=np.uint64) * self.low_bits
         low = np.zeros(int(self.n * int(self.low_bits)) // 64 + 2, dtype=np.uint64)
         part, word, shift = self._low(values), (place >> np.uint64(6)).astype(np.int64), place & _WORD
@@ -54,23 +56,41 @@ class EliasFano:
         word, shift = (place >> np.uint64(6)).astype(np.int64), place & _WORD
         return self._low((self.low[word] >> shift) | ((self.low[word + 1] << _ONE) << (_WORD - shift)))
 
-    def _up_to(self, bucket: np.ndarray) -> np.ndarray:
-        """How many numbers have a high part of at most ``bucket`` (-1: none)."""
-        asked = np.maximum(bucket, 0)
-        word = np.searchsorted(self.clear, asked, side="right") - 1
-        rest = asked - self.clear[word]
-        free = ~self.high[word]
-        at = np.zeros(len(asked), dtype=np.int64)
-        for half in (32, 16, 8, 4, 2, 1):  # the clear bit of that rank, by halves
-            count = np.bitwise_count(free & ((_ONE << np.uint64(half)) - _ONE)).astype(np.int64)
+    def _bit(self, before: np.ndarray, rank: np.ndarray, flip: np.uint64) -> np.ndarray:
+        """Where the bit of each rank is among the set bits, or the clear ones if ``flip`` is all ones.
+
+        ``before`` counts such bits before each word of the vector.
+        """
+        word = np.searchsorted(before, rank, side="right") - 1
+        rest = rank - before[word]
+        bits = self.high[word] ^ flip
+        at = np.zeros(len(rank), dtype=np.int64)
+        for half in (32, 16, 8, 4, 2, 1):
+            count = np.bitwise_count(bits & ((_ONE << np.uint64(half)) - _ONE)).astype(np.int64)
             later = rest >= count
             rest -= np.where(later, count, 0)
             at += np.where(later, half, 0)
-            free = np.where(later, free >> np.uint64(half), free)
-        return np.where(bucket < 0, 0, word * 64 + at - asked)
+            bits = np.where(later, bits >> np.uint64(half), bits)
+        return word * 64 + at
+
+    def _up_to(self, bucket: np.ndarray) -> np.ndarray:
+        """How many numbers have a high part of at most ``bucket`` (-1: none)."""
+        asked = np.maximum(bucket, 0)
+        return np.where(bucket < 0, 0, self._bit(self.clear, asked, _ALL) - asked)
+
+    def at(self, index: np.ndarray) -> np.ndarray:
+        """The numbers at these places."""
+        high = (self._bit(self.set, index, np.uint64(0)) - index).astype(np.uint64)
+        return (high << self.low_bits) | self._low_at(index)
+
+    def successor(
+        self, values: np.ndarray, start: np.ndarray | None = None, stop: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The index of the first number not below each value, and whether it equals it.
 
-    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first number not below each value, and whether it equals it."""
+        With ``start`` and ``stop``, each value is looked for among the numbers from one place
+        up to the other only; the index then counts only where the number is equal.
+        """
         values = values.astype(np.uint64, copy=False)
         if not self.n:
             return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
@@ -78,6 +98,8 @@ class EliasFano:
         beyond = high >= self.buckets
         high = np.minimum(high, self.buckets - 1)
         first, last = self._up_to(high - 1), self._up_to(high)
+        if start is not None:
+            first, last = np.clip(first, start, stop), np.clip(last, start, stop)
         end, wanted = last.copy(), self._low(values)
         while len(open_ := np.flatnonzero(first < last)):
             middle = (first[open_] + last[open_]) // 2

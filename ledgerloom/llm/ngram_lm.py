@@ -1,18 +1,20 @@
 """Scores of texts under an n-gram language model of the corpus.
 
-The model is a trie of two levels: words, and the words that follow each of them. It is
-split by context over shards. A shard counts what the training texts of all blocks hold,
-stores its part of the trie in Elias-Fano form with quantised smoothed probabilities, and
-looks up every pair of words that any block asks about.
+The model is a trie of three levels: words, the words that follow each of them, and the
+words that follow each such pair. It is split by first word over shards. A shard counts what
+the training texts of all blocks hold, stores its part of the trie in Elias-Fano form with
+quantised smoothed probabilities, and looks up every word, pair and triple that any block
+asks about. A word is searched only among those that follow its context.
 
-Smoothing is interpolated absolute discounting. A word that follows context ``v`` has
+Smoothing is interpolated absolute discounting. A word that follows context ``v``, which is
+one word or two, has
 
-    P(w | v) = max(c(v w) - D, 0) / c(v) + D * t(v) / c(v) * P(w)
+    P(w | v) = max(c(v w) - D, 0) / c(v) + D * t(v) / c(v) * P(w | v without its first word)
 
 with ``t(v)`` the number of different words seen after ``v``. D is the same for all contexts,
 so scores don't depend on how the model is split. ``P(w)`` is discounted by how many words
-the corpus holds once and twice; what this sets free is the probability of a word that training has not seen. The
-probabilities of all known words and "an unseen word" add up to one.
+the corpus holds once and twice; what this sets free is the probability of a word that
+training has not seen. The probabilities of all known words and "an unseen word" add up to one.
 """
 
 from __future__ import annotations
@@ -29,12 +31,12 @@ from ledgerloom.llm.textarrays import distinct, find_words
 # Marks before the first and after the last word of a text.
 BEGIN, END = np.uint64(0x0123456789ABCDEF), np.uint64(0xFEDCBA9876543210)
 
-PAIR_DISCOUNT = 0.75
+GRAM_DISCOUNT = 0.75
 STEPS = 4000  # quantisation steps of a factor of ten
 NEVER = np.uint16(65535)
 
-# Followers are told apart by this many bits of their hash.
-_FOLLOWER_SHIFT = np.uint64(16)
+# The words after one context are told apart by the first 32 bits of their hash.
+_FOLLOWER_SHIFT = np.uint64(32)
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -55,7 +57,10 @@ def discount(ones: int, twos: int) -> float:
 
 
 class _Tokens:
-    """The tokens of a block: distinct words in order of their hash, and distinct pairs."""
+    """The tokens of a block, and its distinct words, pairs and triples in order of their hashes.
+
+    A triple is a pair and the word after it. The first token of a text ends no triple.
+    """
 
     def __init__(self, table: pa.Table, text_column: str, learn_column: str):
         words = find_words(table[text_column], lower=True)
@@ -67,63 +72,107 @@ class _Tokens:
         self.before = np.concatenate([[begin], self.word[:-1]])
         self.before[self.first[:-1]] = begin
         learn = np.repeat(table[learn_column].fill_null(False).to_numpy(zero_copy_only=False), np.diff(self.first))
-        self.counts = np.bincount(self.word[learn], minlength=len(self.keys)).astype(np.uint32)
-        self.pairs, self.pair = distinct((self.before * len(self.keys) + self.word).astype(np.uint64))
+        size = len(self.keys)
+        self.counts = np.bincount(self.word[learn], minlength=size).astype(np.uint32)
+        self.pairs, self.pair = distinct((self.before * size + self.word).astype(np.uint64))
         self.pair_counts = np.bincount(self.pair[learn], minlength=len(self.pairs)).astype(np.uint32)
+        later = np.ones(len(self.word), dtype=bool)
+        later[self.first[:-1]] = False
+        self.later = np.flatnonzero(later)
+        self.triples, self.triple = distinct((self.pair[self.later - 1] * size + self.word[self.later]).astype(np.uint64))
+        self.triple_counts = np.bincount(self.triple[learn[self.later]], minlength=len(self.triples)).astype(np.uint32)
+
+    def _followers(self, grams: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many grams each context has, where they start, and the shortened hash of each last word."""
+        context, follower = np.divmod(grams.astype(np.int64), len(self.keys))
+        runs = np.bincount(context, minlength=contexts).astype(np.uint32)
+        return runs, np.concatenate([[0], np.cumsum(runs, dtype=np.int64)]), (self.keys[follower] >> _FOLLOWER_SHIFT).astype(np.uint32)
 
     def questions(self, shards: int) -> list[bytes]:
-        context, follower = np.divmod(self.pairs.astype(np.int64), len(self.keys))
-        follower = self.keys[follower] >> _FOLLOWER_SHIFT
-        runs = np.bincount(context, minlength=len(self.keys)).astype(np.uint32)
-        at = np.concatenate([[0], np.cumsum(runs, dtype=np.int64)])
+        runs, at, follower = self._followers(self.pairs, len(self.keys))
+        triple_runs, triple_at, last = self._followers(self.triples, len(self.pairs))
         cut = blocks.shard_bounds(self.keys, shards)
-        return [
-            blocks.squeeze_sorted(
-                self.keys[i:j], self.counts[i:j], runs[i:j], follower[at[i] : at[j]], self.pair_counts[at[i] : at[j]]
-            )
-            for i, j in zip(cut[:-1], cut[1:], strict=True)
-        ]
+        questions = []
+        for i, j in zip(cut[:-1], cut[1:], strict=True):
+            pairs = slice(at[i], at[j])
+            triples = slice(triple_at[at[i]], triple_at[at[j]])
+            questions.append(blocks.squeeze_sorted(
+                self.keys[i:j], self.counts[i:j], runs[i:j], follower[pairs], self.pair_counts[pairs],
+                triple_runs[pairs], last[triples], self.triple_counts[triples],
+            ))
+        return questions
+
+
+class _Level:
+    """All grams of one length: the last word of each, in order of context and word.
+
+    Pointers tell where the grams of each context start. Word numbers begin anew in each
+    context; stored on top of the last number of the context before, they never fall.
+    """
+
+    def __init__(self, context: np.ndarray, word: np.ndarray, times: np.ndarray, contexts: int):
+        bounds = np.searchsorted(context, np.arange(contexts + 1))
+        kinds = np.diff(bounds)
+        last = np.zeros(contexts, np.int64)
+        last[kinds > 0] = word[bounds[1:][kinds > 0] - 1]
+        self.pointers = EliasFano(bounds)
+        self.words = EliasFano(word + (np.cumsum(last) - last)[context])
+        events = np.bincount(context, times, minlength=contexts)
+        self.direct = mapped(quantise((times - GRAM_DISCOUNT) / events[context]))
+        # a context that training never saw leaves all to the shorter one
+        self.backoff = mapped(quantise(np.where(events > 0, GRAM_DISCOUNT * kinds / np.maximum(events, 1), 1.0)))
+
+    def look_up(self, context: np.ndarray, word: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each gram (-1: never seen) and the code of its own share of probability."""
+        places, codes = np.full(len(word), -1), np.full(len(word), NEVER)
+        if self.words.n:
+            asked = np.flatnonzero(possible)
+            start, stop = (self.pointers.at(context[asked] + k).astype(np.int64) for k in (0, 1))
+            base = np.where(start > 0, self.words.at(np.maximum(start - 1, 0)), np.uint64(0))
+            place, found = self.words.successor(word[asked].astype(np.uint64) + base, start, stop)
+            places[asked[found]] = place[found]
+            codes[asked[found]] = self.direct[place[found]]
+        return places, codes
 
 
 class _Trie:
-    """One shard of the model: contexts, their followers, and probabilities."""
+    """One shard of the model: words, the words after each, and the words after those."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, context: np.ndarray, follower: np.ndarray, seen: np.ndarray):
+    def __init__(self, asked: list[list[np.ndarray]]):
+        keys, counts, runs, follower, seen, triple_runs, last, triple_seen = (np.concatenate(x) for x in zip(*asked, strict=True))
         vocabulary, place = distinct(keys)
         totals = np.bincount(place, counts).astype(np.int64)
-        known = totals > 0
-        self.statistics = np.array([totals.sum(), known.sum(), (totals == 1).sum(), (totals == 2).sum()], np.int64)
+        self.statistics = np.array([totals.sum(), (totals > 0).sum(), (totals == 1).sum(), (totals == 2).sum()], np.int64)
         self.vocabulary, self.totals = EliasFano(vocabulary), mapped(totals.astype(np.uint32))
 
-        learned = seen > 0
-        words, follower = distinct(follower[learned])
-        self.words, self.width = EliasFano(words), max(1, len(words))
-        pairs, pair = distinct((place[context[learned]] * self.width + follower).astype(np.uint64))
-        times = np.bincount(pair, seen[learned]).astype(np.float64)
-        self.pairs = EliasFano(pairs)
-        owner = pairs.astype(np.int64) // self.width
-        events = np.bincount(owner, times, minlength=len(vocabulary))
-        kinds = np.bincount(owner, minlength=len(vocabulary))
-        self.direct = mapped(quantise((times - PAIR_DISCOUNT) / events[owner]))
-        # a context that training never saw leaves all to the single words
-        self.backoff = mapped(quantise(np.where(events > 0, PAIR_DISCOUNT * kinds / np.maximum(events, 1), 1.0)))
-
-    def look_up(self, keys: np.ndarray, runs: np.ndarray, follower: np.ndarray) -> bytes:
+        learned, triple_learned = np.flatnonzero(seen), np.flatnonzero(triple_seen)
+        words, word = distinct(np.concatenate([follower[learned], last[triple_learned]]))
+        self.words, width = EliasFano(words), max(1, len(words))
+        pairs, pair = distinct((np.repeat(place, runs)[learned] * width + word[: len(learned)]).astype(np.uint64))
+        self.pairs = _Level(*np.divmod(pairs.astype(np.int64), width), np.bincount(pair, seen[learned]), len(vocabulary))
+        # the pair that a learned triple begins with was learned from the same text
+        place = np.zeros(len(seen), np.int64)
+        place[learned] = pair
+        triples, triple = distinct((np.repeat(place, triple_runs)[triple_learned] * width + word[len(learned) :]).astype(np.uint64))
+        self.triples = _Level(*np.divmod(triples.astype(np.int64), width), np.bincount(triple, triple_seen[triple_learned]), len(pairs))
+
+    def look_up(
+        self, keys: np.ndarray, _: np.ndarray, runs: np.ndarray, follower: np.ndarray, __: np.ndarray,
+        triple_runs: np.ndarray, last: np.ndarray, ___: np.ndarray,
+    ) -> bytes:
         place, _ = self.vocabulary.successor(keys)
-        word, known = self.words.successor(follower)
-        context = np.repeat(place, runs)
-        direct = np.full(len(follower), NEVER)
-        at = np.flatnonzero(known)
-        pair, found = self.pairs.successor(context[at] * self.width + word[at])
-        direct[at[found]] = self.direct[pair[found]]
-        return blocks.squeeze(self.totals[place], self.backoff[place], direct, self.statistics)
+        pair, direct = self.pairs.look_up(np.repeat(place, runs), *self.words.successor(follower))
+        backoff = np.zeros(len(pair), np.uint16)
+        backoff[pair >= 0] = self.triples.backoff[pair[pair >= 0]]
+        context = np.repeat(pair, triple_runs)
+        word, known = self.words.successor(last)
+        _, triple_direct = self.triples.look_up(context, word, known & (context >= 0))
+        return blocks.squeeze(self.totals[place], self.pairs.backoff[place], direct, backoff, triple_direct, self.statistics)
 
 
 def _answer(questions: list[bytes]) -> list[bytes]:
-    asked = [blocks.expand_sorted(q) for q in questions]
-    keys, counts, runs, follower, seen = (np.concatenate(x) for x in zip(*asked, strict=True))
-    trie = _Trie(keys, counts, np.repeat(np.arange(len(keys)), runs), follower, seen)
-    return [trie.look_up(keys, runs, follower) for keys, _, runs, follower, _ in asked]
+    trie = _Trie([blocks.expand_sorted(q) for q in questions])
+    return [trie.look_up(*blocks.expand_sorted(q)) for q in questions]
 
 
 def score_texts(docs: DataFrame, learn_column: str, text_column: str = "text") -> DataFrame:
@@ -149,7 +198,7 @@ def score_texts(docs: DataFrame, learn_column: str, text_column: str = "text") -
 
     def finish(table: pa.Table, answers: list[bytes]) -> pa.Table:
         own = _Tokens(table, text_column, learn_column)
-        counts, backoff, direct, statistics = zip(*map(blocks.expand, answers), strict=True)
+        counts, backoff, direct, pair_backoff, triple_direct, statistics = zip(*map(blocks.expand, answers), strict=True)
         tokens, kinds, ones, twos = np.sum(statistics, axis=0).tolist()
         counts = np.concatenate(counts).astype(np.float64)
         free = discount(ones, twos)
@@ -158,6 +207,8 @@ def score_texts(docs: DataFrame, learn_column: str, text_column: str = "text") -
             single[:] = 1.0
         chance = restore(np.concatenate(direct))[own.pair]
         chance += restore(np.concatenate(backoff))[own.before] * single[own.word]
+        chance[own.later] *= restore(np.concatenate(pair_backoff))[own.pair[own.later - 1]]
+        chance[own.later] += restore(np.concatenate(triple_direct))[own.triple]
         base = np.log10((counts + 1) / (tokens + kinds + 1))
         total = lambda values: np.add.reduceat(values, own.first[:-1])
         return blocks.with_arrays(

@@ -6,34 +6,41 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import ngram_lm
+from ledgerloom.llm.elias_fano import EliasFano
+
+
+def _grams(row: list, n: int) -> list[tuple]:
+    """All runs of n tokens, the mark before the text included."""
+    return list(zip(*(["<", *row][k:] for k in range(n)), strict=False))
 
 
 def plain_scores(texts: list[str | None], learn: list[bool]) -> list[tuple[float, float]]:
     rows = [[*(t or "").lower().split(), None] for t in texts]
     learned = [r for r, use in zip(rows, learn, strict=True) if use]
     counts = Counter(w for r in learned for w in r)
-    pairs = Counter(p for r in learned for p in zip(["<", *r], r, strict=False))
+    grams = Counter(tuple(g) for r in learned for k in (2, 3) for g in _grams(r, k))
     events, kinds = Counter(), Counter()
-    for (v, _), n in pairs.items():
-        events[v] += n
-        kinds[v] += 1
+    for gram, n in grams.items():
+        events[gram[:-1]] += n
+        kinds[gram[:-1]] += 1
     total, seen = sum(counts.values()), Counter(counts.values())
     free = min(0.99, max(0.05, seen[1] / max(1, seen[1] + 2 * seen[2])))
 
-    def single(w):
-        return (counts[w] - free if counts[w] else free * len(counts)) / total
-
-    def chance(v, w):
-        if not events[v]:
-            return single(w)
-        return (max(pairs[v, w] - 0.75, 0) + 0.75 * kinds[v] * single(w)) / events[v]
+    def chance(*gram):
+        if len(gram) == 1:
+            return (counts[gram[0]] - free if counts[gram[0]] else free * len(counts)) / total
+        if not events[gram[:-1]]:
+            return chance(*gram[1:])
+        own = max(grams[gram] - 0.75, 0)
+        return (own + 0.75 * kinds[gram[:-1]] * chance(*gram[1:])) / events[gram[:-1]]
 
     return [
-        (sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in r), sum(math.log10(chance(v, w)) for v, w in zip(["<", *r], r, strict=False)))
+        (sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in r), sum(math.log10(chance(*g)) for g in [("<", r[0]), *_grams(r, 3)]))
         for r in rows
     ]
 
@@ -54,3 +61,16 @@ def test_scores_match_a_plain_model(spark, partitions):
     for i, (base, score) in enumerate(plain_scores(texts, learn)):
         assert got[i].base_score == pytest.approx(base, rel=1e-9)
         assert got[i].score == pytest.approx(score, rel=1e-3, abs=1e-3)
+
+
+def test_numbers_are_found_within_their_range():
+    values = np.sort(np.random.default_rng(3).integers(0, 5000, 3000)).astype(np.uint64)
+    coded = EliasFano(values)
+    assert (coded.at(np.arange(3000)) == values).all()
+    start = np.arange(0, 3000, 100).repeat(50)
+    asked = np.tile(np.arange(0, 5000, 100), 30).astype(np.uint64)
+    place, found = coded.successor(asked, start, start + 100)
+    for p, f, a, s in zip(place, found, asked, start, strict=True):
+        part = values[s : s + 100]
+        assert f == (a in part)
+        assert not f or p == s + np.searchsorted(part, a)
