@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField
 
 from ledgerloom.llm import blocks
 from ledgerloom.llm.elias_fano import EliasFano, mapped
-from ledgerloom.llm.textarrays import distinct, find_words
+from ledgerloom.llm.textarrays import distinct, find_words, slices
 
 # Marks before the first and after the last word of a text.
 BEGIN, END = np.uint64(0x0123456789ABCDEF), np.uint64(0xFEDCBA9876543210)
@@ -38,6 +38,9 @@ NEVER = np.uint16(65535)
 # The words after one context are told apart by the first 32 bits of their hash.
 _FOLLOWER_SHIFT = np.uint64(32)
 
+# Compressed questions that are looked up at a time.
+_LOOK_UP_BYTES = 4 << 20
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """16-bit codes of probabilities, exact to 0.03 percent; zero stays zero."""
@@ -106,11 +109,12 @@ class _Tokens:
 class _Level:
     """All grams of one length: the last word of each, in order of context and word.
 
-    Pointers tell where the grams of each context start. Word numbers begin anew in each
-    context; stored on top of the last number of the context before, they never fall.
+    Pointers tell where the grams of each context start. Word hashes begin anew in each
+    context; stored on top of the last one of the context before, they never fall.
     """
 
-    def __init__(self, context: np.ndarray, word: np.ndarray, times: np.ndarray, contexts: int):
+    def __init__(self, grams: np.ndarray, times: np.ndarray, contexts: int):
+        context, word = np.divmod(grams.astype(np.int64), 1 << 32)
         bounds = np.searchsorted(context, np.arange(contexts + 1))
         kinds = np.diff(bounds)
         last = np.zeros(contexts, np.int64)
@@ -122,19 +126,29 @@ class _Level:
         # a context that training never saw leaves all to the shorter one
         self.backoff = mapped(quantise(np.where(events > 0, GRAM_DISCOUNT * kinds / np.maximum(events, 1), 1.0)))
 
-    def look_up(self, context: np.ndarray, word: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each gram (-1: never seen) and the code of its own share of probability."""
+    def look_up(self, context: np.ndarray, runs: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each gram (-1: never seen) and the code of its own share of probability.
+
+        Each context (-1: never seen) goes with a run of words that are looked for after it.
+        """
         places, codes = np.full(len(word), -1), np.full(len(word), NEVER)
-        if self.words.n:
-            asked = np.flatnonzero(possible)
-            start, stop = (self.pointers.at(context[asked] + k).astype(np.int64) for k in (0, 1))
-            base = np.where(start > 0, self.words.at(np.maximum(start - 1, 0)), np.uint64(0))
-            place, found = self.words.successor(word[asked].astype(np.uint64) + base, start, stop)
-            places[asked[found]] = place[found]
-            codes[asked[found]] = self.direct[place[found]]
+        if not self.words.n:
+            return places, codes
+        asked = np.flatnonzero(np.repeat(context >= 0, runs))
+        runs, context = runs[context >= 0], context[context >= 0]
+        start, stop = (self.pointers.at(context + k).astype(np.int64) for k in (0, 1))
+        base = np.where(start > 0, self.words.at(np.maximum(start - 1, 0)), np.uint64(0))
+        base, start, stop = (np.repeat(x, runs) for x in (base, start, stop))
+        place, found = self.words.successor(word[asked] + base, start, stop)
+        places[asked[found]] = place[found]
+        codes[asked[found]] = self.direct[place[found]]
         return places, codes
 
 
+def _join(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (context.astype(np.uint64) << np.uint64(32)) | word
+
+
 class _Trie:
     """One shard of the model: words, the words after each, and the words after those."""
 
@@ -146,33 +160,34 @@ class _Trie:
         self.vocabulary, self.totals = EliasFano(vocabulary), mapped(totals.astype(np.uint32))
 
         learned, triple_learned = np.flatnonzero(seen), np.flatnonzero(triple_seen)
-        words, word = distinct(np.concatenate([follower[learned], last[triple_learned]]))
-        self.words, width = EliasFano(words), max(1, len(words))
-        pairs, pair = distinct((np.repeat(place, runs)[learned] * width + word[: len(learned)]).astype(np.uint64))
-        self.pairs = _Level(*np.divmod(pairs.astype(np.int64), width), np.bincount(pair, seen[learned]), len(vocabulary))
+        pairs, pair = distinct(_join(np.repeat(place, runs)[learned], follower[learned]))
+        self.pairs = _Level(pairs, np.bincount(pair, seen[learned]), len(vocabulary))
         # the pair that a learned triple begins with was learned from the same text
         place = np.zeros(len(seen), np.int64)
         place[learned] = pair
-        triples, triple = distinct((np.repeat(place, triple_runs)[triple_learned] * width + word[len(learned) :]).astype(np.uint64))
-        self.triples = _Level(*np.divmod(triples.astype(np.int64), width), np.bincount(triple, triple_seen[triple_learned]), len(pairs))
+        triples, triple = distinct(_join(np.repeat(place, triple_runs)[triple_learned], last[triple_learned]))
+        self.triples = _Level(triples, np.bincount(triple, triple_seen[triple_learned]), len(pairs))
 
-    def look_up(
-        self, keys: np.ndarray, _: np.ndarray, runs: np.ndarray, follower: np.ndarray, __: np.ndarray,
-        triple_runs: np.ndarray, last: np.ndarray, ___: np.ndarray,
-    ) -> bytes:
+    def look_up(self, asked: list[list[np.ndarray]]) -> list[bytes]:
+        """A reply to each question; all are looked up together, as small ones are many."""
+        keys, _, runs, follower, _, triple_runs, last, _ = (np.concatenate(x) for x in zip(*asked, strict=True))
         place, _ = self.vocabulary.successor(keys)
-        pair, direct = self.pairs.look_up(np.repeat(place, runs), *self.words.successor(follower))
+        pair, direct = self.pairs.look_up(place, runs, follower)
         backoff = np.zeros(len(pair), np.uint16)
         backoff[pair >= 0] = self.triples.backoff[pair[pair >= 0]]
-        context = np.repeat(pair, triple_runs)
-        word, known = self.words.successor(last)
-        _, triple_direct = self.triples.look_up(context, word, known & (context >= 0))
-        return blocks.squeeze(self.totals[place], self.pairs.backoff[place], direct, backoff, triple_direct, self.statistics)
+        _, triple_direct = self.triples.look_up(pair, triple_runs, last)
+        ends = [np.cumsum([len(question[k]) for question in asked])[:-1] for k in (0, 3, 6)]
+        found = (self.totals[place], ends[0]), (self.pairs.backoff[place], ends[0]), (direct, ends[1]), (backoff, ends[1]), (triple_direct, ends[2])
+        return [blocks.squeeze(*parts, self.statistics) for parts in zip(*(np.split(*f) for f in found), strict=True)]
 
 
 def _answer(questions: list[bytes]) -> list[bytes]:
     trie = _Trie([blocks.expand_sorted(q) for q in questions])
-    return [trie.look_up(*blocks.expand_sorted(q)) for q in questions]
+    bounds = np.cumsum([0, *map(len, questions)])
+    replies = []
+    for i, j in slices(bounds, _LOOK_UP_BYTES):
+        replies += trie.look_up([blocks.expand_sorted(q) for q in questions[i:j]])
+    return replies
 
 
 def score_texts(docs: DataFrame, learn_column: str, text_column: str = "text") -> DataFrame:
