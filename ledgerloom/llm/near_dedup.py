@@ -145,6 +145,19 @@ def similar_texts(text: np.ndarray, element: np.ndarray, weight: np.ndarray, sim
     return spread(present[np.argsort(-common[present], kind="stable")], near)
 
 
+def _shared_bands(buckets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the ids with a band in common, directly or through others.
+
+    Every id meets the smallest id of each of its bands. It's linked to the least of them
+    only, and so are the others: most ids of a large group then have one link, not one for
+    each band.
+    """
+    heads = buckets.groupBy("band").agg(F.min("id").alias("head"))
+    met = buckets.join(heads, "band").where("id != head").groupBy("id").agg(F.min("head").alias("b"), F.collect_set("head").alias("heads"))
+    ends = F.explode(F.array_union("heads", F.array("id")))
+    return met.select(ends.alias("a"), "b").where("a != b").distinct()
+
+
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the ids of each group, found unit by unit."""
 
@@ -192,9 +205,7 @@ def near_duplicates(
     nodes = sketch.groupBy("digest", "digest2").agg(F.min("id").alias("node"))
     node_of = sketch.select("id", "digest", "digest2").join(nodes, ["digest", "digest2"]).select("id", "node")
     buckets = sketch.join(nodes.select("node"), sketch["id"] == F.col("node"), "left_semi").select("id", F.explode("bands").alias("band"))
-    heads = buckets.groupBy("band").agg(F.min("id").alias("head"))
-    shared = buckets.join(heads, "band").where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    groups = components(shared, folder)
+    groups = components(_shared_bands(buckets), folder)
     members = folder.keep(deal(groups.join(sketch.select("id", "text_key", "size"), "id"), "class", "id", "size", _UNIT_SHINGLES))
     # Members grow with the input, so they aren't sent to every task at any size.
     texts = _texts(docs, id_column, text_column).join(members.hint("merge"), ["id", "text_key"])

@@ -107,6 +107,20 @@ def test_benchmark_blocks_give_equal_results(spark, docs, monkeypatch):
     assert sorted(map(str, decontaminate.mark_passages(docs, benchmark).collect())) == sorted(map(str, whole))
 
 
+def test_shared_bands_give_most_ids_one_link(spark):
+    """Made-up bands: a large group whose members meet another smallest id in almost every band."""
+    draw = random.Random(5)
+    bands = {i: {(k, draw.randrange(12)) for k in range(25)} for i in range(300)} | {i: {(k, 100 + i // 2) for k in range(3)} for i in range(300, 306)}
+    rows = spark.createDataFrame([(i, 1000 * k + v) for i, own in bands.items() for k, v in own], "id long, band long")
+    links = [(r.a, r.b) for r in near_dedup._shared_bands(rows).collect()]
+    assert len(links) < 3 * len(bands)
+    least = {i: i for i in bands}
+    for _ in bands:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    assert least == {i: 0 if i < 300 else i - i % 2 for i in bands}
+
+
 def test_near_duplicates(docs):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     # texts 0 to 3 share 16 of at most 19 shingles, texts 10 and 11 share 55 of 57
