@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import bigsum
 from ledgerloom.functions import hexcodec as hx
+from ledgerloom.operators.decode import Param, abi_value
 from ledgerloom.functions.keccak import function_selector, signature_hash
 
 U256 = (1 << 256) - 1
@@ -132,3 +133,21 @@ def test_keccak_vectors():
     assert function_selector("transfer(address,uint256)") == "0xa9059cbb"
     assert function_selector("transferFrom(address,address,uint256)") == "0x23b872dd"
     assert function_selector("balanceOf(address)") == "0x70a08231"
+
+
+def test_pieces_of_paged_text(spark):
+    text = "".join(f"é{i}," for i in range(1500))
+    places = [(0, 5), (1020, 10), (1024, 1024), (3000, 2500), (len(text) - 3, 99), (len(text), 4), (7, 0)]
+    rows = spark.createDataFrame([(text, *p) for p in places], "text string, start long, size long").withColumn("paged", hx.Pages.cut(F.col("text")))
+    got = rows.select("start", "size", hx.piece(hx.Pages.of("paged"), F.col("start"), F.col("size")).alias("piece")).collect()
+    assert {(r.start, r.size): r.piece for r in got} == {(a, n): text[a : a + n] for a, n in places}
+
+
+def test_a_long_list_of_texts(spark):
+    """Made-up data of 6,000 texts: a text is read where it lies, not after all before it."""
+    texts = [f"text {i}" for i in range(6000)]
+    offsets = "".join(f"{32 * len(texts) + 64 * i:064x}" for i in range(len(texts)))
+    bodies = "".join(f"{len(t):064x}" + t.encode().hex().ljust(64, "0") for t in texts)
+    data = f"{32:064x}{len(texts):064x}{offsets}{bodies}"
+    log = spark.createDataFrame([(data,)], "data string").withColumn("paged", hx.Pages.cut(F.col("data")))
+    assert log.select(abi_value(Param.parse({"name": "texts", "type": "string[]"}), hx.Pages.of("paged"))).first()[0] == texts
