@@ -65,6 +65,22 @@ def test_chunked_equals_one_batch_and_resumes(spark, source):
     assert rows_of(one.read("blocks")) == rows_of(source)
 
 
+def test_chunked_reads_the_log_once_for_all_that_is_covered(spark, source, monkeypatch):
+    wh, reads = fresh(spark, hi=600), []
+    known = cov.coverage_map
+    monkeypatch.setattr(cov, "coverage_map", lambda commits: reads.append(1) or known(commits))
+
+    def build(lo, hi):
+        if lo == 301:  # the source moves on during the run
+            wh.commit("source", 601, 1000)
+        return source.where(F.col("block_number").between(lo, hi))
+
+    assert loads.load_chunked(wh, loads.LoadSpec("blocks", ("source",), build, blocks_per_partition=100)) == [
+        (lo, lo + 99) for lo in range(1, 1000, 100)]
+    assert len(reads) == 3
+    assert rows_of(wh.read("blocks")) == rows_of(source)
+
+
 def test_crash_between_write_and_commit_leaves_no_repeats(spark, source):
     wh = fresh(spark)
     loads.load_chunked(wh, spec_for(source), max_batches=1)
