@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import coverage as cov
-from ledgerloom.plans import loads
+from ledgerloom.plans import loads, refresh
 from ledgerloom.plans.warehouse import Warehouse
 
 BASE = dt.date(2025, 9, 1)
@@ -81,6 +81,15 @@ def test_chunked_reads_the_log_once_for_all_that_is_covered(spark, source, monke
     assert rows_of(wh.read("blocks")) == rows_of(source)
 
 
+def test_batches_count_stored_blocks(spark, source):
+    far = source.withColumn("block_number", F.col("block_number") * 100)
+    spec = refresh.extraction_specs(far, far, 30, 10)[0]
+    assert loads.batches(spec, 1, 100_000) == [(1, 30_000), (30_001, 60_000), (60_001, 90_000), (90_001, 100_000)]
+    assert loads.batches(spec, 100_001, 200_000) == [(100_001, 200_000)]  # covered, but without any block
+    near = refresh.extraction_specs(source.union(source), source, 30, 10)[0]
+    assert loads.batches(near, 1, 1000) == [(1, 300), (301, 600), (601, 900), (901, 1000)]
+
+
 def test_crash_between_write_and_commit_leaves_no_repeats(spark, source):
     wh = fresh(spark)
     loads.load_chunked(wh, spec_for(source), max_batches=1)
