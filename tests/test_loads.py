@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import coverage as cov
-from ledgerloom.plans import loads, refresh
+from ledgerloom.plans import loads, models, refresh
 from ledgerloom.plans.warehouse import Warehouse
 
 BASE = dt.date(2025, 9, 1)
@@ -90,6 +90,18 @@ def test_batches_count_stored_blocks(spark, source):
     assert loads.batches(near, 1, 1000) == [(1, 300), (301, 600), (601, 900), (901, 1000)]
 
 
+def test_model_reads_its_own_output_in_batches_of_stored_blocks(spark, source):
+    wh = fresh(spark, hi=100_000)
+    wh.append("source", source.withColumn("block_number", F.col("block_number") * 100))
+    new = "SELECT DISTINCT number_tx FROM IDENTIFIER(:rows) WHERE block_number BETWEEN :from_block AND :to_block"
+    model = models.Model(
+        "kinds", {"rows": "source"}, sql=new, sql_when_exists=f"{new} AND number_tx NOT IN (SELECT number_tx FROM IDENTIFIER(:self))",
+        upstreams=("source",), partition_by=(), blocks_per_partition=300,
+    )
+    assert models.run_model(wh, model) == [(1, 30_000), (30_001, 60_000), (60_001, 90_000), (90_001, 100_000)]
+    assert sorted(r[0] for r in wh.read("kinds").collect()) == list(range(7))
+
+
 def test_crash_between_write_and_commit_leaves_no_repeats(spark, source):
     wh = fresh(spark)
     loads.load_chunked(wh, spec_for(source), max_batches=1)
