@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-# Text bytes that are hashed at a time; eight bytes of memory go with each.
-_SLICE_BYTES = 1 << 21
+# Text bytes that are hashed at a time; about fifty bytes of memory go with each.
+_SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -52,7 +52,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     """base ** 0 to base ** n, modulo 2 ** 64."""
     table = _powers.get(base)
     if table is None or len(table) <= n:
-        table = np.full(max(n + 1, _SLICE_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(1 << max(n, _SLICE_BYTES).bit_length(), base, dtype=np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
         _powers[base] = table
