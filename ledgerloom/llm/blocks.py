@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from ledgerloom.llm.textarrays import slices, text_bytes
+from ledgerloom.llm.textarrays import release_memory, releasing, slices, text_bytes
 
 BLOCK_BYTES = 8 << 20  # text of a block
 
@@ -82,7 +82,7 @@ def pack(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) ->
                 key = int.from_bytes(hashlib.blake2b(rows, digest_size=8).digest(), "little", signed=True)
                 yield pa.record_batch({"block": pa.array([key], pa.int64()), "rows": pa.array([rows], pa.binary())})
 
-    return docs.mapInArrow(run, "block long, rows binary").repartition("block")
+    return docs.mapInArrow(releasing(run), "block long, rows binary").repartition("block")
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[pa.Table]:
@@ -126,8 +126,8 @@ def consult(
                 "block": asked["block"], "shard": asked["shard"], "answer": pa.array(replies, pa.binary()),
             }).combine_chunks().to_batches()
 
-    asked = blocks.mapInArrow(asking, "shard int, block long, question binary")
-    return asked.repartitionById(shards, "shard").mapInArrow(answering, "block long, shard int, answer binary")
+    asked = blocks.mapInArrow(releasing(asking), "shard int, block long, question binary")
+    return asked.repartitionById(shards, "shard").mapInArrow(releasing(answering), "block long, shard int, answer binary")
 
 
 def resolve(
@@ -143,7 +143,9 @@ def resolve(
         if not replies or not left.num_rows:
             raise RuntimeError("a block of documents changed while the job ran")
         replies = [replies[k] for k in sorted(replies)]
-        return pa.concat_tables([finish(unpack(rows), replies) for rows in left["rows"]])
+        finished = pa.concat_tables([finish(unpack(rows), replies) for rows in left["rows"]])
+        release_memory()
+        return finished
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finishing, schema)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField
 
 from ledgerloom.llm import blocks
-from ledgerloom.llm.textarrays import order_of, slices, span_hashes, text_bytes
+from ledgerloom.llm.textarrays import order_of, releasing, slices, span_hashes, text_bytes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -161,4 +161,4 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
             table = pa.Table.from_batches([batch])
             yield from blocks.with_arrays(table, schema, decoded=pa.array(texts, pa.binary())).to_batches()
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(releasing(run), schema)

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from ledgerloom.llm import blocks
 from ledgerloom.llm.substring_dedup import INTERVALS
-from ledgerloom.llm.textarrays import covered, distinct, find_words, intervals, order_of
+from ledgerloom.llm.textarrays import covered, distinct, find_words, intervals, order_of, releasing
 
 WINDOW = 10
 ITEM_BLOCK_BYTES = 32 << 20  # text of the items that are searched for at a time
@@ -190,5 +190,5 @@ def mark_passages(
 
     marked = docs
     for k, items in enumerate(item_blocks(benchmark, item_id, item_text, window)):
-        marked = marked.mapInArrow(search(context.broadcast(items), k > 0), schema)
+        marked = marked.mapInArrow(releasing(search(context.broadcast(items), k > 0)), schema)
     return marked

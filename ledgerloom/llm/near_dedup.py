@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.blocks import pieces
 from ledgerloom.llm.groups import RunFolder, components, deal, spread
-from ledgerloom.llm.textarrays import Words, distinct, find_words, mix, order_of, span_hashes
+from ledgerloom.llm.textarrays import Words, distinct, find_words, mix, order_of, release_memory, releasing, span_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -104,7 +104,7 @@ def _sketch(docs: DataFrame, id_column: str, text_column: str, bands: int, rows:
 
     kind = docs.schema[id_column].dataType.simpleString()
     facts = "text_key long, digest long, digest2 long, size long, bands array<long>"
-    all_texts = _texts(docs, id_column, text_column).mapInArrow(run, f"id {kind}, {facts}")
+    all_texts = _texts(docs, id_column, text_column).mapInArrow(releasing(run), f"id {kind}, {facts}")
     return all_texts.groupBy("id").agg(F.min(F.struct("text_key", "digest", "digest2", "size", "bands")).alias("s")).select("id", "s.*")
 
 
@@ -178,8 +178,13 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
         none = np.zeros(0, np.int64)
         return pa.table({"a": ids.take(pa.array(np.concatenate([none, *a]))), "b": ids.take(pa.array(np.concatenate([none, *b])))})
 
+    def compare(table: pa.Table) -> pa.Table:
+        links = run(table)
+        release_memory()
+        return links
+
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("unit", "class", "id", "text").groupBy("unit").applyInArrow(run, f"a {kind}, b {kind}")
+    return texts.select("unit", "class", "id", "text").groupBy("unit").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(

@@ -7,7 +7,9 @@ to words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,9 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Text bytes that are hashed at a time; about fifty bytes of memory go with each.
 _SLICE_BYTES = 1 << 18
 
+# Spans that are hashed at a time.
+_SLICE_SPANS = 1 << 17
+
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -33,6 +38,29 @@ class _Tables(dict):
 _powers = _Tables()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live on for later tasks. Without this, each one keeps what its largest
+    task needed, even while others work.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+        if trim:
+            trim(0)
+
+
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``; the memory that it frees is given back after its last batch."""
+
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return released
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     values = values ^ (values >> np.uint64(30))
@@ -63,12 +91,20 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """Rabin-Karp hash of ``values[start:end]`` for every span.
 
     One pass of prefix sums serves spans of any length: the hash of a span is the
-    difference of two prefixes, shifted back to position 0.
+    difference of two prefixes, shifted back to position 0. So it doesn't depend on where
+    the sums start, and they are made for a part of the spans at a time. Spans in order of
+    their starts have parts that hardly overlap.
     """
-    prefix = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _powers_of(_BASE, len(values))[: len(values)], out=prefix[1:])
-    shift = _powers_of(pow(_BASE, -1, 1 << 64), len(values))
-    return mix((prefix[ends] - prefix[starts]) * shift[starts])
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    for i in range(0, len(starts), _SLICE_SPANS):
+        first, last = starts[i : i + _SLICE_SPANS], ends[i : i + _SLICE_SPANS]
+        low = int(first.min())
+        part = values[low : int(last.max())]
+        prefix = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * _powers_of(_BASE, len(part))[: len(part)], out=prefix[1:])
+        shift = _powers_of(pow(_BASE, -1, 1 << 64), len(part))
+        hashes[i : i + _SLICE_SPANS] = mix((prefix[last - low] - prefix[first - low]) * shift[first - low])
+    return hashes
 
 
 def order_of(values: np.ndarray) -> np.ndarray:
